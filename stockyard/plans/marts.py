@@ -18,6 +18,7 @@ from stockyard.operators.bars import daily_bars, profile_per_symbol
 from stockyard.operators.indicators import (by_symbol, first_close,
                                             moving_average, rolling_stddev)
 from stockyard.schemas import MACRO_VALUE
+from stockyard.sources.feeds import latest_bars, parse_prices
 
 # Macro series shown side by side in the marts, with their column names.
 MACRO_COLUMNS = {
@@ -315,3 +316,39 @@ def news_reach_approx(news: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("url", rsd).alias("distinct_urls"),
         F.approx_count_distinct(src, rsd).alias("distinct_sources"))
+
+
+# ---- reconciliation -----------------------------------------------------------------
+
+def symbols_missing_profile(prices: DataFrame, dim_metadata: DataFrame,
+                            landed_profiles: DataFrame) -> DataFrame:
+    """Traded symbols with no stored profile, their row counts and date range,
+    and whether a usable landed profile names them (upper-cased, trimmed)."""
+    counts = prices.groupBy("symbol").agg(F.count(F.lit(1)).alias("price_rows"),
+                                          F.min("date").alias("first_date"),
+                                          F.max("date").alias("last_date"))
+    missing = counts.join(dim_metadata.select("symbol").distinct(), "symbol", "left_anti")
+    landed_syms = (landed_profiles.select(F.upper(F.trim("symbol")).alias("symbol")).distinct()
+                   .withColumn("_landed", F.lit(True)))
+    return missing.join(landed_syms, "symbol", "left").select(
+        "symbol", "price_rows", "first_date", "last_date",
+        F.coalesce(F.col("_landed"), F.lit(False)).alias("landed_profile"))
+
+
+REVISED_COLUMNS = ["open_price", "high", "low", "close_price", "volume"]
+
+
+def price_revisions(landed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Landed bars that disagree with the stored bar of the same symbol and date."""
+    incoming = latest_bars(parse_prices(landed).rows)
+    stored = daily_bars(prices)
+    s = stored.alias("s")
+    i = incoming.alias("i")
+    joined = s.join(i, (F.col("s.symbol") == F.col("i.symbol")) & (F.col("s.date") == F.col("i.date")))
+    changed = F.concat_ws(",", *[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"i.{c}")), F.lit(c))
+                                 for c in REVISED_COLUMNS])
+    return joined.select(
+        F.col("s.symbol").alias("symbol"), F.col("s.date").alias("date"),
+        F.col("s.close_price").alias("stored_close"), F.col("i.close_price").alias("landed_close"),
+        F.col("s.volume").alias("stored_volume"), F.col("i.volume").alias("landed_volume"),
+        changed.alias("changed")).where(F.col("changed") != "")

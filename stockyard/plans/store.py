@@ -47,6 +47,8 @@ DEFAULT_LAYOUT = {
     "fundamentals": lambda: year_part("period_end_date"),
     "macros": lambda: year_part("date"),
     "news_sentiment": lambda: bucket_part("symbol"),
+    "prices_enriched": lambda: bucket_part("symbol"),
+    "daily_performance": lambda: bucket_part("symbol"),
 }
 
 
@@ -73,6 +75,12 @@ class TableStore:
         except AnalysisException:
             return False
 
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The table if it exists, else an empty frame shaped like ``like``."""
+        if self.exists(name):
+            return self.read(name)
+        return like.limit(0)
+
     def read(self, name: str) -> DataFrame:
         """The table's rows with its declared columns (empty if never written)."""
         try:
@@ -137,6 +145,13 @@ class TableStore:
         stored = self.spark.read.parquet(self.path(name))
         return stored.join(parts, PART, "left_semi").select(*self.read(name).columns)
 
+    def freeze(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a staging folder and read it back, cutting its lineage
+        so later writes to the tables it was computed from cannot change it."""
+        stage = self._staging(name)
+        df.write.mode("overwrite").parquet(stage)
+        return self.spark.read.parquet(stage)
+
     def seed(self, name: str, df: DataFrame) -> None:
         """First load of a table from an existing source (only if absent)."""
         if not self.exists(name):

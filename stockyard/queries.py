@@ -9,9 +9,11 @@ session's checkpoint directory and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockyard.operators import indicators
-from stockyard.plans import marts
+from stockyard.operators import indicators, merge, quality
+from stockyard.plans import jobs, loads, marts
+from stockyard.sources import feeds, landed
 from stockyard.plans.store import TableStore
 from stockyard.session import scratch_dir
 from stockyard.sources.tables import Tables
@@ -97,8 +99,7 @@ def sector_volume_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def calendar_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from stockyard.plans.loads import calendar_of
-    return calendar_of(Tables(spark, base_dir).stock_prices)
+    return loads.calendar_of(Tables(spark, base_dir).stock_prices)
 
 
 def filings_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +151,253 @@ def return_quantiles_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def news_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.news_reach_approx(Tables(spark, base_dir).news_sentiment)
+
+
+# ---- landed documents ------------------------------------------------------------
+
+def classify_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.classify_payloads(Tables(spark, base_dir).landed_files)
+
+
+def parse_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.parse_prices(Tables(spark, base_dir).landed_files).rows
+
+
+def parse_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.parse_profiles(Tables(spark, base_dir).landed_files).rows.drop("fetched_at")
+
+
+def parse_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.parse_company_facts(Tables(spark, base_dir).landed_files).rows
+
+
+def parse_macro_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.parse_macro_series(Tables(spark, base_dir).landed_files).rows
+
+
+def parse_news(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.parse_news(Tables(spark, base_dir).landed_files)
+
+
+def select_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.filing_census(Tables(spark, base_dir).landed_files)
+
+
+def clean_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.headline_counts(Tables(spark, base_dir).landed_files)
+
+
+def clean_macro_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.macro_observation_counts(Tables(spark, base_dir).landed_files)
+
+
+def latest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landed.latest_snapshots(Tables(spark, base_dir).landed_files)
+
+
+def land_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table, written partitioned by feed and fetch day, read back."""
+    path = scratch_dir(spark, "land_raw") + "/raw"
+    landed.write_raw(landed.raw_snapshots(Tables(spark, base_dir).landed_files), path)
+    return spark.read.parquet(path).select(*landed.RAW_COLUMNS)
+
+
+def resolve_cik(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return landed.resolve_cik(t.stock_prices, t.ticker_directory)
+
+
+def symbols_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return marts.symbols_missing_profile(t.stock_prices, t.dim_metadata,
+                                         feeds.parse_profiles(t.landed_files).rows)
+
+
+def price_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return marts.price_revisions(t.landed_files, t.stock_prices)
+
+
+# ---- keyed merges and loads ---------------------------------------------------------
+
+def _landed_batch(t: Tables) -> DataFrame:
+    return loads.landed_price_batch(t.landed_files)[0]
+
+
+def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge.high_water_marks(Tables(spark, base_dir).stock_prices)
+
+
+def new_rows_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return loads.new_price_rows(_landed_batch(t), t.stock_prices)
+
+
+def _price_store(spark: SparkSession, base_dir: str, label: str, names=("stock_prices",)):
+    t = Tables(spark, base_dir)
+    store = _store(spark, label)
+    jobs.seed_from(store, t, list(names))
+    return t, store
+
+
+def insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed batch merged into stored prices, existing rows winning; written."""
+    t, store = _price_store(spark, base_dir, "insert_if_absent")
+    loads.load_stock_prices(store, store.freeze("batch", _landed_batch(t)), on_conflict="ignore")
+    return store.read("stock_prices")
+
+
+def replace_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed batch merged into stored prices, incoming rows winning; only the
+    touched months are rewritten."""
+    t, store = _price_store(spark, base_dir, "replace_by_key")
+    loads.load_stock_prices(store, store.freeze("batch", _landed_batch(t)), on_conflict="replace")
+    return store.read("stock_prices")
+
+
+def enforce_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    new = loads.new_price_rows(_landed_batch(t), t.stock_prices)
+    known = t.dim_metadata.select("symbol").unionByName(
+        feeds.parse_profiles(t.landed_files).rows.select("symbol"))
+    return loads.constraint_violations(new, known)
+
+
+def load_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "load_dim_date")
+    loads.load_dim_date(store, store.freeze("batch", loads.new_price_rows(_landed_batch(t), t.stock_prices)))
+    return store.read("dim_date")
+
+
+def load_dim_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "load_dim_metadata", ("stock_prices", "dim_metadata"))
+    new = store.freeze("batch", loads.new_price_rows(_landed_batch(t), t.stock_prices))
+    incoming = loads.incoming_profiles(feeds.parse_profiles(t.landed_files), new)
+    loads.load_dim_metadata(store, store.freeze("profiles", incoming))
+    return store.read("dim_metadata")
+
+
+def latest_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    facts = Tables(spark, base_dir).fundamentals
+    return loads.latest_filings(facts).select(
+        "symbol", "period_end_date", "metric", "form_type", "value", "unit", "filed_date")
+
+
+def load_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "load_fundamentals", ("fundamentals",))
+    return jobs.ingest_fundamentals(store, t.landed_files)
+
+
+def load_macros(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "load_macros", ("macros",))
+    return jobs.ingest_macros(store, t.landed_files, start="2020-01-01")
+
+
+# ---- jobs -----------------------------------------------------------------------------
+
+def ingest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "ingest_prices", ("stock_prices", "dim_metadata"))
+    return jobs.ingest_prices(store, t.landed_files)
+
+
+def replay_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "replay_prices", ("stock_prices", "dim_metadata"))
+    return jobs.replay_prices(store, t.landed_files)
+
+
+def ingest_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "ingest_fundamentals", ("fundamentals",))
+    return jobs.ingest_fundamentals(store, t.landed_files)
+
+
+def ingest_macros(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "ingest_macros", ("macros",))
+    return jobs.ingest_macros(store, t.landed_files, start="2020-01-01")
+
+
+def score_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Computed sentiment for each cleaned landed headline."""
+    t = Tables(spark, base_dir)
+    arts = feeds.parse_news(t.landed_files)
+    return jobs.score_sentiment(arts, t.lexicon).select(
+        "symbol", "date", "headline", "sentiment_score", "source", "url", "path")
+
+
+def ingest_news(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "ingest_news", ("news_sentiment",))
+    return jobs.ingest_news(store, t.landed_files, t.lexicon)
+
+
+ALL_TABLES = ("stock_prices", "dim_metadata", "fundamentals", "macros", "news_sentiment")
+
+
+def build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "build_marts", ALL_TABLES)
+    return jobs.build_marts(store)
+
+
+def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "daily_run", ALL_TABLES)
+    return jobs.daily_run(store, t.landed_files, t.lexicon)
+
+
+def backfill_by_fetch_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, store = _price_store(spark, base_dir, "backfill", ("stock_prices", "dim_metadata"))
+    return jobs.backfill_by_fetch_day(store, t.landed_files)
+
+
+# ---- data checks ------------------------------------------------------------------------
+
+def _performance_lazy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.daily_performance(_enriched(spark, base_dir))
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    perf = _performance_lazy(spark, base_dir)
+    models = {n: getattr(t, n) for n in ALL_TABLES}
+    models["daily_performance"] = perf
+    models["macro_stock_context"] = marts.macro_stock_context(perf, t.macros)
+    return quality.check_not_null(models)
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.check_unique(t.dim_metadata, t.news_sentiment, _performance_lazy(spark, base_dir))
+
+
+def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.check_relationships(_performance_lazy(spark, base_dir), t.dim_metadata)
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_accepted_values(Tables(spark, base_dir).dim_metadata)
+
+
+def check_negative_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.negative_prices(Tables(spark, base_dir).stock_prices)
+
+
+def check_negative_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.negative_volume(Tables(spark, base_dir).stock_prices)
+
+
+def check_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.high_below_low(Tables(spark, base_dir).stock_prices)
+
+
+def check_cumulative_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cumulative_base(_performance_lazy(spark, base_dir))
+
+
+def check_table_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.repeated_keys({n: getattr(t, n) for n in ALL_TABLES})
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts into a fresh store, then run every data check."""
+    t, store = _price_store(spark, base_dir, "quality_report", ALL_TABLES)
+    jobs.build_marts(store)
+    return jobs.run_quality_report(store)
