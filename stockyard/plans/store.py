@@ -49,6 +49,7 @@ DEFAULT_LAYOUT = {
     "news_sentiment": lambda: bucket_part("symbol"),
     "prices_enriched": lambda: bucket_part("symbol"),
     "daily_performance": lambda: bucket_part("symbol"),
+    "landed_bars": lambda: month_part("date"),
 }
 
 

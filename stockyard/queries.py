@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import indicators, merge, quality
 from stockyard.plans import jobs, loads, marts
-from stockyard.sources import feeds, landed
+from stockyard.sources import feeds, landed, sinks
 from stockyard.plans.store import TableStore
 from stockyard.session import scratch_dir
+from stockyard.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from stockyard.sources.tables import Tables
+from stockyard.streaming import news as news_stream
+from stockyard.streaming import prices as price_stream
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -401,3 +404,69 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t, store = _price_store(spark, base_dir, "quality_report", ALL_TABLES)
     jobs.build_marts(store)
     return jobs.run_quality_report(store)
+
+
+# ---- exports and bulk loads --------------------------------------------------------------
+
+def export_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New landed bars written as JSON Lines and read back with table types."""
+    t = Tables(spark, base_dir)
+    path = scratch_dir(spark, "export_jsonl") + "/prices"
+    sinks.export_jsonl(loads.new_price_rows(_landed_batch(t), t.stock_prices), path)
+    return sinks.read_jsonl(spark, path, STOCK_PRICES)
+
+
+def bulk_load_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored headlines exported as JSON Lines, then bulk-loaded by column name
+    into a table with strings cut to their declared widths."""
+    root = scratch_dir(spark, "bulk_load_jsonl")
+    sinks.export_jsonl(Tables(spark, base_dir).news_sentiment, root + "/export")
+    loaded = sinks.bulk_load_jsonl(spark, root + "/export", NEWS_SENTIMENT, sinks.NEWS_WIDTHS)
+    store = TableStore(spark, root + "/tables")
+    store.append("news_sentiment", loaded)
+    return store.read("news_sentiment")
+
+
+REPORTS = {
+    "sma": indicators.sma,
+    "daily_returns": indicators.daily_returns,
+    "volatility": indicators.volatility,
+    "cumulative_return": indicators.cumulative_return,
+}
+
+
+def export_reports_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four price reports as ordered CSV files; the daily returns file read back."""
+    prices = Tables(spark, base_dir).stock_prices
+    root = scratch_dir(spark, "reports")
+    for name, report in REPORTS.items():
+        sinks.export_csv(report(prices), f"{root}/{name}", ["symbol", "date"])
+    cols = ["symbol", "date", "close_price", "prev_close", "daily_return"]
+    return sinks.read_csv_text(spark, f"{root}/daily_returns", cols).orderBy("symbol", "date")
+
+
+def compact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price table rewritten sorted by symbol and date, statistics refreshed."""
+    path = scratch_dir(spark, "compact") + "/stock_prices"
+    return sinks.compact_table(spark, Tables(spark, base_dir).stock_prices, path, ["symbol", "date"])
+
+
+# ---- streams ---------------------------------------------------------------------------------
+
+def stream_news_daily_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored headlines read as a stream; running count and mean per symbol and day."""
+    root = scratch_dir(spark, "stream_news")
+    query = news_stream.run_news_daily_sentiment(spark, base_dir, root + "/out", root + "/checkpoint",
+                                                 file_glob="news_sentiment.parquet")
+    query.awaitTermination()
+    return news_stream.current_daily_sentiment(spark, root + "/out")
+
+
+def stream_ingest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files read as a stream and merged into the price table per micro-batch."""
+    root = scratch_dir(spark, "stream_prices")
+    store = TableStore(spark, root + "/tables")
+    query = price_stream.run_price_stream(spark, base_dir, store, root + "/checkpoint",
+                                          file_glob="landed_files.parquet")
+    query.awaitTermination()
+    return price_stream.published_prices(store, Tables(spark, base_dir).stock_prices)

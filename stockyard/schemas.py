@@ -89,6 +89,18 @@ LEXICON = StructType([
     StructField("valence", DoubleType()),
 ])
 
+LANDED_BARS = StructType(STOCK_PRICES.fields + [
+    StructField("fetched_at", TimestampType()),
+    StructField("path", StringType()),
+])
+
+QUARANTINE = StructType([
+    StructField("feed", StringType()),
+    StructField("path", StringType()),
+    StructField("fetched_at", TimestampType()),
+    StructField("reason", StringType()),
+])
+
 TABLE_SCHEMAS = {
     "stock_prices": STOCK_PRICES,
     "dim_metadata": DIM_METADATA,
@@ -99,6 +111,8 @@ TABLE_SCHEMAS = {
     "landed_files": LANDED_FILES,
     "ticker_directory": TICKER_DIRECTORY,
     "lexicon": LEXICON,
+    "landed_bars": LANDED_BARS,
+    "quarantine": QUARANTINE,
 }
 
 # Intended keys of the loaded tables (not enforced by the storage layer).
