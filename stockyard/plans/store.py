@@ -117,6 +117,9 @@ class TableStore:
         staged = self._with_part(name, df)
         if sort_by:
             staged = staged.sortWithinPartitions(*sort_by)
+        if not self.exists(name):
+            self._write(name, staged, self.path(name), "overwrite")
+            return
         stage = self._staging(name)
         self._write(name, staged, stage, "overwrite")
         copy = self.spark.read.parquet(stage)

@@ -153,19 +153,28 @@ def parse_profiles(landed: DataFrame) -> Parsed:
 
 def _facts_of(gaap: Column, concepts: list[str] | None) -> Column:
     """All facts of a ``us-gaap`` map as an array of
-    struct(concept, unit, end, val, form, filed)."""
+    struct(concept, unit, end, val, form, filed).
+
+    Null levels (a concept without units, a unit without facts) are dropped
+    before flattening, so one odd concept cannot hide a document's facts.
+    """
     entries = gaap
     if concepts is not None:
         entries = F.map_filter(gaap, lambda k, v: k.isin(concepts))
-    return F.flatten(F.transform(
-        F.map_entries(entries),
-        lambda e: F.flatten(F.transform(
-            F.map_entries(e["value"]["units"]),
-            lambda u: F.transform(
-                u["value"],
-                lambda f: F.struct(e["key"].alias("concept"), u["key"].alias("unit"),
-                                   f["end"].alias("end"), f["val"].alias("val"),
-                                   f["form"].alias("form"), f["filed"].alias("filed")))))))
+
+    def present(arr: Column) -> Column:
+        return F.filter(arr, lambda a: a.isNotNull())
+
+    def unit_facts(e: Column) -> Column:
+        units = F.map_entries(e["value"]["units"])
+        per_unit = F.transform(units, lambda u: F.transform(
+            u["value"],
+            lambda f: F.struct(e["key"].alias("concept"), u["key"].alias("unit"),
+                               f["end"].alias("end"), f["val"].alias("val"),
+                               f["form"].alias("form"), f["filed"].alias("filed"))))
+        return F.flatten(present(per_unit))
+
+    return F.flatten(present(F.transform(F.map_entries(entries), unit_facts)))
 
 
 def _filing_docs(landed: DataFrame) -> DataFrame:
