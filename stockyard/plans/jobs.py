@@ -51,14 +51,19 @@ def seed_from(store: TableStore, tables, names: list[str]) -> None:
 
 # ---- ingestion ----------------------------------------------------------------------
 
-def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "ignore") -> DataFrame:
+def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "ignore",
+                  on_violation: str = "report") -> DataFrame:
     """Daily incremental price load.
 
     Parse landed price documents (error bodies, empty series and bad files
     contribute nothing and bad files are quarantined), keep bars after each
-    symbol's high-water mark, reject the batch if it has null keys or
-    symbols without any profile, then write the date and profile dimensions
-    and finally the price fact.
+    symbol's high-water mark, and check the batch for null keys and symbols
+    without any stored or landed profile before anything is written.  The
+    violations are recorded in ``constraint_violations``; with
+    ``on_violation="reject"`` a batch with any violation raises
+    ``BatchRejected`` and nothing is written, with ``"report"`` the load
+    goes on.  Then the date and profile dimensions are written, and finally
+    the price fact.
     """
     batch, bad_prices = landed_price_batch(landed)
     profiles = parse_profiles(landed)
@@ -66,7 +71,12 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     known = store.read("dim_metadata").select("symbol").unionByName(profiles.rows.select("symbol"))
     record_quarantine(store, bad_prices.unionByName(profiles.quarantine))
     new = store.freeze("price_batch", new)
-    require_valid(constraint_violations(new, known))
+    violations = store.freeze("violations", constraint_violations(new, known))
+    store.rebuild("constraint_violations", violations)
+    if on_violation == "reject":
+        require_valid(violations)
+    elif on_violation != "report":
+        raise ValueError(f"on_violation must be 'reject' or 'report', not {on_violation!r}")
     load_dim_date(store, new)
     load_dim_metadata(store, store.freeze("profile_batch", incoming_profiles(profiles, new)))
     load_stock_prices(store, new, on_conflict)

@@ -54,10 +54,19 @@ DEFAULT_LAYOUT = {
 
 
 class TableStore:
+    """Parquet tables below ``root``.
+
+    A table may also have a read-only *base*: existing rows kept where they
+    already are (``seed``).  Appends go to the store's own folder beside it,
+    so an incremental load never copies the table it extends; the first
+    partition rewrite or rebuild moves the base into the store.
+    """
+
     def __init__(self, spark: SparkSession, root: str, layout: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = dict(DEFAULT_LAYOUT if layout is None else layout)
+        self.bases: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -69,12 +78,14 @@ class TableStore:
         schema = TABLE_SCHEMAS.get(name)
         return [f.name for f in schema.fields] if schema else [c for c in df.columns if c != PART]
 
-    def exists(self, name: str) -> bool:
+    def _own(self, name: str) -> DataFrame | None:
         try:
-            self.spark.read.parquet(self.path(name))
-            return True
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException:
-            return False
+            return None
+
+    def exists(self, name: str) -> bool:
+        return name in self.bases or self._own(name) is not None
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table if it exists, else an empty frame shaped like ``like``."""
@@ -82,19 +93,23 @@ class TableStore:
             return self.read(name)
         return like.limit(0)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows with its declared columns (empty if never written)."""
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            schema = TABLE_SCHEMAS[name]
-            return self.spark.createDataFrame([], schema)
-        cols = self._columns(name, df)
+    def _typed(self, name: str, df: DataFrame) -> DataFrame:
         schema = TABLE_SCHEMAS.get(name)
         if schema is None:
-            return df.select(*cols)
+            return df.select(*[c for c in df.columns if c != PART])
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def read(self, name: str) -> DataFrame:
+        """The table's rows with its declared columns (empty if never written)."""
+        own = self._own(name)
+        base = self.bases.get(name)
+        if own is None and base is None:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        if own is None:
+            return self._typed(name, base)
+        own = self._typed(name, own)
+        return own if base is None else self._typed(name, base).unionByName(own)
+
     def _with_part(self, name: str, df: DataFrame) -> DataFrame:
         part = self.layout.get(name)
         cols = self._columns(name, df)
@@ -126,6 +141,7 @@ class TableStore:
         if sort_by:
             copy = copy.sortWithinPartitions(*sort_by)
         self._write(name, copy, self.path(name), "overwrite")
+        self.bases.pop(name, None)
 
     def replace_partitions(self, name: str, merged: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``merged``.
@@ -138,6 +154,8 @@ class TableStore:
             return
         stage = self._staging(name)
         self._write(name, self._with_part(name, merged), stage, "overwrite")
+        if name in self.bases:
+            self._write(name, self._with_part(name, self.bases.pop(name)), self.path(name), "append")
         copy = self.spark.read.parquet(stage)
         self._write(name, copy, self.path(name), "overwrite", dynamic=True)
 
@@ -146,8 +164,8 @@ class TableStore:
         if name not in self.layout or not self.exists(name):
             return self.read(name)
         parts = self._with_part(name, batch).select(PART).distinct()
-        stored = self.spark.read.parquet(self.path(name))
-        return stored.join(parts, PART, "left_semi").select(*self.read(name).columns)
+        stored = self._with_part(name, self.read(name))
+        return stored.join(parts, PART, "left_semi").drop(PART)
 
     def freeze(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` to a staging folder and read it back, cutting its lineage
@@ -157,6 +175,7 @@ class TableStore:
         return self.spark.read.parquet(stage)
 
     def seed(self, name: str, df: DataFrame) -> None:
-        """First load of a table from an existing source (only if absent)."""
+        """Take ``df`` as the table's existing rows, in place and without copying
+        (only if the table does not exist yet)."""
         if not self.exists(name):
-            self._write(name, self._with_part(name, df), self.path(name), "overwrite")
+            self.bases[name] = df
