@@ -264,3 +264,279 @@ REFERENCE_SQL = {
     "check_table_keys": CHECK_TABLE_KEYS_SQL,
     "true_yoy_growth": TRUE_YOY_GROWTH_SQL,
 }
+
+
+# ---- landed documents ------------------------------------------------------------
+
+_INT_TEXT = "regexp_full_match(trim({v}), '[+-]?[0-9]+')"
+
+PRICE_DOCS = """price_docs AS (
+  SELECT row_number() OVER () AS fid, path, fetched_at,
+    regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^([^_]*)_', 1) AS symbol,
+    json_extract(body, '$."Time Series (Daily)"') AS ts
+  FROM landed_files WHERE feed = 'prices' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+price_entries AS (
+  SELECT fid, path, fetched_at, symbol, k, json_extract(ts, '$."' || k || '"') AS e
+  FROM (SELECT *, unnest(json_keys(ts)) AS k FROM price_docs WHERE json_type(ts) = 'OBJECT')),
+price_values AS (
+  SELECT fid, path, fetched_at, symbol, TRY_CAST(k AS DATE) AS date,
+    json_extract_string(e, '$."1. open"') AS o, json_extract_string(e, '$."2. high"') AS h,
+    json_extract_string(e, '$."3. low"') AS l, json_extract_string(e, '$."4. close"') AS c,
+    json_extract_string(e, '$."5. volume"') AS v FROM price_entries),
+price_bad AS (
+  SELECT DISTINCT fid FROM price_values WHERE date IS NULL
+    OR TRY_CAST(o AS DECIMAL(12,4)) IS NULL OR TRY_CAST(h AS DECIMAL(12,4)) IS NULL
+    OR TRY_CAST(l AS DECIMAL(12,4)) IS NULL OR TRY_CAST(c AS DECIMAL(12,4)) IS NULL
+    OR v IS NULL OR NOT """ + _INT_TEXT.format(v="v") + """),
+parsed_prices AS (
+  SELECT symbol, date, CAST(o AS DECIMAL(12,4)) AS open_price, CAST(h AS DECIMAL(12,4)) AS high,
+    CAST(l AS DECIMAL(12,4)) AS low, CAST(c AS DECIMAL(12,4)) AS close_price,
+    CAST(trim(v) AS BIGINT) AS volume, path, fetched_at
+  FROM price_values WHERE fid NOT IN (SELECT fid FROM price_bad)),
+landed_bars AS (
+  SELECT symbol, date, open_price, high, low, close_price, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, path DESC) AS rn
+    FROM parsed_prices) WHERE rn = 1)"""
+
+PARSE_PRICES_SQL = f"""WITH {PRICE_DOCS}
+SELECT * FROM parsed_prices"""
+
+CLASSIFY_PAYLOADS_SQL = """SELECT feed, path, fetched_at, CASE
+  WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'unreadable'
+  WHEN list_contains(json_keys(body), 'Information') THEN 'quota'
+  WHEN list_contains(json_keys(body), 'Note') THEN 'throttled'
+  WHEN list_contains(json_keys(body), 'Error Message') THEN 'invalid'
+  WHEN feed = 'prices' AND coalesce(CASE WHEN json_type(json_extract(body, '$."Time Series (Daily)"')) = 'OBJECT'
+    THEN len(json_keys(json_extract(body, '$."Time Series (Daily)"'))) END, 0) = 0 THEN 'empty'
+  WHEN feed = 'news' AND coalesce(CASE WHEN json_type(json_extract(body, '$.articles')) = 'ARRAY'
+    THEN json_array_length(json_extract(body, '$.articles')) END, 0) = 0 THEN 'empty'
+  ELSE 'ok' END AS status
+FROM landed_files"""
+
+PROFILES_PARSED = """profile_latest AS (
+  SELECT path, fetched_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM landed_files WHERE feed = 'profile') WHERE rn = 1),
+profile_checked AS (
+  SELECT *, CASE
+    WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid'
+    WHEN list_contains(json_keys(body), 'Information') THEN 'quota'
+    WHEN list_contains(json_keys(body), 'Note') THEN 'throttled'
+    WHEN coalesce(json_extract_string(body, '$.Symbol'), '') = '' THEN 'no_symbol' END AS reason
+  FROM profile_latest),
+parsed_profiles AS (
+  SELECT json_extract_string(body, '$.Symbol') AS symbol,
+    coalesce(json_extract_string(body, '$.Name'), '') AS company_name,
+    coalesce(json_extract_string(body, '$.Sector'), '') AS sector, path, fetched_at
+  FROM profile_checked WHERE reason IS NULL)"""
+
+PARSE_PROFILES_SQL = f"""WITH {PROFILES_PARSED}
+SELECT symbol, company_name, sector, path FROM parsed_profiles"""
+
+MACRO_DOCS = """macro_docs AS (
+  SELECT row_number() OVER () AS fid, path, fetched_at,
+    regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)_[^_]*$', 1) AS series_id,
+    json_extract(body, '$.observations') AS obs
+  FROM landed_files WHERE feed = 'macro' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.observations')) = 'ARRAY'),
+macro_obs AS (
+  SELECT fid, path, fetched_at, series_id, json_extract_string(o, '$.date') AS d,
+    json_extract_string(o, '$.value') AS v
+  FROM (SELECT *, unnest(CAST(obs AS JSON[])) AS o FROM macro_docs)),
+macro_bad AS (
+  SELECT DISTINCT fid FROM macro_obs WHERE TRY_CAST(d AS DATE) IS NULL
+    OR (v IS DISTINCT FROM '.' AND TRY_CAST(v AS DECIMAL(12,6)) IS NULL)),
+parsed_macros AS (
+  SELECT series_id, CAST(d AS DATE) AS date, CAST(v AS DECIMAL(12,6)) AS value, path, fetched_at
+  FROM macro_obs WHERE fid NOT IN (SELECT fid FROM macro_bad) AND v IS DISTINCT FROM '.')"""
+
+PARSE_MACRO_SERIES_SQL = f"""WITH {MACRO_DOCS}
+SELECT * FROM parsed_macros"""
+
+NEWS_ARTICLES = """news_articles AS (
+  SELECT regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^([^_]*)_', 1) AS symbol, path,
+    fetched_at, json_extract_string(a, '$.title') AS title,
+    json_extract_string(a, '$.publishedAt') AS published, json_extract_string(a, '$.url') AS url,
+    json_extract_string(a, '$.source.name') AS source
+  FROM (SELECT *, unnest(CAST(json_extract(body, '$.articles') AS JSON[])) AS a FROM landed_files
+        WHERE feed = 'news' AND json_valid(body) AND json_type(body) = 'OBJECT'
+          AND json_type(json_extract(body, '$.articles')) = 'ARRAY')),
+news_reasons AS (
+  SELECT *, CASE WHEN title IS NULL THEN 'no_title' WHEN title = '' THEN 'empty_title'
+    WHEN title = '[Removed]' THEN 'removed' WHEN published IS NULL OR published = '' THEN 'no_date'
+    ELSE 'kept' END AS reason FROM news_articles)"""
+
+PARSE_NEWS_SQL = f"""WITH {NEWS_ARTICLES}
+SELECT symbol, TRY_CAST(substr(published, 1, 10) AS DATE) AS date, title AS headline, source, url,
+  path, fetched_at FROM news_reasons WHERE reason = 'kept'"""
+
+CLEAN_HEADLINES_SQL = f"""WITH {NEWS_ARTICLES}
+SELECT symbol, reason, count(*) AS articles FROM news_reasons GROUP BY symbol, reason"""
+
+CLEAN_MACRO_OBSERVATIONS_SQL = """WITH docs AS (
+  SELECT regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)_[^_]*$', 1) AS series_id,
+    TRY_CAST(regexp_extract(path, '_([0-9]{4}-[0-9]{2}-[0-9]{2})\\.json$', 1) AS DATE) AS pd,
+    fetched_at, CAST(json_extract(body, '$.observations') AS JSON[]) AS obs
+  FROM landed_files WHERE feed = 'macro' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.observations')) = 'ARRAY'),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_id
+  ORDER BY pd DESC NULLS LAST, fetched_at DESC) AS rn FROM docs) WHERE rn = 1),
+obs AS (SELECT series_id, json_extract_string(o, '$.value') AS v, json_extract_string(o, '$.date') AS d
+  FROM (SELECT series_id, unnest(obs) AS o FROM newest))
+SELECT n.series_id, CAST(len(n.obs) AS BIGINT) AS observations,
+  CAST(coalesce(k.kept, 0) AS BIGINT) AS kept, CAST(len(n.obs) - coalesce(k.kept, 0) AS BIGINT) AS dropped,
+  k.first_date, k.last_date
+FROM newest n LEFT JOIN (
+  SELECT series_id, count(*) FILTER (WHERE v IS DISTINCT FROM '.') AS kept,
+    min(TRY_CAST(d AS DATE)) FILTER (WHERE v IS DISTINCT FROM '.') AS first_date,
+    max(TRY_CAST(d AS DATE)) FILTER (WHERE v IS DISTINCT FROM '.') AS last_date
+  FROM obs GROUP BY series_id) k ON n.series_id = k.series_id"""
+
+LAND_RAW_SQL = """SELECT feed, entity, snapshot_date, file_name, fetched_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, entity, snapshot_date, file_name
+    ORDER BY fetched_at DESC, body DESC) AS rn FROM (
+    SELECT feed,
+      CASE WHEN regexp_extract(path, '^([^/]*)/', 1) = 'fred'
+        THEN regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)_[^_]*$', 1)
+        ELSE regexp_extract(path, '^([^/]*)/', 1) END AS entity,
+      CAST(fetched_at AS DATE) AS snapshot_date, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+      fetched_at, body FROM landed_files)) WHERE rn = 1"""
+
+NEW_ROWS = f"""{PRICE_DOCS},
+marks AS (SELECT symbol, max(date) AS max_date FROM stock_prices GROUP BY symbol),
+new_rows AS (
+  SELECT b.* FROM landed_bars b LEFT JOIN marks m ON b.symbol = m.symbol
+  WHERE m.max_date IS NULL OR b.date > m.max_date)"""
+
+NEW_ROWS_ONLY_SQL = f"""WITH {NEW_ROWS}
+SELECT * FROM new_rows"""
+
+INSERT_IF_ABSENT_SQL = f"""WITH {PRICE_DOCS}
+SELECT * FROM stock_prices
+UNION ALL
+SELECT b.* FROM landed_bars b
+WHERE NOT EXISTS (SELECT 1 FROM stock_prices s WHERE s.symbol = b.symbol AND s.date = b.date)"""
+
+REPLACE_BY_KEY_SQL = f"""WITH {PRICE_DOCS}
+SELECT s.* FROM stock_prices s
+WHERE NOT EXISTS (SELECT 1 FROM landed_bars b WHERE s.symbol = b.symbol AND s.date = b.date)
+UNION ALL
+SELECT * FROM landed_bars"""
+
+PRICE_REVISIONS_SQL = f"""WITH {PRICE_DOCS},
+{BARS}
+SELECT s.symbol, s.date, s.close_price AS stored_close, l.close_price AS landed_close,
+  s.volume AS stored_volume, l.volume AS landed_volume,
+  concat_ws(',', CASE WHEN s.open_price IS DISTINCT FROM l.open_price THEN 'open_price' END,
+    CASE WHEN s.high IS DISTINCT FROM l.high THEN 'high' END,
+    CASE WHEN s.low IS DISTINCT FROM l.low THEN 'low' END,
+    CASE WHEN s.close_price IS DISTINCT FROM l.close_price THEN 'close_price' END,
+    CASE WHEN s.volume IS DISTINCT FROM l.volume THEN 'volume' END) AS changed
+FROM bars s JOIN landed_bars l ON s.symbol = l.symbol AND s.date = l.date
+WHERE s.open_price IS DISTINCT FROM l.open_price OR s.high IS DISTINCT FROM l.high
+  OR s.low IS DISTINCT FROM l.low OR s.close_price IS DISTINCT FROM l.close_price
+  OR s.volume IS DISTINCT FROM l.volume"""
+
+ENFORCE_CONSTRAINTS_SQL = f"""WITH {NEW_ROWS},
+{PROFILES_PARSED},
+known AS (SELECT symbol FROM dim_metadata UNION SELECT symbol FROM parsed_profiles)
+SELECT symbol, date, 'not_null' AS rule, 'symbol' AS column_name FROM new_rows WHERE symbol IS NULL
+UNION ALL
+SELECT symbol, date, 'not_null', 'date' FROM new_rows WHERE date IS NULL
+UNION ALL
+SELECT symbol, date, 'foreign_key', 'symbol' FROM new_rows
+WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM known WHERE symbol IS NOT NULL)"""
+
+LOAD_DIM_DATE_SQL = f"""WITH {NEW_ROWS},
+dates AS (SELECT DISTINCT date FROM stock_prices UNION SELECT DISTINCT date FROM new_rows)
+SELECT date, CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
+  CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+  CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(weekofyear(date) AS INTEGER) AS week_of_year
+FROM dates"""
+
+LOAD_DIM_METADATA_SQL = f"""WITH {NEW_ROWS},
+{PROFILES_PARSED},
+incoming AS (SELECT symbol, company_name, sector FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, path DESC) AS rn
+  FROM parsed_profiles WHERE symbol IN (SELECT symbol FROM new_rows)) WHERE rn = 1)
+SELECT * FROM dim_metadata
+UNION ALL
+SELECT * FROM incoming WHERE symbol NOT IN (SELECT symbol FROM dim_metadata WHERE symbol IS NOT NULL)"""
+
+SYMBOLS_MISSING_PROFILE_SQL = f"""WITH {PROFILES_PARSED}
+SELECT p.symbol, count(*) AS price_rows, min(p.date) AS first_date, max(p.date) AS last_date,
+  bool_or(l.symbol IS NOT NULL) AS landed_profile
+FROM stock_prices p
+LEFT JOIN (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM parsed_profiles) l ON p.symbol = l.symbol
+WHERE p.symbol NOT IN (SELECT symbol FROM dim_metadata WHERE symbol IS NOT NULL)
+GROUP BY p.symbol"""
+
+LOAD_MACROS_SQL = f"""WITH {MACRO_DOCS},
+batch AS (SELECT series_id, date, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, date ORDER BY
+    TRY_CAST(regexp_extract(path, '_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\.json$', 1) AS DATE) DESC NULLS LAST,
+    fetched_at DESC) AS rn
+  FROM parsed_macros WHERE date >= DATE '2020-01-01') WHERE rn = 1)
+SELECT * FROM macros
+UNION ALL
+SELECT b.* FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM macros m WHERE m.series_id = b.series_id AND m.date = b.date)"""
+
+CHECK_CUMULATIVE_BASE_SQL = f"""WITH {ENRICHED}
+SELECT symbol, date, close_price FROM enriched
+WHERE close_price IS NOT NULL AND {_ratio_change('close_price', 'first_close', 6)} IS NULL"""
+
+BULK_LOAD_JSONL_SQL = """SELECT substr(symbol, 1, 10) AS symbol, date, substr(headline, 1, 500) AS headline,
+  sentiment_score, substr(source, 1, 500) AS source, substr(url, 1, 500) AS url FROM news_sentiment"""
+
+COMPACT_TABLE_SQL = """SELECT * FROM stock_prices"""
+
+STREAM_NEWS_DAILY_SENTIMENT_SQL = """SELECT symbol, date, count(*) AS headline_count,
+  CAST(sum(sentiment_score) AS DECIMAL(25,4)) AS score_sum,
+  CAST(sum(sentiment_score) AS DOUBLE) / count(*) AS avg_sentiment_score
+FROM news_sentiment GROUP BY symbol, date"""
+
+LOAD_NEWS_SENTIMENT_SQL = """WITH batch AS (
+  SELECT symbol, date, headline, sentiment_score, source, url FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, url ORDER BY date DESC NULLS LAST,
+      sentiment_score DESC NULLS LAST, headline DESC NULLS LAST, source DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM news_sentiment WHERE date >= DATE '2025-12-01')) WHERE rn = 1),
+target AS (SELECT * FROM news_sentiment WHERE date < DATE '2025-12-01')
+SELECT * FROM target
+UNION ALL
+SELECT b.* FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.symbol = b.symbol AND t.url = b.url)"""
+
+INGEST_PRICES_SQL = f"""WITH {NEW_ROWS}
+SELECT * FROM stock_prices
+UNION ALL
+SELECT * FROM new_rows"""
+
+REFERENCE_SQL.update({
+    "classify_payloads": CLASSIFY_PAYLOADS_SQL,
+    "parse_prices": PARSE_PRICES_SQL,
+    "parse_profiles": PARSE_PROFILES_SQL,
+    "parse_macro_series": PARSE_MACRO_SERIES_SQL,
+    "parse_news": PARSE_NEWS_SQL,
+    "clean_headlines": CLEAN_HEADLINES_SQL,
+    "clean_macro_observations": CLEAN_MACRO_OBSERVATIONS_SQL,
+    "land_raw": LAND_RAW_SQL,
+    "new_rows_only": NEW_ROWS_ONLY_SQL,
+    "export_jsonl": NEW_ROWS_ONLY_SQL,
+    "insert_if_absent": INSERT_IF_ABSENT_SQL,
+    "stream_ingest_prices": INSERT_IF_ABSENT_SQL,
+    "ingest_prices": INGEST_PRICES_SQL,
+    "replace_by_key": REPLACE_BY_KEY_SQL,
+    "price_revisions": PRICE_REVISIONS_SQL,
+    "enforce_constraints": ENFORCE_CONSTRAINTS_SQL,
+    "load_dim_date": LOAD_DIM_DATE_SQL,
+    "load_dim_metadata": LOAD_DIM_METADATA_SQL,
+    "symbols_missing_profile": SYMBOLS_MISSING_PROFILE_SQL,
+    "load_macros": LOAD_MACROS_SQL,
+    "ingest_macros": LOAD_MACROS_SQL,
+    "check_cumulative_base": CHECK_CUMULATIVE_BASE_SQL,
+    "bulk_load_jsonl": BULK_LOAD_JSONL_SQL,
+    "compact_table": COMPACT_TABLE_SQL,
+    "stream_news_daily_sentiment": STREAM_NEWS_DAILY_SENTIMENT_SQL,
+    "load_news_sentiment": LOAD_NEWS_SENTIMENT_SQL,
+})
