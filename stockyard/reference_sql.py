@@ -540,3 +540,165 @@ REFERENCE_SQL.update({
     "stream_news_daily_sentiment": STREAM_NEWS_DAILY_SENTIMENT_SQL,
     "load_news_sentiment": LOAD_NEWS_SENTIMENT_SQL,
 })
+
+
+# ---- filings, snapshots, checks -----------------------------------------------------
+
+FILING_FACTS = """filing_docs AS (
+  SELECT row_number() OVER () AS fid, path, fetched_at,
+    regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^([^_]*)_', 1) AS symbol,
+    json_extract(body, '$.facts."us-gaap"') AS g
+  FROM landed_files WHERE feed = 'filings' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+filing_concepts AS (
+  SELECT fid, path, fetched_at, symbol, concept, json_extract(g, '$."' || concept || '".units') AS units
+  FROM (SELECT *, unnest(json_keys(g)) AS concept FROM filing_docs WHERE json_type(g) = 'OBJECT')),
+filing_units AS (
+  SELECT fid, path, fetched_at, symbol, concept, unit, json_extract(units, '$."' || unit || '"') AS arr
+  FROM (SELECT *, unnest(json_keys(units)) AS unit FROM filing_concepts WHERE json_type(units) = 'OBJECT')),
+filing_facts AS (
+  SELECT fid, path, fetched_at, symbol, concept, unit, json_extract_string(f, '$.end') AS e,
+    json_extract_string(f, '$.val') AS v, json_extract_string(f, '$.form') AS form,
+    json_extract_string(f, '$.filed') AS filed
+  FROM (SELECT *, unnest(CAST(arr AS JSON[])) AS f FROM filing_units WHERE json_type(arr) = 'ARRAY')),
+kept_facts AS (
+  SELECT *, CASE concept WHEN 'Revenues' THEN 'revenue' WHEN 'NetIncomeLoss' THEN 'net_income'
+    WHEN 'EarningsPerShareDiluted' THEN 'eps_diluted' WHEN 'LongTermDebt' THEN 'long_term_debt'
+    WHEN 'Assets' THEN 'total_assets' END AS metric
+  FROM filing_facts WHERE concept IN ('Revenues', 'NetIncomeLoss', 'EarningsPerShareDiluted',
+    'LongTermDebt', 'Assets') AND form IN ('10-K', '10-Q')),
+bad_filings AS (
+  SELECT DISTINCT fid FROM kept_facts
+  WHERE TRY_CAST(e AS DATE) IS NULL OR TRY_CAST(v AS DECIMAL(20,4)) IS NULL),
+parsed_facts AS (
+  SELECT symbol, CAST(e AS DATE) AS period_end_date, form AS form_type, metric,
+    CAST(v AS DECIMAL(20,4)) AS value, unit, TRY_CAST(filed AS DATE) AS filed_date, path, fetched_at
+  FROM kept_facts WHERE fid NOT IN (SELECT fid FROM bad_filings))"""
+
+PARSE_COMPANY_FACTS_SQL = f"""WITH {FILING_FACTS}
+SELECT * FROM parsed_facts"""
+
+SELECT_FILINGS_SQL = f"""WITH {FILING_FACTS}
+SELECT concept, form, count(*) AS facts,
+  coalesce(concept IN ('Revenues', 'NetIncomeLoss', 'EarningsPerShareDiluted', 'LongTermDebt', 'Assets')
+    AND form IN ('10-K', '10-Q'), false) AS kept,
+  CASE WHEN concept IN ('Revenues', 'NetIncomeLoss', 'EarningsPerShareDiluted', 'LongTermDebt', 'Assets')
+    AND form IN ('10-K', '10-Q') THEN CASE concept WHEN 'Revenues' THEN 'revenue'
+    WHEN 'NetIncomeLoss' THEN 'net_income' WHEN 'EarningsPerShareDiluted' THEN 'eps_diluted'
+    WHEN 'LongTermDebt' THEN 'long_term_debt' ELSE 'total_assets' END END AS metric
+FROM filing_facts GROUP BY concept, form"""
+
+LOAD_FUNDAMENTALS_SQL = f"""WITH {FILING_FACTS},
+batch AS (SELECT symbol, period_end_date, form_type, metric, value, unit, filed_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, period_end_date, metric ORDER BY
+    filed_date DESC NULLS LAST, unit DESC NULLS LAST, form_type DESC NULLS LAST,
+    value DESC NULLS LAST) AS rn FROM parsed_facts) WHERE rn = 1)
+SELECT * FROM fundamentals
+UNION ALL
+SELECT b.* FROM batch b WHERE NOT EXISTS (SELECT 1 FROM fundamentals f WHERE f.symbol = b.symbol
+  AND f.period_end_date = b.period_end_date AND f.metric = b.metric)"""
+
+LATEST_SNAPSHOTS_SQL = """WITH files AS (
+  SELECT *, regexp_extract(path, '^([^/]+)/', 1) AS folder, regexp_extract(path, '^[^/]+/([^/]+)$', 1) AS fname,
+    CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS valid
+  FROM landed_files),
+keyed AS (SELECT *, list_contains(json_keys(body), 'Information')
+    OR list_contains(json_keys(body), 'Note') OR list_contains(json_keys(body), 'Error Message') AS err,
+  CASE WHEN json_type(json_extract(body, '$."Time Series (Daily)"')) = 'OBJECT'
+    THEN len(json_keys(json_extract(body, '$."Time Series (Daily)"'))) ELSE 0 END AS bars,
+  coalesce(json_extract_string(body, '$.Symbol'), '') AS sym_text
+  FROM (SELECT * FROM files WHERE valid)),
+price_c AS (
+  SELECT folder AS symbol, path, fetched_at,
+    CAST(regexp_extract(fname, '_([0-9]{4}-[0-9]{2}-[0-9]{2})\\.json$', 1) AS DATE) AS pd
+  FROM keyed WHERE feed = 'prices' AND folder <> '' AND regexp_full_match(fname, '.*_[0-9]{4}-[0-9]{2}-[0-9]{2}\\.json')
+    AND fname = folder || '_' || regexp_extract(fname, '_([0-9]{4}-[0-9]{2}-[0-9]{2})\\.json$', 1) || '.json'
+    AND NOT err AND bars > 0),
+best_price AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol
+  ORDER BY pd DESC, fetched_at DESC, path DESC) AS rn FROM price_c) WHERE rn = 1),
+profile_c AS (
+  SELECT folder AS symbol, path, fetched_at FROM keyed
+  WHERE feed = 'profile' AND folder <> '' AND fname = folder || '_metadata.json' AND NOT err
+    AND sym_text <> ''),
+best_profile AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol
+  ORDER BY fetched_at DESC, path DESC) AS rn FROM profile_c) WHERE rn = 1),
+symbols AS (SELECT DISTINCT folder AS symbol FROM files
+  WHERE folder <> '' AND starts_with(fname, folder || '_'))
+SELECT s.symbol, p.path AS price_path, p.fetched_at AS price_fetched_at, f.path AS profile_path,
+  p.path IS NULL AS missing
+FROM symbols s LEFT JOIN best_price p ON s.symbol = p.symbol LEFT JOIN best_profile f ON s.symbol = f.symbol"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {ENRICHED},
+perf AS (SELECT symbol || '_' || strftime(date, '%Y-%m-%d') AS symbol_date, * FROM enriched)
+SELECT model, column_name, failures, failures = 0 AS passed FROM (
+  SELECT 'stock_prices' AS model, 'symbol' AS column_name, count(*) FILTER (WHERE symbol IS NULL) AS failures FROM stock_prices
+  UNION ALL SELECT 'stock_prices', 'date', count(*) FILTER (WHERE date IS NULL) FROM stock_prices
+  UNION ALL SELECT 'stock_prices', 'open_price', count(*) FILTER (WHERE open_price IS NULL) FROM stock_prices
+  UNION ALL SELECT 'stock_prices', 'high', count(*) FILTER (WHERE high IS NULL) FROM stock_prices
+  UNION ALL SELECT 'stock_prices', 'low', count(*) FILTER (WHERE low IS NULL) FROM stock_prices
+  UNION ALL SELECT 'stock_prices', 'close_price', count(*) FILTER (WHERE close_price IS NULL) FROM stock_prices
+  UNION ALL SELECT 'stock_prices', 'volume', count(*) FILTER (WHERE volume IS NULL) FROM stock_prices
+  UNION ALL SELECT 'dim_metadata', 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM dim_metadata
+  UNION ALL SELECT 'dim_metadata', 'company_name', count(*) FILTER (WHERE company_name IS NULL) FROM dim_metadata
+  UNION ALL SELECT 'dim_metadata', 'sector', count(*) FILTER (WHERE sector IS NULL) FROM dim_metadata
+  UNION ALL SELECT 'fundamentals', 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM fundamentals
+  UNION ALL SELECT 'fundamentals', 'period_end_date', count(*) FILTER (WHERE period_end_date IS NULL) FROM fundamentals
+  UNION ALL SELECT 'fundamentals', 'metric', count(*) FILTER (WHERE metric IS NULL) FROM fundamentals
+  UNION ALL SELECT 'macros', 'series_id', count(*) FILTER (WHERE series_id IS NULL) FROM macros
+  UNION ALL SELECT 'macros', 'date', count(*) FILTER (WHERE date IS NULL) FROM macros
+  UNION ALL SELECT 'macros', 'value', count(*) FILTER (WHERE value IS NULL) FROM macros
+  UNION ALL SELECT 'news_sentiment', 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM news_sentiment
+  UNION ALL SELECT 'news_sentiment', 'date', count(*) FILTER (WHERE date IS NULL) FROM news_sentiment
+  UNION ALL SELECT 'news_sentiment', 'headline', count(*) FILTER (WHERE headline IS NULL) FROM news_sentiment
+  UNION ALL SELECT 'news_sentiment', 'sentiment_score', count(*) FILTER (WHERE sentiment_score IS NULL) FROM news_sentiment
+  UNION ALL SELECT 'news_sentiment', 'url', count(*) FILTER (WHERE url IS NULL) FROM news_sentiment
+  UNION ALL SELECT 'daily_performance', 'symbol_date', count(*) FILTER (WHERE symbol_date IS NULL) FROM perf
+  UNION ALL SELECT 'daily_performance', 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM perf
+  UNION ALL SELECT 'daily_performance', 'date', count(*) FILTER (WHERE date IS NULL) FROM perf
+  UNION ALL SELECT 'daily_performance', 'company_name', count(*) FILTER (WHERE company_name IS NULL) FROM perf
+  UNION ALL SELECT 'daily_performance', 'sector', count(*) FILTER (WHERE sector IS NULL) FROM perf
+  UNION ALL SELECT 'daily_performance', 'close_price', count(*) FILTER (WHERE close_price IS NULL) FROM perf
+  UNION ALL SELECT 'macro_stock_context', 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM perf
+  UNION ALL SELECT 'macro_stock_context', 'date', count(*) FILTER (WHERE date IS NULL) FROM perf
+  UNION ALL SELECT 'macro_stock_context', 'sector', count(*) FILTER (WHERE sector IS NULL) FROM perf
+  UNION ALL SELECT 'macro_stock_context', 'daily_return', count(*) FILTER (WHERE daily_return IS NULL) FROM perf
+  UNION ALL SELECT 'macro_stock_context', 'close_price', count(*) FILTER (WHERE close_price IS NULL) FROM perf)"""
+
+CHECK_UNIQUE_SQL = f"""WITH {ENRICHED},
+perf AS (SELECT symbol || '_' || strftime(date, '%Y-%m-%d') AS symbol_date FROM enriched)
+SELECT 'dim_metadata' AS model, 'symbol' AS column_name, symbol AS value, count(*) AS occurrences
+FROM dim_metadata WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+UNION ALL
+SELECT 'news_sentiment', 'url', url, count(*) FROM news_sentiment WHERE url IS NOT NULL
+GROUP BY url HAVING count(*) > 1
+UNION ALL
+SELECT 'daily_performance', 'symbol_date', symbol_date, count(*) FROM perf WHERE symbol_date IS NOT NULL
+GROUP BY symbol_date HAVING count(*) > 1"""
+
+SECTOR_SENTIMENT_DAILY_SQL = f"""WITH {ENRICHED},
+summary AS (SELECT sector, date, CAST(sum(volume) AS BIGINT) AS total_volume,
+  CASE WHEN count(daily_return) > 0 THEN CAST(sum(daily_return) AS DOUBLE) / count(daily_return) END
+    AS avg_daily_return FROM enriched GROUP BY sector, date),
+news AS (SELECT p.sector, n.date, count(*) AS headline_count,
+  CAST(sum(n.sentiment_score) AS DOUBLE) / count(*) AS avg_sentiment_score
+  FROM news_sentiment n LEFT JOIN profiles p ON n.symbol = p.symbol GROUP BY p.sector, n.date)
+SELECT n.sector, n.date, n.headline_count, n.avg_sentiment_score, s.total_volume, s.avg_daily_return
+FROM news n LEFT JOIN summary s ON n.sector IS NOT DISTINCT FROM s.sector AND n.date = s.date"""
+
+EXPORT_REPORTS_CSV_SQL = f"""WITH {BARS},
+prev AS (SELECT symbol, date, close_price,
+  lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS prev_close FROM bars)
+SELECT symbol, strftime(date, '%Y-%m-%d') AS date, CAST(close_price AS VARCHAR) AS close_price,
+  CAST(prev_close AS VARCHAR) AS prev_close,
+  CAST({_ratio_change('close_price', 'prev_close', 4)} AS VARCHAR) AS daily_return FROM prev"""
+
+REFERENCE_SQL.update({
+    "parse_company_facts": PARSE_COMPANY_FACTS_SQL,
+    "select_filings": SELECT_FILINGS_SQL,
+    "load_fundamentals": LOAD_FUNDAMENTALS_SQL,
+    "ingest_fundamentals": LOAD_FUNDAMENTALS_SQL,
+    "latest_snapshots": LATEST_SNAPSHOTS_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "sector_sentiment_daily": SECTOR_SENTIMENT_DAILY_SQL,
+    "export_reports_csv": EXPORT_REPORTS_CSV_SQL,
+})
