@@ -496,17 +496,6 @@ STREAM_NEWS_DAILY_SENTIMENT_SQL = """SELECT symbol, date, count(*) AS headline_c
   CAST(sum(sentiment_score) AS DOUBLE) / count(*) AS avg_sentiment_score
 FROM news_sentiment GROUP BY symbol, date"""
 
-LOAD_NEWS_SENTIMENT_SQL = """WITH batch AS (
-  SELECT symbol, date, headline, sentiment_score, source, url FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, url ORDER BY date DESC NULLS LAST,
-      sentiment_score DESC NULLS LAST, headline DESC NULLS LAST, source DESC NULLS LAST) AS rn
-    FROM (SELECT DISTINCT * FROM news_sentiment WHERE date >= DATE '2025-12-01')) WHERE rn = 1),
-target AS (SELECT * FROM news_sentiment WHERE date < DATE '2025-12-01')
-SELECT * FROM target
-UNION ALL
-SELECT b.* FROM batch b
-WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.symbol = b.symbol AND t.url = b.url)"""
-
 INGEST_PRICES_SQL = f"""WITH {NEW_ROWS}
 SELECT * FROM stock_prices
 UNION ALL
@@ -538,7 +527,6 @@ REFERENCE_SQL.update({
     "bulk_load_jsonl": BULK_LOAD_JSONL_SQL,
     "compact_table": COMPACT_TABLE_SQL,
     "stream_news_daily_sentiment": STREAM_NEWS_DAILY_SENTIMENT_SQL,
-    "load_news_sentiment": LOAD_NEWS_SENTIMENT_SQL,
 })
 
 
