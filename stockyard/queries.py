@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import indicators, merge, quality
+from stockyard.operators import coverage, indicators, merge, quality
 from stockyard.plans import jobs, loads, marts
 from stockyard.sources import feeds, landed, sinks
 from stockyard.plans.store import TableStore
@@ -470,3 +470,15 @@ def stream_ingest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
                                           file_glob="landed_files.parquet")
     query.awaitTermination()
     return price_stream.published_prices(store, Tables(spark, base_dir).stock_prices)
+
+
+# ---- operational reports -------------------------------------------------------------
+
+def symbol_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: stored range, bars, weekdays without a bar and weekdays behind."""
+    return coverage.symbol_coverage(Tables(spark, base_dir).stock_prices)
+
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable landed files per feed, reason and fetch day."""
+    return feeds.quarantine_report(Tables(spark, base_dir).landed_files)

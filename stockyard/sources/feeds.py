@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import (file_name, json_keys, path_date,
-                                         series_from_path, symbol_from_path)
+from stockyard.functions.columns import (json_keys, path_date, series_from_path,
+                                         symbol_from_path, utc_date)
 from stockyard.operators.bars import latest_by
 from stockyard.schemas import (BAR_FIELDS, FACT_VALUE, FILINGS_PAYLOAD,
                                MACRO_PAYLOAD, MACRO_VALUE, NEWS_PAYLOAD, PRICE,
@@ -307,3 +307,17 @@ def headline_counts(landed: DataFrame) -> DataFrame:
     """Articles per symbol and keep/drop reason."""
     return (_news_articles(landed).groupBy("symbol", headline_reason().alias("reason"))
             .agg(F.count(F.lit(1)).alias("articles")))
+
+
+def quarantine_report(landed: DataFrame) -> DataFrame:
+    """Landed files each parser could not use, counted per feed, reason and UTC
+    fetch day, beside the triage status counts of all documents."""
+    parts = [parse_prices(landed).quarantine, parse_profiles(landed).quarantine,
+             parse_company_facts(landed).quarantine, parse_macro_series(landed).quarantine]
+    triage = classify_payloads(landed).where(F.col("status") != "ok").select(
+        "feed", "path", "fetched_at", F.concat(F.lit("status:"), F.col("status")).alias("reason"))
+    out = triage
+    for p in parts:
+        out = out.unionByName(p.select(*QUARANTINE_COLUMNS))
+    return (out.groupBy("feed", "reason", utc_date("fetched_at").alias("fetch_day"))
+            .agg(F.count(F.lit(1)).alias("files"), F.count_distinct("path").alias("paths")))
