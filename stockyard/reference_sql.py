@@ -585,7 +585,7 @@ UNION ALL
 SELECT b.* FROM batch b WHERE NOT EXISTS (SELECT 1 FROM fundamentals f WHERE f.symbol = b.symbol
   AND f.period_end_date = b.period_end_date AND f.metric = b.metric)"""
 
-LATEST_SNAPSHOTS_SQL = """WITH files AS (
+SNAPSHOTS = """files AS (
   SELECT *, regexp_extract(path, '^([^/]+)/', 1) AS folder, regexp_extract(path, '^[^/]+/([^/]+)$', 1) AS fname,
     CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS valid
   FROM landed_files),
@@ -610,10 +610,25 @@ profile_c AS (
 best_profile AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol
   ORDER BY fetched_at DESC, path DESC) AS rn FROM profile_c) WHERE rn = 1),
 symbols AS (SELECT DISTINCT folder AS symbol FROM files
-  WHERE folder <> '' AND starts_with(fname, folder || '_'))
-SELECT s.symbol, p.path AS price_path, p.fetched_at AS price_fetched_at, f.path AS profile_path,
-  p.path IS NULL AS missing
-FROM symbols s LEFT JOIN best_price p ON s.symbol = p.symbol LEFT JOIN best_profile f ON s.symbol = f.symbol"""
+  WHERE folder <> '' AND starts_with(fname, folder || '_')),
+snapshots AS (
+  SELECT s.symbol, p.path AS price_path, p.fetched_at AS price_fetched_at, f.path AS profile_path,
+    p.path IS NULL AS missing
+  FROM symbols s LEFT JOIN best_price p ON s.symbol = p.symbol LEFT JOIN best_profile f ON s.symbol = f.symbol)"""
+
+LATEST_SNAPSHOTS_SQL = f"""WITH {SNAPSHOTS}
+SELECT * FROM snapshots"""
+
+REPLAY_PRICES_SQL = f"""WITH {SNAPSHOTS},
+{PRICE_DOCS},
+batch AS (SELECT symbol, date, open_price, high, low, close_price, volume FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY p.symbol, p.date ORDER BY p.fetched_at DESC, p.path DESC) AS rn
+  FROM parsed_prices p JOIN snapshots c ON p.path = c.price_path AND p.fetched_at = c.price_fetched_at)
+  WHERE rn = 1)
+SELECT s.* FROM stock_prices s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.symbol = s.symbol AND b.date = s.date)
+UNION ALL
+SELECT * FROM batch"""
 
 CHECK_NOT_NULL_SQL = f"""WITH {ENRICHED},
 perf AS (SELECT symbol || '_' || strftime(date, '%Y-%m-%d') AS symbol_date, * FROM enriched)
@@ -685,6 +700,7 @@ REFERENCE_SQL.update({
     "load_fundamentals": LOAD_FUNDAMENTALS_SQL,
     "ingest_fundamentals": LOAD_FUNDAMENTALS_SQL,
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
+    "replay_prices": REPLAY_PRICES_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_unique": CHECK_UNIQUE_SQL,
     "sector_sentiment_daily": SECTOR_SENTIMENT_DAILY_SQL,
