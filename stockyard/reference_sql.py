@@ -299,9 +299,10 @@ landed_bars AS (
     FROM parsed_prices) WHERE rn = 1)"""
 
 PARSE_PRICES_SQL = f"""WITH {PRICE_DOCS}
-SELECT * FROM parsed_prices"""
+SELECT symbol, date, open_price, high, low, close_price, volume, path,
+  CAST(fetched_at AS TIMESTAMP) AS fetched_at FROM parsed_prices"""
 
-CLASSIFY_PAYLOADS_SQL = """SELECT feed, path, fetched_at, CASE
+CLASSIFY_PAYLOADS_SQL = """SELECT feed, path, CAST(fetched_at AS TIMESTAMP) AS fetched_at, CASE
   WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'unreadable'
   WHEN list_contains(json_keys(body), 'Information') THEN 'quota'
   WHEN list_contains(json_keys(body), 'Note') THEN 'throttled'
@@ -351,7 +352,7 @@ parsed_macros AS (
   FROM macro_obs WHERE fid NOT IN (SELECT fid FROM macro_bad) AND v IS DISTINCT FROM '.')"""
 
 PARSE_MACRO_SERIES_SQL = f"""WITH {MACRO_DOCS}
-SELECT * FROM parsed_macros"""
+SELECT series_id, date, value, path, CAST(fetched_at AS TIMESTAMP) AS fetched_at FROM parsed_macros"""
 
 NEWS_ARTICLES = """news_articles AS (
   SELECT regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^([^_]*)_', 1) AS symbol, path,
@@ -368,7 +369,7 @@ news_reasons AS (
 
 PARSE_NEWS_SQL = f"""WITH {NEWS_ARTICLES}
 SELECT symbol, TRY_CAST(substr(published, 1, 10) AS DATE) AS date, title AS headline, source, url,
-  path, fetched_at FROM news_reasons WHERE reason = 'kept'"""
+  path, CAST(fetched_at AS TIMESTAMP) AS fetched_at FROM news_reasons WHERE reason = 'kept'"""
 
 CLEAN_HEADLINES_SQL = f"""WITH {NEWS_ARTICLES}
 SELECT symbol, reason, count(*) AS articles FROM news_reasons GROUP BY symbol, reason"""
@@ -392,7 +393,8 @@ FROM newest n LEFT JOIN (
     max(TRY_CAST(d AS DATE)) FILTER (WHERE v IS DISTINCT FROM '.') AS last_date
   FROM obs GROUP BY series_id) k ON n.series_id = k.series_id"""
 
-LAND_RAW_SQL = """SELECT feed, entity, snapshot_date, file_name, fetched_at, body FROM (
+LAND_RAW_SQL = """SELECT feed, entity, snapshot_date, file_name, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+  body FROM (
   SELECT *, row_number() OVER (PARTITION BY feed, entity, snapshot_date, file_name
     ORDER BY fetched_at DESC, body DESC) AS rn FROM (
     SELECT feed,
@@ -563,7 +565,8 @@ parsed_facts AS (
   FROM kept_facts WHERE fid NOT IN (SELECT fid FROM bad_filings))"""
 
 PARSE_COMPANY_FACTS_SQL = f"""WITH {FILING_FACTS}
-SELECT * FROM parsed_facts"""
+SELECT symbol, period_end_date, form_type, metric, value, unit, filed_date, path,
+  CAST(fetched_at AS TIMESTAMP) AS fetched_at FROM parsed_facts"""
 
 SELECT_FILINGS_SQL = f"""WITH {FILING_FACTS}
 SELECT concept, form, count(*) AS facts,
@@ -617,7 +620,8 @@ snapshots AS (
   FROM symbols s LEFT JOIN best_price p ON s.symbol = p.symbol LEFT JOIN best_profile f ON s.symbol = f.symbol)"""
 
 LATEST_SNAPSHOTS_SQL = f"""WITH {SNAPSHOTS}
-SELECT * FROM snapshots"""
+SELECT symbol, price_path, CAST(price_fetched_at AS TIMESTAMP) AS price_fetched_at, profile_path,
+  missing FROM snapshots"""
 
 REPLAY_PRICES_SQL = f"""WITH {SNAPSHOTS},
 {PRICE_DOCS},
