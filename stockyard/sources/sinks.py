@@ -13,8 +13,9 @@ NEWS_WIDTHS = {"symbol": 10, "headline": 500, "source": 500, "url": 500}
 
 
 def export_jsonl(df: DataFrame, path: str) -> None:
-    """Write JSON Lines with yyyy-MM-dd dates and explicit nulls."""
-    (df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd")
+    """Write JSON Lines with yyyy-MM-dd dates and explicit nulls to a new folder
+    (an existing folder is never replaced)."""
+    (df.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd")
      .option("ignoreNullFields", "false").json(path))
 
 
@@ -45,11 +46,11 @@ def bulk_load_jsonl(spark: SparkSession, path: str, schema: StructType,
 def export_csv(df: DataFrame, path: str, order_by: list[str], single_file: bool = False) -> None:
     """Write an ordered CSV report with a header; nulls are empty fields and
     dates are yyyy-MM-dd.  Range partitioning keeps the global order across
-    part files; one file only when asked for."""
+    part files; one file only when asked for.  ``path`` must not exist yet."""
     out = df.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", "true").option("dateFormat", "yyyy-MM-dd")
+    (out.write.mode("errorifexists").option("header", "true").option("dateFormat", "yyyy-MM-dd")
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
@@ -64,9 +65,10 @@ def compact_table(spark: SparkSession, df: DataFrame, path: str, sort_by: list[s
                   files: int | None = None) -> DataFrame:
     """Rewrite ``df`` at ``path`` range-partitioned and sorted by ``sort_by`` (so
     each file covers a narrow key range and row groups can be skipped), register
-    it, and refresh its column statistics."""
+    it, and refresh its column statistics.  ``path`` must be a new folder; the
+    source table is left as it is, so a reader can switch over once it is done."""
     out = df.repartitionByRange(files, *sort_by) if files else df.repartitionByRange(*sort_by)
-    out.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+    out.sortWithinPartitions(*sort_by).write.mode("errorifexists").parquet(path)
     name = f"compacted_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
