@@ -155,21 +155,60 @@ def refresh_daily_performance(store: TableStore, enriched: DataFrame,
               .where(F.col("_rn") <= lookback).groupBy("symbol").agg(F.min("date").alias("_start")))
     rows = (enriched.join(starts, "symbol", "left")
             .where(F.col("_start").isNull() | (F.col("date") >= F.col("_start"))).drop("_start"))
-    fresh = (marts.daily_performance(rows).join(marks, "symbol", "left")
-             .where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark"))
+    model = marts.daily_performance(rows)
+    fresh = (model.join(marks, "symbol", "left")
+             .where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
+             .select(*model.columns))
     store.append("daily_performance", store.freeze("mart_batch", fresh))
 
 
-def rebuild_symbols(store: TableStore, symbols: DataFrame) -> None:
+def refresh_enriched(store: TableStore) -> None:
+    """Append enriched rows for bars after each symbol's latest enriched date.
+
+    Only the last enriched row per symbol (a top-1 per symbol) and the new
+    bars are read, so a daily run does not re-window the whole history.
+    Symbols whose current profile differs from the one their rows carry are
+    rebuilt in full, so the table always equals a rebuild.
+    """
+    prices, meta = store.read("stock_prices"), store.read("dim_metadata")
+    if not store.exists("prices_enriched"):
+        store.rebuild("prices_enriched", marts.prices_enriched(prices, meta))
+        return
+    enriched = store.read("prices_enriched")
+    latest = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    tails = store.freeze("enriched_tails", enriched.select(
+        "symbol", "date", "close_price", "first_close", "company_name", "sector",
+        F.row_number().over(latest).alias("_rn")).where(F.col("_rn") == 1).select(
+        "symbol", F.col("date").alias("_mark"), F.col("close_price").alias("_last"),
+        F.col("first_close").alias("_first"), F.col("company_name").alias("_name"),
+        F.col("sector").alias("_sector")))
+    profiles = marts.profile_per_symbol(meta, titled=True)
+    changed = (tails.join(profiles, "symbol", "left")
+               .where(~F.col("_name").eqNullSafe(F.col("company_name"))
+                      | ~F.col("_sector").eqNullSafe(F.col("sector")))
+               .select("symbol"))
+    fresh = prices.join(tails.select("symbol", "_mark"), "symbol", "left").where(
+        F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark")
+    new = marts.prices_enriched_after(fresh, meta, tails.select("symbol", "_mark", "_last", "_first"))
+    new = store.freeze("enriched_batch", new.join(changed, "symbol", "left_anti").select(*new.columns))
+    store.append("prices_enriched", new)
+    changed = store.freeze("profile_changes", changed)
+    if changed.limit(1).count() > 0:
+        rebuild_symbols(store, changed, marts_too=store.exists("daily_performance"))
+
+
+def rebuild_symbols(store: TableStore, symbols: DataFrame, marts_too: bool = True) -> None:
     """Recompute the enriched model and the performance mart for ``symbols`` and
     replace only the partitions holding them."""
     prices = store.read("stock_prices").join(symbols, "symbol", "left_semi")
     enriched = marts.prices_enriched(prices, store.read("dim_metadata"))
-    for name, model in [("prices_enriched", enriched),
-                        ("daily_performance", marts.daily_performance(enriched))]:
+    models = [("prices_enriched", enriched)]
+    if marts_too:
+        models.append(("daily_performance", marts.daily_performance(enriched)))
+    for name, model in models:
         model = store.freeze(name, model)
         kept = store.rows_in_partitions_of(name, model).join(symbols, "symbol", "left_anti")
-        store.replace_partitions(name, kept.unionByName(model))
+        store.replace_partitions(name, kept.select(*model.columns).unionByName(model))
 
 
 def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
@@ -187,7 +226,7 @@ def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
     }
     for name, view in staged.items():
         view.createOrReplaceTempView(name)
-    store.rebuild("prices_enriched", marts.prices_enriched(prices, meta))
+    refresh_enriched(store)
     enriched = store.read("prices_enriched")
     refresh_daily_performance(store, enriched)
     performance = store.read("daily_performance")
@@ -244,14 +283,13 @@ def backfill_by_fetch_day(store: TableStore, landed: DataFrame) -> DataFrame:
     done = {r["day"] for r in store.read_or_empty(
         "backfill_progress", spark.createDataFrame([], "day date")).collect()}
     if not store.exists("daily_performance"):
-        refresh_daily_performance(store, marts.prices_enriched(store.read("stock_prices"),
-                                                               store.read("dim_metadata")))
+        refresh_enriched(store)
+        refresh_daily_performance(store, store.read("prices_enriched"))
     for day in days:
         if day in done:
             continue
         ingest_prices(store, with_day.where(F.col("_day") == F.lit(day)).drop("_day"))
-        store.rebuild("prices_enriched", marts.prices_enriched(store.read("stock_prices"),
-                                                               store.read("dim_metadata")))
+        refresh_enriched(store)
         refresh_daily_performance(store, store.read("prices_enriched"))
         store.append("backfill_progress", spark.createDataFrame([(day,)], "day date"))
     return store.read("daily_performance")

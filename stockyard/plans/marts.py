@@ -63,6 +63,17 @@ def stg_news_sentiment(news: DataFrame, loaded_at=None) -> DataFrame:
 
 # ---- price models ------------------------------------------------------------
 
+def _enrich(bars: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Final projection of the enriched model from bars carrying ``_prev`` and
+    ``first_close``."""
+    joined = bars.join(profiles, "symbol", "left")
+    return joined.select(
+        "symbol", "date", "open_price", "high", "low", "close_price", "volume",
+        "company_name", "sector", *calendar_columns("date"),
+        ratio_change("close_price", "_prev", 6).alias("daily_return"),
+        "first_close")
+
+
 def prices_enriched(prices: DataFrame, dim_metadata: DataFrame) -> DataFrame:
     """One row per bar with profile, calendar, six-place return and first close."""
     bars = daily_bars(prices)
@@ -70,13 +81,26 @@ def prices_enriched(prices: DataFrame, dim_metadata: DataFrame) -> DataFrame:
         "*",
         F.lag("close_price").over(by_symbol()).alias("_prev"),
         first_close().alias("first_close"))
-    profiles = profile_per_symbol(dim_metadata, titled=True)
-    joined = with_windows.join(profiles, "symbol", "left")
-    return joined.select(
-        "symbol", "date", "open_price", "high", "low", "close_price", "volume",
-        "company_name", "sector", *calendar_columns("date"),
-        ratio_change("close_price", "_prev", 6).alias("daily_return"),
-        "first_close")
+    return _enrich(with_windows, profile_per_symbol(dim_metadata, titled=True))
+
+
+def prices_enriched_after(prices: DataFrame, dim_metadata: DataFrame, tails: DataFrame) -> DataFrame:
+    """Enriched rows continuing existing series.
+
+    ``prices`` holds only bars after each symbol's last enriched date;
+    ``tails`` holds, per already enriched symbol, that date (``_mark``), its
+    close (``_last``) and the series' first close (``_first``).  The first
+    new bar of a series compares with ``_last``; symbols without a tail start
+    a new series.  The result equals the same rows of a full rebuild.
+    """
+    bars = daily_bars(prices).join(tails, "symbol", "left")
+    w = by_symbol()
+    first_new = F.row_number().over(w) == 1
+    prev = F.when(first_new, F.col("_last")).otherwise(F.lag("close_price").over(w))
+    first = F.when(F.col("_mark").isNotNull(), F.col("_first")).otherwise(first_close())
+    with_windows = bars.select("symbol", "date", "open_price", "high", "low", "close_price",
+                               "volume", prev.alias("_prev"), first.alias("first_close"))
+    return _enrich(with_windows, profile_per_symbol(dim_metadata, titled=True))
 
 
 def daily_performance(enriched: DataFrame) -> DataFrame:

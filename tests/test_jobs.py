@@ -65,3 +65,15 @@ def test_daily_run_reports_every_check(spark, scratch, tables):
     report = jobs.daily_run(store, tables.landed_files, tables.lexicon).collect()
     assert len(report) == 61
     assert {r.severity for r in report} <= {"warn", "error"}
+
+
+def test_enriched_refresh_equals_rebuild(spark, scratch, tables):
+    store = TableStore(spark, scratch)
+    cut = F.lit("2025-06-01").cast("date")
+    store.seed("stock_prices", tables.stock_prices.where(F.col("date") < cut))
+    store.seed("dim_metadata", tables.dim_metadata)
+    jobs.refresh_enriched(store)
+    store.append("stock_prices", tables.stock_prices.where(F.col("date") >= cut))
+    jobs.refresh_enriched(store)
+    full = marts.prices_enriched(tables.stock_prices, tables.dim_metadata)
+    assert as_rows(store.read("prices_enriched").select(*full.columns)) == as_rows(full)
