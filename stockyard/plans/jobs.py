@@ -15,14 +15,14 @@ from stockyard.functions.columns import utc_date
 from stockyard.functions.sentiment import score_sentiment
 from stockyard.operators import quality
 from stockyard.operators.bars import latest_by
-from stockyard.operators.merge import new_keys_only
+from stockyard.operators.merge import new_keys_only, new_rows_only
 from stockyard.plans import marts
 from stockyard.plans.loads import (calendar_of, constraint_violations,
                                    incoming_profiles, landed_price_batch,
                                    load_dim_date, load_dim_metadata,
                                    load_fundamentals, load_macros,
                                    load_news_sentiment, load_stock_prices,
-                                   new_price_rows, require_valid)
+                                   price_marks, require_valid)
 from stockyard.plans.store import TableStore
 from stockyard.schemas import NEWS_COLUMNS, PRICE_COLUMNS
 from stockyard.sources.feeds import (QUARANTINE_COLUMNS, parse_company_facts,
@@ -67,7 +67,9 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     """
     batch, bad_prices = landed_price_batch(landed)
     profiles = parse_profiles(landed)
-    new = new_price_rows(batch, store.read("stock_prices"))
+    if not store.exists("price_marks"):
+        store.rebuild("price_marks", price_marks(store))
+    new = new_rows_only(batch, price_marks(store))
     known = store.read("dim_metadata").select("symbol").unionByName(profiles.rows.select("symbol"))
     record_quarantine(store, bad_prices.unionByName(profiles.quarantine))
     new = store.freeze("price_batch", new)

@@ -53,6 +53,26 @@ def new_price_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return new_rows_only(batch, marks)
 
 
+def price_marks(store: TableStore) -> DataFrame:
+    """Latest stored date per symbol.
+
+    Kept as the small ``price_marks`` table beside the fact and updated by
+    every price write, so a daily load does not scan the stored history to
+    find its marks; computed from the fact the first time.
+    """
+    if store.exists("price_marks"):
+        return store.read("price_marks")
+    return high_water_marks(store.read("stock_prices")).select("symbol", "max_date")
+
+
+def update_price_marks(store: TableStore, written: DataFrame) -> None:
+    """Fold the dates of rows just written into ``price_marks``."""
+    fresh = written.groupBy("symbol").agg(F.max("date").alias("max_date"))
+    merged = (price_marks(store).unionByName(fresh).groupBy("symbol")
+              .agg(F.max("max_date").alias("max_date")))
+    store.rebuild("price_marks", merged)
+
+
 def constraint_violations(batch: DataFrame, profile_symbols: DataFrame) -> DataFrame:
     """(symbol, date, rule, column_name) for every not-null and profile
     foreign-key violation of a price batch."""
@@ -98,6 +118,7 @@ def load_stock_prices(store: TableStore, batch: DataFrame, on_conflict: str = "i
     """Write a one-row-per-key price batch: ``ignore`` keeps stored rows,
     ``replace`` overwrites every stored row of a batch key (touched months only)."""
     keys = ["symbol", "date"]
+    marks_kept = store.exists("price_marks")
     if on_conflict == "ignore":
         store.append("stock_prices", new_keys_only(store.read("stock_prices"), batch, keys))
     elif on_conflict == "replace":
@@ -105,6 +126,8 @@ def load_stock_prices(store: TableStore, batch: DataFrame, on_conflict: str = "i
         store.replace_partitions("stock_prices", replace_by_key(touched, batch.select(*PRICE_COLUMNS), keys))
     else:
         raise ValueError(f"on_conflict must be 'ignore' or 'replace', not {on_conflict!r}")
+    if marks_kept:
+        update_price_marks(store, batch)
 
 
 def latest_filings(facts: DataFrame) -> DataFrame:

@@ -101,6 +101,11 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 
+PRICE_MARKS = StructType([
+    StructField("symbol", StringType()),
+    StructField("max_date", DateType()),
+])
+
 TABLE_SCHEMAS = {
     "stock_prices": STOCK_PRICES,
     "dim_metadata": DIM_METADATA,
@@ -113,6 +118,7 @@ TABLE_SCHEMAS = {
     "lexicon": LEXICON,
     "landed_bars": LANDED_BARS,
     "quarantine": QUARANTINE,
+    "price_marks": PRICE_MARKS,
 }
 
 # Intended keys of the loaded tables (not enforced by the storage layer).
