@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import utc_date
+from stockyard.operators import indicators
 from stockyard.functions.sentiment import score_sentiment
 from stockyard.operators import quality
 from stockyard.operators.bars import latest_by
@@ -29,6 +30,7 @@ from stockyard.sources.feeds import (QUARANTINE_COLUMNS, parse_company_facts,
                                      parse_macro_series, parse_news,
                                      parse_prices, parse_profiles)
 from stockyard.sources.landed import latest_snapshots
+from stockyard.sources.sinks import export_csv
 
 # Bars of history the moving windows of the performance mart look back over.
 MART_LOOKBACK = 20
@@ -295,3 +297,17 @@ def backfill_by_fetch_day(store: TableStore, landed: DataFrame) -> DataFrame:
         refresh_daily_performance(store, store.read("prices_enriched"))
         store.append("backfill_progress", spark.createDataFrame([(day,)], "day date"))
     return store.read("daily_performance")
+
+
+def export_reports(store: TableStore, folder: str) -> None:
+    """Write the four price reports (ordered by symbol and date) and the sector
+    summary (ordered by sector, nulls last, then date) as CSV files below a
+    new ``folder``."""
+    prices = store.read("stock_prices")
+    for name, report in [("sma", indicators.sma), ("daily_returns", indicators.daily_returns),
+                         ("volatility", indicators.volatility),
+                         ("cumulative_return", indicators.cumulative_return)]:
+        export_csv(report(prices), f"{folder}/{name}", ["symbol", "date"])
+    summary = store.read("sector_volume_summary") if store.exists("sector_volume_summary") else \
+        marts.sector_volume_summary(marts.prices_enriched(prices, store.read("dim_metadata")))
+    export_csv(summary, f"{folder}/sector_volume_summary", [F.asc_nulls_last("sector"), "date"])

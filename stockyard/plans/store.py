@@ -20,6 +20,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockyard.schemas import TABLE_SCHEMAS
 
@@ -79,8 +80,17 @@ class TableStore:
         return [f.name for f in schema.fields] if schema else [c for c in df.columns if c != PART]
 
     def _own(self, name: str) -> DataFrame | None:
+        """The store's own files of a table (declared schema when known, so an
+        empty table reads as empty), or None when the folder does not exist."""
+        reader = self.spark.read
+        schema = TABLE_SCHEMAS.get(name)
+        if schema is not None:
+            fields = list(schema.fields)
+            if name in self.layout:
+                fields.append(StructField(PART, StringType()))
+            reader = reader.schema(StructType(fields))
         try:
-            return self.spark.read.parquet(self.path(name))
+            return reader.parquet(self.path(name))
         except AnalysisException:
             return None
 
@@ -179,3 +189,26 @@ class TableStore:
         (only if the table does not exist yet)."""
         if not self.exists(name):
             self.bases[name] = df
+
+
+# The six loaded tables of the warehouse.
+WAREHOUSE_TABLES = ["stock_prices", "dim_date", "dim_metadata", "fundamentals", "macros",
+                    "news_sentiment"]
+
+
+def create_tables(store: TableStore, names: list[str] | None = None,
+                  register: bool = False) -> list[str]:
+    """Create each table that does not exist yet as an empty Parquet table with
+    its declared schema (and layout); with ``register``, also name it in the
+    session catalog.  Existing tables are left as they are.  Returns the
+    names that were created."""
+    created = []
+    for name in names or WAREHOUSE_TABLES:
+        if not store.exists(name):
+            empty = store.spark.createDataFrame([], TABLE_SCHEMAS[name])
+            store._write(name, store._with_part(name, empty), store.path(name), "overwrite")
+            created.append(name)
+        if register:
+            store.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+                            f"LOCATION '{store.path(name)}'")
+    return created

@@ -94,3 +94,27 @@ def test_dim_date_load_twice_equals_once(spark, store):
     loads.load_dim_date(store, batch)
     dates = [r.date for r in store.read("dim_date").collect()]
     assert sorted(dates) == [day(0), day(1), day(5)]
+
+
+def test_create_tables_only_when_absent(spark, scratch):
+    from stockyard.plans.store import WAREHOUSE_TABLES, create_tables
+    store = TableStore(spark, scratch)
+    store.seed("stock_prices", prices_df(spark, [("AAA", 0, 1.0, 1)]))
+    created = create_tables(store)
+    assert created == [t for t in WAREHOUSE_TABLES if t != "stock_prices"]
+    assert create_tables(store) == []
+    assert store.read("fundamentals").count() == 0
+    assert store.read("stock_prices").count() == 1
+
+
+def test_export_reports_orders_sector_nulls_last(spark, scratch):
+    from stockyard.plans import jobs
+    from stockyard.schemas import DIM_METADATA
+    store = TableStore(spark, scratch + "/t")
+    store.seed("stock_prices", prices_df(spark, [("AAA", 0, 1.0, 1), ("ZZZ", 0, 2.0, 1), ("AAA", 1, 1.5, 1)]))
+    store.seed("dim_metadata", spark.createDataFrame([("AAA", "a", "ENERGY")], DIM_METADATA))
+    jobs.export_reports(store, scratch + "/csv")
+    rows = spark.read.option("header", "true").csv(scratch + "/csv/sector_volume_summary").collect()
+    assert [r.sector for r in rows] == ["Energy", "Energy", None]
+    dr = spark.read.option("header", "true").csv(scratch + "/csv/daily_returns").collect()
+    assert [(r.symbol, r.daily_return) for r in dr] == [("AAA", None), ("AAA", "0.5000"), ("ZZZ", None)]
