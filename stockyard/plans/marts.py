@@ -269,12 +269,18 @@ def sentiment_vs_returns(news: DataFrame, performance: DataFrame) -> DataFrame:
         "headline_count", "sector", "daily_return", "close_price", "next_day_return")
 
 
+# A bar's date with its own and the next bar's six-place return.
+BAR_INFO_TYPE = "struct<trade_date:date,ret:decimal(20,6),next_ret:decimal(20,6)>"
+
+
 def news_next_trading_day(news: DataFrame, prices: DataFrame) -> DataFrame:
     """Headlines assigned to the symbol's first bar on or after their date.
 
     News is first reduced to one row per symbol and day, then ordered with
-    the symbol's bars; the next bar date is found with a forward-looking
-    ``first(..., ignorenulls)``.  Rows with no later bar are dropped.
+    the symbol's bars; each bar row carries its own and the next bar's
+    return, and the next bar is found with a forward-looking
+    ``first(..., ignorenulls)``, so no join back to the bars is needed.
+    Rows with no later bar are dropped.
     """
     daily = news_daily(news)
     bars = daily_bars(prices)
@@ -282,25 +288,24 @@ def news_next_trading_day(news: DataFrame, prices: DataFrame) -> DataFrame:
                        F.lag("close_price").over(by_symbol()).alias("_prev"))
     rets = rets.select("symbol", "date", ratio_change("close_price", "_prev", 6).alias("ret"))
     rets = rets.withColumn("next_ret", F.lead("ret").over(by_symbol()))
+    bar_info = F.struct(F.col("date").alias("trade_date"), F.col("ret"), F.col("next_ret"))
     events = (daily.select("symbol", "date", "headline_count", "score_sum",
-                           F.lit(None).cast("date").alias("_bar"), F.lit(0).alias("_is_bar"))
+                           F.lit(None).cast(BAR_INFO_TYPE).alias("_bar"), F.lit(0).alias("_is_bar"))
               .unionByName(rets.select("symbol", "date",
                                        F.lit(None).cast("bigint").alias("headline_count"),
                                        F.lit(None).cast("decimal(25,4)").alias("score_sum"),
-                                       F.col("date").alias("_bar"), F.lit(1).alias("_is_bar")),
-                           allowMissingColumns=False))
+                                       bar_info.alias("_bar"), F.lit(1).alias("_is_bar"))))
     # On a shared date the bar sorts after the news, so the forward frame sees it.
     ahead = Window.partitionBy("symbol").orderBy("date", "_is_bar").rowsBetween(
         Window.currentRow, Window.unboundedFollowing)
-    assigned = (events.withColumn("trade_date", F.first("_bar", ignorenulls=True).over(ahead))
-                .where((F.col("_is_bar") == 0) & F.col("trade_date").isNotNull()))
-    per_day = assigned.groupBy("symbol", "trade_date").agg(
-        F.sum("headline_count").alias("headline_count"), F.sum("score_sum").alias("score_sum"))
-    out = per_day.join(rets.withColumnRenamed("date", "trade_date"), ["symbol", "trade_date"], "left")
-    return out.select("symbol", "trade_date", "headline_count",
-                      exact_mean("score_sum", "headline_count").alias("avg_sentiment_score"),
-                      F.col("ret").alias("same_day_return"),
-                      F.col("next_ret").alias("next_day_return"))
+    assigned = (events.withColumn("_next", F.first("_bar", ignorenulls=True).over(ahead))
+                .where((F.col("_is_bar") == 0) & F.col("_next").isNotNull()))
+    per_day = assigned.groupBy("symbol", F.col("_next.trade_date").alias("trade_date")).agg(
+        F.sum("headline_count").alias("headline_count"), F.sum("score_sum").alias("score_sum"),
+        F.first("_next.ret").alias("same_day_return"), F.first("_next.next_ret").alias("next_day_return"))
+    return per_day.select("symbol", "trade_date", "headline_count",
+                          exact_mean("score_sum", "headline_count").alias("avg_sentiment_score"),
+                          "same_day_return", "next_day_return")
 
 
 def sector_sentiment_daily(news: DataFrame, dim_metadata: DataFrame,
