@@ -278,8 +278,9 @@ def news_next_trading_day(news: DataFrame, prices: DataFrame) -> DataFrame:
 
     News is first reduced to one row per symbol and day, then ordered with
     the symbol's bars; each bar row carries its own and the next bar's
-    return, and the next bar is found with a forward-looking
-    ``first(..., ignorenulls)``, so no join back to the bars is needed.
+    return, and the next bar is found with a running ``last(..., ignorenulls)``
+    over the series in reverse date order (linear in the series length), so
+    no join back to the bars is needed.
     Rows with no later bar are dropped.
     """
     daily = news_daily(news)
@@ -295,10 +296,12 @@ def news_next_trading_day(news: DataFrame, prices: DataFrame) -> DataFrame:
                                        F.lit(None).cast("bigint").alias("headline_count"),
                                        F.lit(None).cast("decimal(25,4)").alias("score_sum"),
                                        bar_info.alias("_bar"), F.lit(1).alias("_is_bar"))))
-    # On a shared date the bar sorts after the news, so the forward frame sees it.
-    ahead = Window.partitionBy("symbol").orderBy("date", "_is_bar").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    assigned = (events.withColumn("_next", F.first("_bar", ignorenulls=True).over(ahead))
+    # Scanning backwards in time, the next bar on or after a news day is the last
+    # bar seen so far; a running frame keeps this linear in the series length.
+    # On a shared date the bar comes first in this order, so the news row sees it.
+    behind = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("_is_bar")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    assigned = (events.withColumn("_next", F.last("_bar", ignorenulls=True).over(behind))
                 .where((F.col("_is_bar") == 0) & F.col("_next").isNotNull()))
     per_day = assigned.groupBy("symbol", F.col("_next.trade_date").alias("trade_date")).agg(
         F.sum("headline_count").alias("headline_count"), F.sum("score_sum").alias("score_sum"),
