@@ -236,7 +236,7 @@ def new_rows_only(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.new_price_rows(_landed_batch(t), t.stock_prices)
 
 
-def _price_store(spark: SparkSession, base_dir: str, label: str, names=("stock_prices",)):
+def _seeded_store(spark: SparkSession, base_dir: str, label: str, names=("stock_prices",)):
     t = Tables(spark, base_dir)
     store = _store(spark, label)
     jobs.seed_from(store, t, list(names))
@@ -245,7 +245,7 @@ def _price_store(spark: SparkSession, base_dir: str, label: str, names=("stock_p
 
 def insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed batch merged into stored prices, existing rows winning; written."""
-    t, store = _price_store(spark, base_dir, "insert_if_absent")
+    t, store = _seeded_store(spark, base_dir, "insert_if_absent")
     loads.load_stock_prices(store, store.freeze("batch", _landed_batch(t)), on_conflict="ignore")
     return store.read("stock_prices")
 
@@ -253,7 +253,7 @@ def insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
 def replace_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed batch merged into stored prices, incoming rows winning; only the
     touched months are rewritten."""
-    t, store = _price_store(spark, base_dir, "replace_by_key")
+    t, store = _seeded_store(spark, base_dir, "replace_by_key")
     loads.load_stock_prices(store, store.freeze("batch", _landed_batch(t)), on_conflict="replace")
     return store.read("stock_prices")
 
@@ -267,13 +267,13 @@ def enforce_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "load_dim_date")
+    t, store = _seeded_store(spark, base_dir, "load_dim_date")
     loads.load_dim_date(store, store.freeze("batch", loads.new_price_rows(_landed_batch(t), t.stock_prices)))
     return store.read("dim_date")
 
 
 def load_dim_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "load_dim_metadata", ("stock_prices", "dim_metadata"))
+    t, store = _seeded_store(spark, base_dir, "load_dim_metadata", ("stock_prices", "dim_metadata"))
     new = store.freeze("batch", loads.new_price_rows(_landed_batch(t), t.stock_prices))
     incoming = loads.incoming_profiles(feeds.parse_profiles(t.landed_files), new)
     loads.load_dim_metadata(store, store.freeze("profiles", incoming))
@@ -287,34 +287,34 @@ def latest_filings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "load_fundamentals", ("fundamentals",))
+    t, store = _seeded_store(spark, base_dir, "load_fundamentals", ("fundamentals",))
     return jobs.ingest_fundamentals(store, t.landed_files)
 
 
 def load_macros(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "load_macros", ("macros",))
+    t, store = _seeded_store(spark, base_dir, "load_macros", ("macros",))
     return jobs.ingest_macros(store, t.landed_files, start="2020-01-01")
 
 
 # ---- jobs -----------------------------------------------------------------------------
 
 def ingest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "ingest_prices", ("stock_prices", "dim_metadata"))
+    t, store = _seeded_store(spark, base_dir, "ingest_prices", ("stock_prices", "dim_metadata"))
     return jobs.ingest_prices(store, t.landed_files)
 
 
 def replay_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "replay_prices", ("stock_prices", "dim_metadata"))
+    t, store = _seeded_store(spark, base_dir, "replay_prices", ("stock_prices", "dim_metadata"))
     return jobs.replay_prices(store, t.landed_files)
 
 
 def ingest_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "ingest_fundamentals", ("fundamentals",))
+    t, store = _seeded_store(spark, base_dir, "ingest_fundamentals", ("fundamentals",))
     return jobs.ingest_fundamentals(store, t.landed_files)
 
 
 def ingest_macros(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "ingest_macros", ("macros",))
+    t, store = _seeded_store(spark, base_dir, "ingest_macros", ("macros",))
     return jobs.ingest_macros(store, t.landed_files, start="2020-01-01")
 
 
@@ -327,7 +327,7 @@ def score_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_news(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "ingest_news", ("news_sentiment",))
+    t, store = _seeded_store(spark, base_dir, "ingest_news", ("news_sentiment",))
     return jobs.ingest_news(store, t.landed_files, t.lexicon)
 
 
@@ -335,17 +335,17 @@ ALL_TABLES = ("stock_prices", "dim_metadata", "fundamentals", "macros", "news_se
 
 
 def build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "build_marts", ALL_TABLES)
+    t, store = _seeded_store(spark, base_dir, "build_marts", ALL_TABLES)
     return jobs.build_marts(store)
 
 
 def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "daily_run", ALL_TABLES)
+    t, store = _seeded_store(spark, base_dir, "daily_run", ALL_TABLES)
     return jobs.daily_run(store, t.landed_files, t.lexicon)
 
 
 def backfill_by_fetch_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, store = _price_store(spark, base_dir, "backfill", ("stock_prices", "dim_metadata"))
+    t, store = _seeded_store(spark, base_dir, "backfill", ("stock_prices", "dim_metadata"))
     return jobs.backfill_by_fetch_day(store, t.landed_files)
 
 
@@ -401,7 +401,7 @@ def check_table_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the marts into a fresh store, then run every data check."""
-    t, store = _price_store(spark, base_dir, "quality_report", ALL_TABLES)
+    t, store = _seeded_store(spark, base_dir, "quality_report", ALL_TABLES)
     jobs.build_marts(store)
     return jobs.run_quality_report(store)
 
