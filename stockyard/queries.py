@@ -9,7 +9,6 @@ session's checkpoint directory and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockyard.operators import coverage, indicators, merge, quality
 from stockyard.plans import jobs, loads, marts

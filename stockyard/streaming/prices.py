@@ -12,7 +12,6 @@ changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockyard.operators.bars import latest_by
 from stockyard.operators.merge import new_keys_only

@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockyard.operators.merge import high_water_marks, new_rows_only
 from stockyard.plans import loads
