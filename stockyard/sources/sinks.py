@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 # Declared character widths of the scored-headline table's text columns.
 NEWS_WIDTHS = {"symbol": 10, "headline": 500, "source": 500, "url": 500}
@@ -43,11 +43,20 @@ def bulk_load_jsonl(spark: SparkSession, path: str, schema: StructType,
     return cut_to_widths(read_jsonl(spark, path, schema), widths or {})
 
 
-def export_csv(df: DataFrame, path: str, order_by: list[str], single_file: bool = False) -> None:
-    """Write an ordered CSV report with a header; nulls are empty fields and
-    dates are yyyy-MM-dd.  Range partitioning keeps the global order across
-    part files; one file only when asked for.  ``path`` must not exist yet."""
-    out = df.orderBy(*order_by)
+def plain_number(c):
+    """A double as plain decimal text (no exponent), trailing zeros removed."""
+    text = F.col(c).cast("decimal(38,18)").cast("string")
+    return F.when(F.col(c).isNotNull(), F.regexp_replace(text, r"\.?0+$", "")).alias(c)
+
+
+def export_csv(df: DataFrame, path: str, order_by: list, single_file: bool = False) -> None:
+    """Write an ordered CSV report with a header; nulls are empty fields,
+    dates are yyyy-MM-dd and doubles are written in plain decimal notation.
+    Range partitioning keeps the global order across part files; one file
+    only when asked for.  ``path`` must not exist yet."""
+    cols = [plain_number(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name)
+            for f in df.schema.fields]
+    out = df.orderBy(*order_by).select(*cols)
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("errorifexists").option("header", "true").option("dateFormat", "yyyy-MM-dd")

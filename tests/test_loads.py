@@ -117,3 +117,12 @@ def test_export_reports_orders_sector_nulls_last(spark, scratch):
     assert [r.sector for r in rows] == ["Energy", "Energy", None]
     dr = spark.read.option("header", "true").csv(scratch + "/csv/daily_returns").collect()
     assert [(r.symbol, r.daily_return) for r in dr] == [("AAA", None), ("AAA", "0.5000"), ("ZZZ", None)]
+
+
+def test_csv_doubles_are_plain_decimals(spark, scratch):
+    from stockyard.sources.sinks import export_csv
+    df = spark.createDataFrame([(1, 0.0009481920), (2, 271.98333333333335), (3, None), (4, 10.0)],
+                               "k int, v double")
+    export_csv(df, scratch + "/csv", ["k"])
+    got = [r.v for r in spark.read.option("header", "true").csv(scratch + "/csv").collect()]
+    assert got == ["0.000948192", "271.98333333333335", None, "10"]
