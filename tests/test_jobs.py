@@ -77,3 +77,16 @@ def test_enriched_refresh_equals_rebuild(spark, scratch, tables):
     jobs.refresh_enriched(store)
     full = marts.prices_enriched(tables.stock_prices, tables.dim_metadata)
     assert as_rows(store.read("prices_enriched").select(*full.columns)) == as_rows(full)
+
+
+def test_ingest_news_rerun_adds_nothing_and_keys_are_new_pairs(spark, scratch, tables):
+    store = TableStore(spark, scratch)
+    jobs.seed_from(store, tables, ["news_sentiment"])
+    first = jobs.ingest_news(store, tables.landed_files, tables.lexicon)
+    once = as_rows(first)
+    assert as_rows(jobs.ingest_news(store, tables.landed_files, tables.lexicon)) == once
+    stored = tables.news_sentiment
+    added = sum(once.values()) - stored.count()
+    pairs = (jobs.scored_headlines(tables.landed_files, tables.lexicon).select("symbol", "url")
+             .distinct().join(stored.select("symbol", "url"), ["symbol", "url"], "left_anti").count())
+    assert added == pairs
