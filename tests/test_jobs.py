@@ -90,3 +90,15 @@ def test_ingest_news_rerun_adds_nothing_and_keys_are_new_pairs(spark, scratch, t
     pairs = (jobs.scored_headlines(tables.landed_files, tables.lexicon).select("symbol", "url")
              .distinct().join(stored.select("symbol", "url"), ["symbol", "url"], "left_anti").count())
     assert added == pairs
+
+
+def test_replay_rebuilds_touched_symbols_in_marts(spark, scratch, tables):
+    store = TableStore(spark, scratch)
+    jobs.seed_from(store, tables, ["stock_prices", "dim_metadata", "fundamentals", "macros",
+                                   "news_sentiment"])
+    jobs.build_marts(store)
+    jobs.replay_prices(store, tables.landed_files)
+    rebuilt = marts.daily_performance(marts.prices_enriched(store.read("stock_prices"),
+                                                            store.read("dim_metadata")))
+    got = store.read("daily_performance").select(*rebuilt.columns)
+    assert as_rows(got) == as_rows(rebuilt)
