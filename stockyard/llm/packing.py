@@ -45,21 +45,21 @@ class WordTokenizer:
         with open(ranks, "rb") as lines:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
-        self.cache: dict[bytes, bytes] = {}
+        self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
 
     def _word_ids(self, words: pa.Array) -> list[bytes]:
         """The ids of each word with a blank before it."""
-        names = words.cast(pa.binary()).to_pylist()
+        names = words.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.cache.get, names))
         missing = [i for i, x in enumerate(found) if x is None]
-        letters = pc.utf8_is_alpha(words).to_pylist()
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         if len(self.cache) + len(missing) > self.cache_size:
             self.cache.clear()
-        one, any_ = self.encoding._encode_single_piece, self.encoding.encode_ordinary
+        one, any_ = self.encoding._encode_single_piece, self.encoding.encode_ordinary  # a word of letters isn't split
         for i in missing:
             name = names[i]
-            ids = one(b" " + name) if letters[i] else any_(" " + name.decode())
+            ids = (one if letters[i] else any_)(" " + name)
             found[i] = self.cache[name] = array("i", ids).tobytes()
         return found
 

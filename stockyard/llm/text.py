@@ -29,3 +29,21 @@ def words(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def before(values: Column, block: int = 256) -> Column:
+    """For each value of an array, the sum of those before it.
+
+    Sums of whole blocks come first, so long arrays take far fewer steps than their square.
+    """
+    total = lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda s, x: s + x)
+    upto = lambda a, i: total(F.slice(a, F.lit(1), i))
+
+    def sums(v: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.size(v) / block).cast("int"))
+        blocks = F.transform(starts, lambda k: total(F.slice(v, k * block + 1, F.lit(block))))
+        return let(let(blocks, lambda b: F.transform(b, lambda _, k: upto(b, k))), lambda b: F.transform(
+            v, lambda _, i: F.get(b, F.floor(i / block).cast("int")) + total(
+                F.slice(v, i - i % block + 1, i % block))))
+
+    return let(values, sums)
