@@ -20,11 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.batches import text_slices
 from stockyard.session import scratch_dir
 
 # A blank here, inside white space, may belong to a token with its neighbours.
 INNER_BLANK = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ] ([\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]|$)"
-TEXT_BYTES = 8 << 20
 # How byte-level vocabularies of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
@@ -83,16 +83,6 @@ class WordTokenizer:
         return flat, np.append((ends - n)[first], total)
 
 
-def text_slices(batch: pa.RecordBatch, text: int = 1, most: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``most`` bytes of text; a longer text is alone in its slice."""
-    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0)))
-    at = 0
-    while at < len(sizes):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most, "right")))
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def token_pieces(docs: DataFrame, ranks: str, length: int = 1024, end_id: int = 2, text: str = "text",
                  doc_id: str = "doc_id", with_ids: bool = False) -> DataFrame:
     """Each document's ids and ``end_id``, cut if they are more than ``length``.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import mixing, packing, quality_rules, secrets
+from stockyard.llm import mixing, packing, quality_classifier, quality_rules, secrets, shingle_join, token_counts
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -16,10 +16,34 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed split of documents by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, learned from labels outside the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(
+        F.col("label").isNotNull()).dropDuplicates(["doc_id"])
+    model = quality_classifier.fit(docs.where(_remainder(4) != 2), labels.where(_remainder(4) != 2))
+    scored = quality_classifier.score(docs, model)
+    return scored.select("doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy longest-match tokens of each document."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), _ranks())
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), ranks)).drop("ids")
+    return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), _ranks())).drop("ids")
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +67,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "mix.*")
+
+
+def join_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
