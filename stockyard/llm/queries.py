@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import mixing, packing, quality_classifier, quality_rules, secrets, shingle_join, token_counts
+from stockyard.llm import (mixing, packing, quality_classifier, quality_rules, secrets, shingle_join,
+                           suffix_tree_lm, token_counts)
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -72,3 +73,10 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def join_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document, learned from all outside the held-out tenth."""
+    held = F.coalesce(_remainder(10) == 0, F.lit(False))
+    scored = suffix_tree_lm.score_texts(_table(spark, folder, "documents"), ~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
