@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import (mixing, packing, quality_classifier, quality_rules, secrets, shingle_join,
-                           suffix_tree_lm, token_counts)
+from stockyard.llm import (mixing, packing, quality_classifier, quality_rules, repeated_passages, secrets,
+                           shingle_join, suffix_tree_lm, token_counts)
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -80,3 +80,8 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     held = F.coalesce(_remainder(10) == 0, F.lit(False))
     scored = suffix_tree_lm.score_texts(_table(spark, folder, "documents"), ~held)
     return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur twice or more."""
+    return repeated_passages.remove_repeated(_table(spark, folder, "documents")).drop("kept")
