@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import (mixing, packing, quality_classifier, quality_rules, repeated_passages, secrets,
+from stockyard.llm import (mixing, near_vectors, packing, quality_classifier, quality_rules, repeated_passages, secrets,
                            shingle_join, suffix_tree_lm, token_counts)
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -85,3 +85,8 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur twice or more."""
     return repeated_passages.remove_repeated(_table(spark, folder, "documents")).drop("kept")
+
+
+def join_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
