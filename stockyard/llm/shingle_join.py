@@ -4,10 +4,10 @@ Similar documents are put in groups, and the matrix says which shingles occur in
 all.  A document can only be similar to a member of a group whose shingles cover enough of
 its own, so only such groups are opened and their members compared.
 
-The columns of the matrix are the ``SKETCH`` smallest shingle hashes of each document.  Two
-sets with a Jaccard similarity of 0.75 share 48 of 64 on average; half of them suffice to
-open a group, and fewer are shared once in some 500,000 such pairs.  Sets of no more
-shingles than that are compared by all of them.
+Most documents have no similar one, which the ``SKETCH`` smallest shingle hashes of each show:
+two sets with a Jaccard similarity of 0.75 share 48 of 64 on average, and less than half of
+them once in some 500,000 such pairs.  Sets of no more shingles than that are compared by all
+of them.  Only for documents with half of these shared is the matrix made, from whole sets.
 """
 
 from __future__ import annotations
@@ -71,44 +71,49 @@ def sketches(docs: DataFrame, width: int = 5) -> DataFrame:
     return docs.mapInArrow(run, f"doc {kind}, n bigint, print string, tokens array<bigint>")
 
 
-def _needed(n: Column, least: int) -> Column:
-    """How many tokens a document shares with any similar one."""
-    return F.least(F.ceil(n * least / 100), F.lit(SKETCH // 2))
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole shingle sets are similar.
-
-    Pairs meet at their ``b``, split by a hash of ``a`` so that no ``b`` gathers too many.
-    """
-    spark = docs.sparkSession
-    wanted = pairs.select(F.col("a").alias("doc")).unionByName(pairs.select(F.col("b").alias("doc"))).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc`` and ``hashes``, its whole shingle set in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
             hashes, at = shingle_sets(part.column(1), width)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(
-                [hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())], ["doc", "hashes"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(
+                pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["doc", "hashes"])
+
+    return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, hashes array<bigint>")
 
-    at = f"{scratch_dir(spark, 'shingles')}/sets"
-    kind = docs.schema["doc"].dataType.simpleString()
-    docs.join(wanted, "doc", "left_semi").mapInArrow(sets, f"doc {kind}, hashes binary").write.parquet(at)
-    sets_ = spark.read.parquet(at)
 
+def _verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose whole shingle sets are similar."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True)) if least * max(len(x), len(y)) <= 100 * min(len(x), len(y)) else 0
-                keep.append(100 * both >= least * (len(x) + len(y) - both) and both > 0)
+                x, y = np.asarray(x.values), np.asarray(y.values)
+                both = 0
+                if least * max(len(x), len(y)) <= 100 * min(len(x), len(y)):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(both > 0 and 100 * both >= least * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets_.select(F.col("doc").alias("a"), F.col("hashes").alias("x")), "a")
-            .join(sets_.select(F.col("doc").alias("b"), F.col("hashes").alias("y")), "b")
+    kind = sets.schema["doc"].dataType.simpleString()
+    return (pairs.join(sets.select(F.col("doc").alias("a"), F.col("hashes").alias("x")), "a")
+            .join(sets.select(F.col("doc").alias("b"), F.col("hashes").alias("y")), "b")
             .mapInArrow(similar, f"a {kind}, b {kind}"))
 
 
+def _rare(token: DataFrame, needed: Column) -> DataFrame:
+    """``doc``, ``n`` and ``rare``: of each document's tokens that others have too, the rarest.
+
+    ``token`` has a row for each of the ``held`` tokens of a document of size ``n``.  Two
+    documents that share ``needed`` of them share one here.  Documents with fewer shared tokens
+    are left out.  ``rare`` also names the first and last document with the token.
+    """
+    often = token.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc").alias("low"), F.max("doc").alias("high"))
+    held = F.sort_array(F.collect_list(F.struct("docs", "token", "low", "high")))
+    return (token.join(often.where("docs > 1"), "token").groupBy("doc", "n").agg(held.alias("t"))
+            .where(F.size("t") >= needed).select("doc", "n", F.slice("t", F.lit(1), F.size("t") - needed + 1).alias("rare")))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: str = "text",
                       doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
@@ -133,19 +138,16 @@ def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: st
     copies = full.select("doc", "print").join(same.select("print", "first"), "print").select(
         F.col("doc").alias("a"), F.col("first").alias("b"))
 
-    # The matrix keeps a document's rarest tokens, as many as must hold one of those shared.
-    token = same.select(F.col("first").alias("doc"), "n", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
-    often = token.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc").alias("leader")).where("docs > 1")
-    shared = token.join(often, "token")
-    ranked = (shared.groupBy("doc", "n", "held").agg(F.sort_array(F.collect_list(F.struct("docs", "token", "leader"))).alias("t"))
-              .where(F.size("t") >= _needed(F.col("n"), least)))
-    # Tokens of one document only come first in the order of rarity, so what is left here are the last.
-    index = kept(ranked.select("doc", "n", "t", F.slice("t", F.lit(1), F.size("t") - _needed(F.col("n"), least) + 1).alias("rare")),
-                 "index")
-
-    # Groups: documents that are similar to the first one with the same rare token.
-    stars = index.select(F.explode("rare.leader").alias("b"), F.col("doc").alias("a")).where("a != b").distinct()
-    linked = kept(_verified(stars, docs, width, least), "stars")
+    # Sketches tell which documents may have a similar one; these are then known by whole sets.
+    token = same.select(F.col("first").alias("doc"), "n", F.explode("tokens").alias("token"))
+    maybe = kept(_rare(token, F.least(F.ceil(F.col("n") * least / 100), F.lit(SKETCH // 2)).cast("int")).select("doc"), "maybe")
+    sets = kept(_sets(docs.join(maybe, "doc", "left_semi"), width).dropDuplicates(["doc"]), "sets")
+    token = sets.select("doc", F.size("hashes").alias("n"), F.explode("hashes").alias("token"))
+    index = kept(_rare(token, F.ceil(F.col("n") * least / 100).cast("int")), "index")
+
+    # Groups: documents that are similar to the first or last one with the same rare token.
+    stars = index.select(F.col("doc").alias("a"), F.explode(F.concat("rare.low", "rare.high")).alias("b"))
+    linked = kept(_verified(stars.where("a != b").distinct(), sets, least), "stars")
     groups = kept(connected_components(linked), "groups")
     member = index.join(groups.select(F.col("id").alias("doc"), F.col("component").alias("of")), "doc", "left").withColumn(
         "of", F.coalesce("of", "doc"))
@@ -159,7 +161,7 @@ def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: st
     pairs = (cells.join(opened.select("doc", "group"), "doc").join(other, ["token", "group"])
              .where((F.col("doc") > F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * least))
              .select(F.col("doc").alias("a"), "b").distinct())
-    more = kept(_verified(kept(pairs, "pairs"), docs, width, least), "more")
+    more = kept(_verified(kept(pairs, "pairs"), sets, least), "more")
 
     parts = connected_components(copies.unionByName(linked).unionByName(more))
     return (every.join(parts, every["doc"] == parts["id"], "left")
