@@ -182,6 +182,9 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
         slices, f"slice bigint, ids array<{kind.simpleString()}>, starts array<bigint>, body binary"), "slices")
     found = table.select("slice", "starts", "body").mapInArrow(
         cut, "slice bigint, first bigint, last bigint, anchor bigint, whole bigint, own boolean")
+    # Most anchors occur once; the rest is a small part of all stretches.
+    often = found.groupBy("anchor").agg(F.count("*").alias("times"), F.max("own").alias("own")).where("times > 1 or own")
+    found = kept(found.join(often.select("anchor"), "anchor", "left_semi"), "found")
     kinds = kept(found.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.max("own").alias("own"), F.min(
         F.struct("slice", "first", "last")).alias("one")), "kinds")
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", F.lit(True).alias("shared"))
