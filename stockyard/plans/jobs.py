@@ -69,8 +69,8 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     """
     batch, bad_prices = landed_price_batch(landed)
     profiles = parse_profiles(landed)
-    if not store.exists("price_marks"):
-        store.rebuild("price_marks", price_marks(store))
+    if not store.exists("price_marks") or store.read("price_marks").isEmpty():
+        store.append("price_marks", price_marks(store))
     new = new_rows_only(batch, price_marks(store))
     known = store.read("dim_metadata").select("symbol").unionByName(profiles.rows.select("symbol"))
     record_quarantine(store, bad_prices.unionByName(profiles.quarantine))

@@ -56,21 +56,20 @@ def new_price_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def price_marks(store: TableStore) -> DataFrame:
     """Latest stored date per symbol.
 
-    Kept as the small ``price_marks`` table beside the fact and updated by
-    every price write, so a daily load does not scan the stored history to
-    find its marks; computed from the fact the first time.
+    Kept as the small ``price_marks`` table beside the fact, to which every
+    price write adds, so a daily load does not scan the stored history to find
+    its marks; computed from the fact while the table is absent or empty.
     """
     if store.exists("price_marks"):
-        return store.read("price_marks")
+        marks = store.read("price_marks")
+        if not marks.isEmpty():
+            return marks.groupBy("symbol").agg(F.max("max_date").alias("max_date"))
     return high_water_marks(store.read("stock_prices")).select("symbol", "max_date")
 
 
 def update_price_marks(store: TableStore, written: DataFrame) -> None:
-    """Fold the dates of rows just written into ``price_marks``."""
-    fresh = written.groupBy("symbol").agg(F.max("date").alias("max_date"))
-    merged = (price_marks(store).unionByName(fresh).groupBy("symbol")
-              .agg(F.max("max_date").alias("max_date")))
-    store.rebuild("price_marks", merged)
+    """Add the dates of rows just written to ``price_marks``."""
+    store.append("price_marks", written.groupBy("symbol").agg(F.max("date").alias("max_date")))
 
 
 def constraint_violations(batch: DataFrame, profile_symbols: DataFrame) -> DataFrame:
@@ -120,7 +119,7 @@ def load_stock_prices(store: TableStore, batch: DataFrame, on_conflict: str = "i
     keys = ["symbol", "date"]
     marks_kept = store.exists("price_marks")
     if on_conflict == "ignore":
-        store.append("stock_prices", new_keys_only(store.read("stock_prices"), batch, keys))
+        store.append("stock_prices", new_keys_only(store.rows_in_partitions_of("stock_prices", batch), batch, keys))
     elif on_conflict == "replace":
         touched = store.rows_in_partitions_of("stock_prices", batch)
         store.replace_partitions("stock_prices", replace_by_key(touched, batch.select(*PRICE_COLUMNS), keys))
@@ -140,7 +139,7 @@ def latest_filings(facts: DataFrame) -> DataFrame:
 def load_fundamentals(store: TableStore, facts: DataFrame) -> None:
     batch = latest_filings(facts)
     keys = ["symbol", "period_end_date", "metric"]
-    store.append("fundamentals", new_keys_only(store.read("fundamentals"), batch, keys))
+    store.append("fundamentals", new_keys_only(store.rows_in_partitions_of("fundamentals", batch), batch, keys))
 
 
 def macro_batch(observations: DataFrame, start: str | dt.date | None = "2020-01-01") -> DataFrame:
@@ -156,7 +155,7 @@ def macro_batch(observations: DataFrame, start: str | dt.date | None = "2020-01-
 
 def load_macros(store: TableStore, observations: DataFrame, start="2020-01-01") -> None:
     batch = macro_batch(observations, start)
-    store.append("macros", new_keys_only(store.read("macros"), batch, ["series_id", "date"]))
+    store.append("macros", new_keys_only(store.rows_in_partitions_of("macros", batch), batch, ["series_id", "date"]))
 
 
 def news_batch(rows: DataFrame) -> DataFrame:
@@ -168,4 +167,4 @@ def news_batch(rows: DataFrame) -> DataFrame:
 
 def load_news_sentiment(store: TableStore, rows: DataFrame) -> None:
     batch = news_batch(rows)
-    store.append("news_sentiment", new_keys_only(store.read("news_sentiment"), batch, ["symbol", "url"]))
+    store.append("news_sentiment", new_keys_only(store.rows_in_partitions_of("news_sentiment", batch), batch, ["symbol", "url"]))

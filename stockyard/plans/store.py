@@ -16,6 +16,7 @@ Every step is idempotent, so a job stopped half way is simply rerun.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from stockyard.schemas import TABLE_SCHEMAS
 
 PART = "part"
+# Spark's name for the partition of null.
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
+SEEDED, TAKEN, ALL_TAKEN = "seeded", "taken:", "all"
 
 
 def month_part(date_col: str = "date") -> Column:
@@ -59,8 +63,10 @@ class TableStore:
 
     A table may also have a read-only *base*: existing rows kept where they
     already are (``seed``).  Appends go to the store's own folder beside it,
-    so an incremental load never copies the table it extends; the first
-    partition rewrite or rebuild moves the base into the store.
+    so an incremental load never copies the table it extends.  A partition
+    that the store has rewritten hides the base's rows of that partition, a
+    rebuild hides them all.  Which ones is kept below ``_state``, so a later
+    process that seeds the same base sees the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: dict | None = None):
@@ -72,6 +78,29 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _state(self, name: str):
+        """The folder of a table's state files, and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_state/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _marks(self, name: str) -> set[str]:
+        folder, files = self._state(name)
+        return {unquote(f.getPath().getName()) for f in files.listStatus(folder)} if files.exists(folder) else set()
+
+    def _mark(self, name: str, *marks: str) -> None:
+        folder, files = self._state(name)
+        for mark in marks:
+            files.create(self.spark._jvm.org.apache.hadoop.fs.Path(folder, quote(mark, safe="")), True).close()
+
+    def _base(self, name: str) -> DataFrame | None:
+        """The base's rows that the store has not taken over."""
+        base = self.bases.get(name)
+        taken = [m[len(TAKEN):] for m in self._marks(name) if m.startswith(TAKEN)] if base is not None else []
+        return base.where(~self._part(name).isin(taken)) if taken else base
+
+    def _part(self, name: str) -> Column:
+        return F.coalesce(self.layout[name](), F.lit(NO_PART))
+
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}/{uuid.uuid4().hex[:12]}"
 
@@ -112,7 +141,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table's rows with its declared columns (empty if never written)."""
         own = self._own(name)
-        base = self.bases.get(name)
+        base = self._base(name)
         if own is None and base is None:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
         if own is None:
@@ -151,7 +180,8 @@ class TableStore:
         if sort_by:
             copy = copy.sortWithinPartitions(*sort_by)
         self._write(name, copy, self.path(name), "overwrite")
-        self.bases.pop(name, None)
+        if self.bases.pop(name, None) is not None:
+            self._mark(name, ALL_TAKEN)
 
     def replace_partitions(self, name: str, merged: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``merged``.
@@ -164,18 +194,24 @@ class TableStore:
             return
         stage = self._staging(name)
         self._write(name, self._with_part(name, merged), stage, "overwrite")
-        if name in self.bases:
-            self._write(name, self._with_part(name, self.bases.pop(name)), self.path(name), "append")
-        copy = self.spark.read.parquet(stage)
+        copy = self.spark.read.schema(StructType([*merged.select(*self._columns(name, merged)).schema.fields,
+                                                  StructField(PART, StringType())])).parquet(stage)
         self._write(name, copy, self.path(name), "overwrite", dynamic=True)
+        if name in self.bases:
+            self._mark(name, *[TAKEN + (r[0] or NO_PART) for r in copy.select(PART).distinct().collect()])
 
     def rows_in_partitions_of(self, name: str, batch: DataFrame) -> DataFrame:
         """Stored rows that share a partition with some batch row."""
         if name not in self.layout or not self.exists(name):
             return self.read(name)
-        parts = self._with_part(name, batch).select(PART).distinct()
-        stored = self._with_part(name, self.read(name))
-        return stored.join(parts, PART, "left_semi").drop(PART)
+        # As many names as the batch has months, years or buckets: they prune the scan.
+        parts = [r[0] for r in batch.select(self._part(name)).distinct().collect()]
+        own, base = self._own(name), self._base(name)
+        found = [] if base is None else [self._typed(name, base.where(self._part(name).isin(parts)))]
+        if own is not None:
+            held = F.col(PART).isin(parts)
+            found.append(self._typed(name, own.where(held | F.col(PART).isNull() if NO_PART in parts else held)))
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
     def freeze(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` to a staging folder and read it back, cutting its lineage
@@ -185,10 +221,15 @@ class TableStore:
         return self.spark.read.parquet(stage)
 
     def seed(self, name: str, df: DataFrame) -> None:
-        """Take ``df`` as the table's existing rows, in place and without copying
-        (only if the table does not exist yet)."""
-        if not self.exists(name):
-            self.bases[name] = df
+        """Take ``df`` as the table's existing rows, in place and without copying.
+
+        To be called by every process that uses the table, with the same rows.  A table
+        that the store began without a base keeps to its own rows."""
+        marks = self._marks(name)
+        if ALL_TAKEN in marks or (SEEDED not in marks and self.exists(name)):
+            return
+        self._mark(name, SEEDED)
+        self.bases[name] = df
 
 
 # The six loaded tables of the warehouse.

@@ -6,16 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructType
 
 # Declared character widths of the scored-headline table's text columns.
 NEWS_WIDTHS = {"symbol": 10, "headline": 500, "source": 500, "url": 500}
 
 
 def export_jsonl(df: DataFrame, path: str) -> None:
-    """Write JSON Lines with yyyy-MM-dd dates and explicit nulls to a new folder
-    (an existing folder is never replaced)."""
-    (df.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd")
+    """Write JSON Lines with yyyy-MM-dd dates, decimals as text and explicit nulls to
+    a new folder (an existing folder is never replaced)."""
+    text = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if isinstance(f.dataType, DecimalType)}
+    (df.withColumns(text).write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd")
      .option("ignoreNullFields", "false").json(path))
 
 
@@ -44,9 +45,15 @@ def bulk_load_jsonl(spark: SparkSession, path: str, schema: StructType,
 
 
 def plain_number(c):
-    """A double as plain decimal text (no exponent), trailing zeros removed."""
-    text = F.col(c).cast("decimal(38,18)").cast("string")
-    return F.when(F.col(c).isNotNull(), F.regexp_replace(text, r"\.?0+$", "")).alias(c)
+    """A double as plain decimal text: its own digits, no exponent, no trailing zeros."""
+    text = F.col(c).cast("string")
+    part = lambda group: F.regexp_extract(text, r"^(-?)(\d+)\.(\d+)E(-?\d+)$", group)
+    digits, power = F.concat(part(2), part(3)), F.try_to_number(part(4), F.lit("S999")).cast("int")
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(part(1), F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."),
+                     F.substring(digits, power + 2, F.length(digits)))
+    plain = F.when(~F.contains(text, F.lit("E")), text).when(power < 0, small).otherwise(large)
+    return F.regexp_replace(plain, r"\.0*$|(\.\d*?)0+$", "$1").alias(c)
 
 
 def export_csv(df: DataFrame, path: str, order_by: list, single_file: bool = False) -> None:

@@ -126,3 +126,36 @@ def test_csv_doubles_are_plain_decimals(spark, scratch):
     export_csv(df, scratch + "/csv", ["k"])
     got = [r.v for r in spark.read.option("header", "true").csv(scratch + "/csv").collect()]
     assert got == ["0.000948192", "271.98333333333335", None, "10"]
+    hard = [1e20, -1.2345678912e7, 5e-324, 1.7976931348623157e308, 3.141592653589793e-9, -0.0, 100.0, 12345678.5]
+    export_csv(spark.createDataFrame([(i, v) for i, v in enumerate(hard)], "k int, v double"), scratch + "/hard", ["k"])
+    got = [r.v for r in spark.read.option("header", "true").csv(scratch + "/hard").collect()]
+    assert [float(v) for v in got] == hard and not any("E" in v for v in got)
+
+
+def test_loads_survive_a_new_process(spark, scratch):
+    base = prices_df(spark, [("AAA", 0, 1.0, 1), ("AAA", 40, 2.0, 1), ("BBB", 40, 3.0, 1), ("AAA", 80, 4.0, 1)])
+    batch = prices_df(spark, [("AAA", 40, 9.0, 9), ("CCC", 41, 5.0, 1)])
+
+    def run(mode):  # a new store object knows only what is on disk
+        store = TableStore(spark, scratch)
+        store.seed("stock_prices", base)
+        loads.load_stock_prices(store, batch, mode)
+        return rows(store.read("stock_prices"))
+
+    added = run("ignore")
+    assert len(added) == 5 and run("ignore") == added
+    replaced = run("replace")
+    assert len(replaced) == 5 and ("AAA", day(40), D(9), D(9), D(9), D(9), 9) in replaced
+    assert run("replace") == replaced and run("ignore") == replaced
+
+
+def test_replace_writes_only_the_months_of_the_batch(spark, store, scratch):
+    loads.load_stock_prices(store, prices_df(spark, [("AAA", 1, 7.0, 7), ("AAA", 70, 7.0, 7)]), "replace")
+    written = spark.read.parquet(store.path("stock_prices")).select("part").distinct().collect()
+    assert sorted(r.part for r in written) == ["2024-01", "2024-03"]
+    assert len(rows(store.read("stock_prices"))) == 4
+
+
+def test_an_interrupted_first_write_of_marks_does_no_harm(spark, store):
+    store.append("price_marks", loads.price_marks(store).limit(0))
+    assert {r.symbol: r.max_date for r in loads.price_marks(store).collect()} == {"AAA": day(1), "BBB": day(0)}
