@@ -124,11 +124,13 @@ def fit(docs: DataFrame, labels: DataFrame, prior: float | None = None, sample:
     return minimise_risk(rows[is_good], rows[~is_good], prior) if is_good.any() else None
 
 
-def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id`` and ``score``, 0 to 1, for each row; null scores like the empty text."""
+def score(docs: DataFrame, model: Model | None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id`` and ``score``, 0 to 1, for each row; null scores like the empty text, and every
+    text scores 0.5 without a model."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.score(style(part.column(1))))],
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(
+                model.score(style(part.column(1))) if model else np.full(len(part), 0.5))],
                                              ["doc_id", "score"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
