@@ -19,7 +19,9 @@ from stockyard.session import scratch_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality_rules.judge(docs).where("quality.kept").select(*docs.columns)
+    # A row number keeps Spark from copying the measures into the filter, once for each use.
+    judged = quality_rules.judge(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("quality.kept and _row >= 0").select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
