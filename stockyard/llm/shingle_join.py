@@ -5,9 +5,9 @@ all.  A document can only be similar to a member of a group whose shingles cover
 its own, so only such groups are opened and their members compared.
 
 Most documents have no similar one, which the ``SKETCH`` smallest shingle hashes of each show:
-two sets with a Jaccard similarity of 0.75 share 48 of 64 on average, and less than half of
-them once in some 500,000 such pairs.  Sets of no more shingles than that are compared by all
-of them.  Only for documents with half of these shared is the matrix made, from whole sets.
+two sets with a Jaccard similarity of 0.75 share 24 of 32 on average, and less than ``SEEN`` of
+them once in some 800,000 such pairs.  Sets of no more shingles than that are compared by all
+of them.  Only for documents with as many shared is the matrix made, from whole sets.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from stockyard.llm.batches import text_slices, word_codes
 from stockyard.llm.components import connected_components
 from stockyard.session import scratch_dir
 
-SKETCH = 64
+SKETCH, SEEN = 32, 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,16 +102,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
 
 
 def _rare(token: DataFrame, needed: Column) -> DataFrame:
-    """``doc``, ``n`` and ``rare``: of each document's tokens that others have too, the rarest.
+    """``doc``, ``n``, ``shared`` and ``rare``: of the tokens that others have too, their number and the rarest.
 
-    ``token`` has a row for each of the ``held`` tokens of a document of size ``n``.  Two
-    documents that share ``needed`` of them share one here.  Documents with fewer shared tokens
-    are left out.  ``rare`` also names the first and last document with the token.
+    ``token`` has a row for each token of a document of size ``n``.  Two documents that share
+    ``needed`` of them share one here.  Documents with fewer shared tokens are left out.
+    ``rare`` also names the first and last document with the token.
     """
     often = token.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc").alias("low"), F.max("doc").alias("high"))
     held = F.sort_array(F.collect_list(F.struct("docs", "token", "low", "high")))
     return (token.join(often.where("docs > 1"), "token").groupBy("doc", "n").agg(held.alias("t"))
-            .where(F.size("t") >= needed).select("doc", "n", F.slice("t", F.lit(1), F.size("t") - needed + 1).alias("rare")))
+            .where(F.size("t") >= needed).select("doc", "n", F.size("t").alias("shared"), F.slice("t", F.lit(1), F.size("t") - needed + 1).alias("rare")))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: str = "text",
@@ -140,7 +140,9 @@ def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: st
 
     # Sketches tell which documents may have a similar one; these are then known by whole sets.
     token = same.select(F.col("first").alias("doc"), "n", F.explode("tokens").alias("token"))
-    maybe = kept(_rare(token, F.least(F.ceil(F.col("n") * least / 100), F.lit(SKETCH // 2)).cast("int")).select("doc"), "maybe")
+    often = token.groupBy("token").count().where("count > 1").select("token")
+    maybe = kept(token.join(often, "token").groupBy("doc", "n").count().where(
+        F.col("count") >= F.least(F.ceil(F.col("n") * least / 100), F.lit(SEEN))).select("doc"), "maybe")
     sets = kept(_sets(docs.join(maybe, "doc", "left_semi"), width).dropDuplicates(["doc"]), "sets")
     token = sets.select("doc", F.size("hashes").alias("n"), F.explode("hashes").alias("token"))
     index = kept(_rare(token, F.ceil(F.col("n") * least / 100).cast("int")), "index")
@@ -151,15 +153,19 @@ def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: st
     groups = kept(connected_components(linked), "groups")
     member = index.join(groups.select(F.col("id").alias("doc"), F.col("component").alias("of")), "doc", "left").withColumn(
         "of", F.coalesce("of", "doc"))
-    matrix = member.select("doc", "of", "n", F.explode("rare.token").alias("token"))
+    # From a common token on, in order of rarity, two documents share no more than either has left.
+    # Their sizes ask for a number of shared ones, so each has to have room for the other's size.
+    room = (100 + least) * (F.col("shared") - F.col("pos")) - least * F.col("n")
+    matrix = member.select("doc", "of", "n", "shared", F.posexplode("rare.token").alias("pos", "token")).select(
+        "doc", "of", "token", (least * F.col("n")).alias("size"), room.alias("room"))
     # A token within one group says nothing new; of the others, each is a cell of the matrix.
     crossing = matrix.groupBy("token").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y").select("token")
     cells = kept(matrix.join(crossing, "token"), "cells")
-    union = cells.select("token", F.col("of").alias("group")).distinct()
-    opened = cells.join(union, "token").where("of != group").groupBy("doc", "of", "n", "group").agg(F.count("*").alias("held"))
-    other = cells.select("token", F.col("doc").alias("b"), F.col("of").alias("group"), F.col("n").alias("m"))
-    pairs = (cells.join(opened.select("doc", "group"), "doc").join(other, ["token", "group"])
-             .where((F.col("doc") > F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * least))
+    union = cells.groupBy("token", F.col("of").alias("group")).agg(F.max("room").alias("most"), F.min("size").alias("least"))
+    opened = cells.join(union, "token").where("of != group and most >= size and room >= least").drop("of", "most", "least")
+    other = cells.select("token", F.col("doc").alias("b"), F.col("of").alias("group"), F.col("size").alias("size_b"),
+                         F.col("room").alias("room_b"))
+    pairs = (opened.join(other, ["token", "group"]).where("doc > b and room >= size_b and room_b >= size")
              .select(F.col("doc").alias("a"), "b").distinct())
     more = kept(_verified(kept(pairs, "pairs"), sets, least), "more")
 
