@@ -94,3 +94,10 @@ def path_date(path="path") -> Column:
 def json_keys(body="body") -> Column:
     """Top-level keys of a JSON object; null for invalid JSON or a non-object."""
     return F.json_object_keys(col(body))
+
+
+def is_json(body="body") -> Column:
+    """Whether the whole text is one JSON value: it is one inside an array and inside an object."""
+    text = col(body)
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())

@@ -13,12 +13,12 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
     Among repeated rows the one with the greatest volume wins, then the
     greatest close, nulls lowest; the remaining prices break any further tie
-    so the choice never depends on row order.  A hash aggregate with partial
-    (map-side) aggregation collapses copies before the shuffle, so a hot
-    symbol with many repeats does not land whole in one task.
+    so the choice never depends on row order.  Rows are dealt by symbol, whose
+    bars the trading calendar bounds, so that windows over a symbol's bars
+    need no further shuffle or sort.
     """
     best = F.max(F.struct("volume", "close_price", "open_price", "high", "low")).alias("b")
-    return (prices.groupBy("symbol", "date").agg(best)
+    return (prices.repartition("symbol").groupBy("symbol", "date").agg(best)
             .select("symbol", "date", "b.open_price", "b.high", "b.low",
                     "b.close_price", "b.volume"))
 

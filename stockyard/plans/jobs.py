@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import utc_date
+from stockyard.functions.columns import symbol_from_path, utc_date
 from stockyard.operators import indicators
 from stockyard.functions.sentiment import score_sentiment
 from stockyard.operators import quality
@@ -28,7 +28,7 @@ from stockyard.plans.store import TableStore
 from stockyard.schemas import NEWS_COLUMNS, PRICE_COLUMNS
 from stockyard.sources.feeds import (QUARANTINE_COLUMNS, parse_company_facts,
                                      parse_macro_series, parse_news,
-                                     parse_prices, parse_profiles)
+                                     parse_prices, parse_profiles, unusable)
 from stockyard.sources.landed import latest_snapshots
 from stockyard.sources.sinks import export_csv
 
@@ -51,11 +51,16 @@ def seed_from(store: TableStore, tables, names: list[str]) -> None:
         store.seed("dim_date", calendar_of(getattr(tables, "stock_prices")))
 
 
+def of_symbols(landed: DataFrame, symbols: list[str] | None) -> DataFrame:
+    """The landed files of the chosen symbols, or all."""
+    return landed if symbols is None else landed.where(symbol_from_path("path").isin(symbols))
+
+
 # ---- ingestion ----------------------------------------------------------------------
 
 def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "ignore",
-                  on_violation: str = "report") -> DataFrame:
-    """Daily incremental price load.
+                  on_violation: str = "report", symbols: list[str] | None = None) -> DataFrame:
+    """Daily incremental price load, of all symbols or the chosen ones.
 
     Parse landed price documents (error bodies, empty series and bad files
     contribute nothing and bad files are quarantined), keep bars after each
@@ -63,17 +68,18 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     without any stored or landed profile before anything is written.  The
     violations are recorded in ``constraint_violations``; with
     ``on_violation="reject"`` a batch with any violation raises
-    ``BatchRejected`` and nothing is written, with ``"report"`` the load
+    ``BatchRejected`` and no loaded table changes, with ``"report"`` the load
     goes on.  Then the date and profile dimensions are written, and finally
     the price fact.
     """
+    landed = of_symbols(landed, symbols)
     batch, bad_prices = landed_price_batch(landed)
     profiles = parse_profiles(landed)
     if not store.exists("price_marks") or store.read("price_marks").isEmpty():
         store.append("price_marks", price_marks(store))
     new = new_rows_only(batch, price_marks(store))
     known = store.read("dim_metadata").select("symbol").unionByName(profiles.rows.select("symbol"))
-    record_quarantine(store, bad_prices.unionByName(profiles.quarantine))
+    record_quarantine(store, bad_prices.unionByName(profiles.quarantine).unionByName(unusable(landed, "prices")))
     new = store.freeze("price_batch", new)
     violations = store.freeze("violations", constraint_violations(new, known))
     store.rebuild("constraint_violations", violations)
@@ -87,14 +93,15 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     return store.read("stock_prices")
 
 
-def replay_prices(store: TableStore, landed: DataFrame) -> DataFrame:
-    """Reload the newest usable snapshot per symbol with no high-water filter.
+def replay_prices(store: TableStore, landed: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+    """Reload the newest usable snapshot per symbol, or chosen symbol, with no high-water filter.
 
     Batch bars replace every stored row of their key; profiles from the
     chosen profile files are added for batch symbols; symbols with no usable
     snapshot are recorded in ``replay_missing``; marts of touched symbols are
     rebuilt when they exist.
     """
+    landed = of_symbols(landed, symbols)
     snaps = store.freeze("snapshots", latest_snapshots(landed))
     chosen = landed.join(snaps.select(F.col("price_path").alias("path"),
                                       F.col("price_fetched_at").alias("fetched_at")),
@@ -123,7 +130,7 @@ def ingest_fundamentals(store: TableStore, landed: DataFrame) -> DataFrame:
 
 def ingest_macros(store: TableStore, landed: DataFrame, start="2020-01-01") -> DataFrame:
     parsed = parse_macro_series(landed)
-    record_quarantine(store, parsed.quarantine)
+    record_quarantine(store, parsed.quarantine.unionByName(unusable(landed, "macro")))
     load_macros(store, store.freeze("macro_batch", parsed.rows), start)
     return store.read("macros")
 
@@ -136,6 +143,7 @@ def scored_headlines(landed: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def ingest_news(store: TableStore, landed: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Parse, clean and score landed headlines; add new (symbol, url) pairs."""
+    record_quarantine(store, unusable(landed, "news"))
     batch = store.freeze("news_batch", scored_headlines(landed, lexicon))
     load_news_sentiment(store, batch)
     return store.read("news_sentiment")

@@ -123,6 +123,23 @@ def sector_volume_summary(enriched: DataFrame) -> DataFrame:
                       exact_mean("_s", "_n").alias("avg_daily_return"))
 
 
+def sector_return_correlation(enriched: DataFrame) -> DataFrame:
+    """Pearson correlation of each symbol's daily returns with the mean return of its
+    sector on the same days; null if there are under two or one side never changes.
+    Symbols without a sector are a group of their own."""
+    means = sector_volume_summary(enriched).select(
+        F.col("sector").alias("_sector"), F.col("date").alias("_date"), F.col("avg_daily_return").alias("_mean"))
+    both = enriched.join(means, (F.col("date") == F.col("_date")) & F.col("sector").eqNullSafe(F.col("_sector")))
+    own = F.col("daily_return").cast("double")
+    mean = F.when(own.isNotNull(), F.col("_mean"))
+    per_symbol = both.groupBy("symbol", "sector").agg(
+        F.count(own).alias("pairs"), F.covar_samp(own, mean).alias("_cov"),
+        F.var_samp(own).alias("_own"), F.var_samp(mean).alias("_all"))
+    return per_symbol.select("symbol", "sector", "pairs", F.when(
+        (F.col("pairs") >= 2) & (F.col("_own") > 0) & (F.col("_all") > 0),
+        F.col("_cov") / F.sqrt(F.col("_own")) / F.sqrt(F.col("_all"))).alias("correlation"))
+
+
 # ---- filings -----------------------------------------------------------------
 
 def filings_wide(fundamentals: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ Every step is idempotent, so a job stopped half way is simply rerun.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
@@ -253,3 +254,17 @@ def create_tables(store: TableStore, names: list[str] | None = None,
             store.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
                             f"LOCATION '{store.path(name)}'")
     return created
+
+
+def table_columns(store: TableStore, names: list[str] | None = None) -> DataFrame:
+    """A row for each table and column: its position, type and the table's number of rows."""
+    parts = []
+    for name in names or WAREHOUSE_TABLES:
+        table = store.read(name)
+        columns = F.array(*[F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+            F.lit(f.dataType.simpleString()).alias("data_type")) for i, f in enumerate(table.schema, 1)])
+        parts.append(table.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.explode(columns).alias("c"), "row_count")
+            .select("table_name", "c.*", "row_count"))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import coverage, indicators, merge, quality
+from stockyard.operators import coverage, history, indicators, merge, quality
 from stockyard.plans import jobs, loads, marts
 from stockyard.sources import feeds, landed, sinks
-from stockyard.plans.store import TableStore
+from stockyard.plans.store import TableStore, create_tables as create_absent, table_columns
 from stockyard.session import scratch_dir
 from stockyard.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from stockyard.sources.tables import Tables
@@ -47,6 +47,16 @@ def cumulative_return(spark: SparkSession, base_dir: str) -> DataFrame:
     return indicators.cumulative_return(Tables(spark, base_dir).stock_prices)
 
 
+def period_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly bars with returns."""
+    return history.period_bars(Tables(spark, base_dir).stock_prices)
+
+
+def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deepest fall of each symbol's close from a peak, with its dates."""
+    return history.max_drawdown(Tables(spark, base_dir).stock_prices)
+
+
 # ---- staging views -----------------------------------------------------------
 
 def stg_stock_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,8 +91,7 @@ def _enriched(spark: SparkSession, base_dir: str, store: TableStore | None = Non
 
 
 def _performance(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    enriched = _enriched(spark, base_dir, store)
-    store.rebuild("daily_performance", marts.daily_performance(enriched))
+    store.rebuild("daily_performance", marts.daily_performance(_enriched(spark, base_dir)))
     return store.read("daily_performance")
 
 
@@ -147,6 +156,10 @@ def sector_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.sector_sentiment_daily(t.news_sentiment, t.dim_metadata, summary)
 
 
+def sector_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.sector_return_correlation(_enriched(spark, base_dir))
+
+
 def return_quantiles_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.return_quantiles_by_sector(_enriched(spark, base_dir))
 
@@ -242,6 +255,15 @@ def _seeded_store(spark: SparkSession, base_dir: str, label: str, names=("stock_
     return t, store
 
 
+def create_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Absent warehouse tables created empty, then every table's columns, types and rows."""
+    t, store = Tables(spark, base_dir), _store(spark, "create_tables")
+    for name in ("stock_prices", "dim_metadata", "fundamentals", "macros", "news_sentiment"):
+        store.seed(name, getattr(t, name))
+    create_absent(store)
+    return table_columns(store)
+
+
 def insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed batch merged into stored prices, existing rows winning; written."""
     t, store = _seeded_store(spark, base_dir, "insert_if_absent")

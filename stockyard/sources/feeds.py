@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import (json_keys, path_date, series_from_path,
+from stockyard.functions.columns import (is_json, json_keys, path_date, series_from_path,
                                          symbol_from_path, utc_date)
 from stockyard.operators.bars import latest_by
 from stockyard.schemas import (BAR_FIELDS, FACT_VALUE, FILINGS_PAYLOAD,
@@ -59,7 +59,7 @@ def payload_status(feed_col: str = "feed") -> Column:
     """Triage of one landed document (expects ``_keys``)."""
     ts = F.from_json(F.col("body"), PRICE_PAYLOAD)[TIME_SERIES]
     articles = F.from_json(F.col("body"), NEWS_PAYLOAD)["articles"]
-    status = F.when(F.col("_keys").isNull(), "unreadable")
+    status = F.when(~is_json("body"), "unreadable")
     for key, label in ERROR_KEYS:
         status = status.when(_has_key(key), label)
     status = status.when((F.col(feed_col) == "prices")
@@ -75,6 +75,12 @@ def classify_payloads(landed: DataFrame) -> DataFrame:
     return with_keys(landed).select("feed", "path", "fetched_at", payload_status().alias("status"))
 
 
+def unusable(landed: DataFrame, feed: str) -> DataFrame:
+    """Documents of a feed that hold no data, with their status as the reason."""
+    return classify_payloads(landed.where(F.col("feed") == feed)).where("status != 'ok'").select(
+        "feed", "path", "fetched_at", F.col("status").alias("reason"))
+
+
 def _quarantine(df: DataFrame, reason: Column) -> DataFrame:
     return df.select("feed", "path", "fetched_at", reason.alias("reason"))
 

@@ -17,14 +17,14 @@ from stockyard.operators.bars import latest_by
 from stockyard.operators.merge import new_keys_only
 from stockyard.plans.store import TableStore
 from stockyard.schemas import LANDED_FILES, PRICE_COLUMNS
-from stockyard.sources.feeds import QUARANTINE_COLUMNS, parse_prices
+from stockyard.sources.feeds import QUARANTINE_COLUMNS, parse_prices, unusable
 
 BAR_COLUMNS = PRICE_COLUMNS + ["fetched_at", "path"]
 
 
 def merge_landed_batch(store: TableStore, landed_batch: DataFrame) -> None:
     parsed = parse_prices(landed_batch)
-    q = parsed.quarantine.select(*QUARANTINE_COLUMNS).distinct()
+    q = parsed.quarantine.unionByName(unusable(landed_batch, "prices")).select(*QUARANTINE_COLUMNS).distinct()
     if store.exists("quarantine"):
         q = new_keys_only(store.read("quarantine"), q, QUARANTINE_COLUMNS)
     store.append("quarantine", q)

@@ -28,4 +28,5 @@ def test_indicator_windows_share_one_symbol_exchange(spark, small_dir):
     text = plan_text(queries.sma(spark, small_dir))
     by_symbol = re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", text)
     by_key = re.findall(r"hashpartitioning\(symbol#\d+, date#\d+, \d+\)", text)
-    assert len(by_symbol) == 1 and len(by_key) == 1
+    assert len(by_symbol) == 1 and not by_key
+    assert len(re.findall(r"\bSort \[", text)) == 1
