@@ -43,17 +43,10 @@ BOOSTERS_DOWN = [
     "almost", "barely", "hardly", "kinda", "less", "little", "marginally",
     "occasionally", "partly", "scarcely", "slightly", "somewhat", "sorta",
 ]
-# Words that negate the sentiment of a word up to three places after them.
-NEGATIONS = [
-    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt",
-    "ain't", "aren't", "can't", "couldn't", "daren't", "didn't", "doesn't", "dont",
-    "hadnt", "hasnt", "havent", "isnt", "mightnt", "mustnt", "neither", "don't",
-    "hadn't", "hasn't", "haven't", "isn't", "mightn't", "mustn't", "neednt",
-    "needn't", "never", "none", "nope", "nor", "not", "nothing", "nowhere",
-    "oughtnt", "shant", "shouldnt", "wasnt", "werent", "oughtn't", "shan't",
-    "shouldn't", "wasn't", "weren't", "without", "wont", "wouldnt", "won't",
-    "wouldn't", "rarely", "seldom", "despite",
-]
+# Words that negate the sentiment of a word up to three places after them, beside
+# contractions of "not" with or without their apostrophe.
+NEGATIONS = ["cannot", "neither", "never", "no", "nobody", "none", "nor", "not", "nothing", "without"]
+CONTRACTION = "n['\u2019]t$|^(ai|are|ca|could|did|does|do|had|has|have|is|must|need|should|was|were|wo|would)nt$"
 
 
 def _sign(c: Column) -> Column:
@@ -108,7 +101,7 @@ def text_scores(texts: DataFrame, lexicon: DataFrame, text_col: str = "headline"
         toks = toks.withColumn(f"_v{k}", F.when(eligible, v + sc).otherwise(v))
     negated = F.lit(False)
     for k in (1, 2, 3):
-        negated = negated | F.coalesce(F.col(f"_p{k}").isin(NEGATIONS), F.lit(False))
+        negated = negated | F.coalesce(F.col(f"_p{k}").isin(NEGATIONS) | F.col(f"_p{k}").rlike(CONTRACTION), F.lit(False))
     toks = toks.withColumn("_vn", F.when(negated, F.col("_v3") * NEGATION).otherwise(F.col("_v3")))
     v = F.col("_vn")
     v = (F.when(F.col("_but").isNull(), v)

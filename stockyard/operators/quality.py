@@ -98,7 +98,10 @@ def cumulative_base(performance: DataFrame) -> DataFrame:
 
 
 def repeated_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]] | None = None) -> DataFrame:
-    """(table_name, key_value, rows, distinct_rows) for keys held by two or more rows."""
+    """(table_name, key_value, rows, distinct_rows) for keys held by two or more rows.
+
+    Keys are counted first, so whole rows are compared only for those that repeat.
+    """
     keys = keys or {t: TABLE_KEYS[t] for t in
                     ["stock_prices", "dim_metadata", "fundamentals", "macros", "news_sentiment"]}
     out = None
@@ -106,10 +109,11 @@ def repeated_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]] | Non
         df = tables[name]
         parts = [F.date_format(c, "yyyy-MM-dd") if dict(df.dtypes)[c] == "date"
                  else F.col(c).cast("string") for c in key]
-        grouped = (df.groupBy(*key)
+        repeats = df.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).count().where(F.col("count") > 1)
+        held = df.join(repeats, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_semi")
+        grouped = (held.groupBy(*key)
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"))
-                   .where(F.col("rows") > 1)
                    .select(F.lit(name).alias("table_name"),
                            F.concat_ws("|", *parts).alias("key_value"), "rows", "distinct_rows"))
         out = grouped if out is None else out.unionByName(grouped)

@@ -26,10 +26,10 @@ from stockyard.plans.loads import (calendar_of, constraint_violations,
                                    price_marks, require_valid)
 from stockyard.plans.store import TableStore
 from stockyard.schemas import NEWS_COLUMNS, PRICE_COLUMNS
-from stockyard.sources.feeds import (QUARANTINE_COLUMNS, parse_company_facts,
+from stockyard.sources.feeds import (QUARANTINE_COLUMNS, TRACKED_CONCEPTS, parse_company_facts,
                                      parse_macro_series, parse_news,
                                      parse_prices, parse_profiles, unusable)
-from stockyard.sources.landed import latest_snapshots
+from stockyard.sources.landed import newest_documents
 from stockyard.sources.sinks import export_csv
 
 # Bars of history the moving windows of the performance mart look back over.
@@ -102,7 +102,7 @@ def replay_prices(store: TableStore, landed: DataFrame, symbols: list[str] | Non
     rebuilt when they exist.
     """
     landed = of_symbols(landed, symbols)
-    snaps = store.freeze("snapshots", latest_snapshots(landed))
+    snaps = store.freeze("snapshots", newest_documents(landed))
     chosen = landed.join(snaps.select(F.col("price_path").alias("path"),
                                       F.col("price_fetched_at").alias("fetched_at")),
                          ["path", "fetched_at"], "left_semi")
@@ -110,7 +110,9 @@ def replay_prices(store: TableStore, landed: DataFrame, symbols: list[str] | Non
     record_quarantine(store, parsed.quarantine)
     batch = latest_by(parsed.rows, ["symbol", "date"], ["fetched_at", "path"]).select(*PRICE_COLUMNS)
     batch = store.freeze("replay_batch", batch)
-    profile_files = landed.join(snaps.select(F.col("profile_path").alias("path")), "path", "left_semi")
+    profile_files = landed.join(snaps.select(F.col("profile_path").alias("path"),
+                                             F.col("profile_fetched_at").alias("fetched_at")),
+                                ["path", "fetched_at"], "left_semi")
     profiles = parse_profiles(profile_files)
     store.rebuild("replay_missing", snaps.where("missing").select("symbol"))
     load_dim_metadata(store, store.freeze("profile_batch", incoming_profiles(profiles, batch)))
@@ -121,8 +123,10 @@ def replay_prices(store: TableStore, landed: DataFrame, symbols: list[str] | Non
     return store.read("stock_prices")
 
 
-def ingest_fundamentals(store: TableStore, landed: DataFrame) -> DataFrame:
-    parsed = parse_company_facts(landed)
+def ingest_fundamentals(store: TableStore, landed: DataFrame,
+                        concepts: dict[str, str] = TRACKED_CONCEPTS) -> DataFrame:
+    """Load the facts of ``concepts``, a map from reported concept to metric name."""
+    parsed = parse_company_facts(landed, concepts)
     record_quarantine(store, parsed.quarantine)
     load_fundamentals(store, store.freeze("filing_batch", parsed.rows))
     return store.read("fundamentals")
@@ -223,19 +227,22 @@ def rebuild_symbols(store: TableStore, symbols: DataFrame, marts_too: bool = Tru
         store.replace_partitions(name, kept.select(*model.columns).unionByName(model))
 
 
-def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
-    """Staging views, the enriched model (rebuilt), the performance mart
-    (refreshed incrementally) and the other marts (rebuilt); returns the
-    row count of every model."""
-    spark = store.spark
-    prices, meta = store.read("stock_prices"), store.read("dim_metadata")
-    staged = {
-        "stg_stock_prices": marts.stg_stock_prices(prices, loaded_at),
-        "stg_company_metadata": marts.stg_company_metadata(meta, loaded_at),
+def staging_views(store: TableStore, loaded_at=None) -> dict[str, DataFrame]:
+    """The staging view of each loaded table, by name."""
+    return {
+        "stg_stock_prices": marts.stg_stock_prices(store.read("stock_prices"), loaded_at),
+        "stg_company_metadata": marts.stg_company_metadata(store.read("dim_metadata"), loaded_at),
         "stg_fundamentals": marts.stg_fundamentals(store.read("fundamentals"), loaded_at),
         "stg_macro_indicators": marts.stg_macro_indicators(store.read("macros"), loaded_at),
         "stg_news_sentiment": marts.stg_news_sentiment(store.read("news_sentiment"), loaded_at),
     }
+
+
+def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
+    """Staging views, the enriched model (rebuilt), the performance mart
+    (refreshed incrementally) and the other marts (rebuilt); returns the
+    row count of every model."""
+    spark, meta, staged = store.spark, store.read("dim_metadata"), staging_views(store, loaded_at)
     for name, view in staged.items():
         view.createOrReplaceTempView(name)
     refresh_enriched(store)
@@ -261,10 +268,7 @@ def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
 
 def run_quality_report(store: TableStore) -> DataFrame:
     """All data checks over the stored tables and marts."""
-    spark = store.spark
-    models = {n: spark.table(n) for n in ["stg_stock_prices", "stg_company_metadata",
-                                          "stg_fundamentals", "stg_macro_indicators",
-                                          "stg_news_sentiment"]}
+    models = staging_views(store)
     for n in ["prices_enriched", "daily_performance", "sector_volume_summary",
               "fundamental_metrics", "macro_stock_context", "sentiment_vs_returns"]:
         models[n] = store.read(n)

@@ -358,13 +358,16 @@ def return_quantiles_by_sector(enriched: DataFrame, accuracy: int = 10000) -> Da
                                        for i, nm in enumerate(names)])
 
 
-def news_reach_approx(news: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct articles and outlets per symbol and month."""
+def news_reach_approx(news: DataFrame, precision: int = 14) -> DataFrame:
+    """Rows and approximate distinct articles and outlets per symbol and month.
+
+    A sketch holds single values while they are few and 2 ** ``precision`` registers at most.
+    """
     src = F.when(F.col("source") != "", F.col("source"))
     return news.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("url", rsd).alias("distinct_urls"),
-        F.approx_count_distinct(src, rsd).alias("distinct_sources"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", precision)).alias("distinct_urls"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(src, precision)).alias("distinct_sources"))
 
 
 # ---- reconciliation -----------------------------------------------------------------

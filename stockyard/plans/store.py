@@ -41,9 +41,9 @@ def year_part(date_col: str) -> Column:
     return F.year(F.col(date_col)).cast("string")
 
 
-def bucket_part(key_col: str, buckets: int = 32) -> Column:
+def bucket_part(*key: str, buckets: int = 32) -> Column:
     """Hash bucket of a key, for tables whose date is not part of the key."""
-    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("string")
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("string")
 
 
 # How each loaded table is laid out on disk; the partition derives from the key
@@ -52,7 +52,7 @@ DEFAULT_LAYOUT = {
     "stock_prices": lambda: month_part("date"),
     "fundamentals": lambda: year_part("period_end_date"),
     "macros": lambda: year_part("date"),
-    "news_sentiment": lambda: bucket_part("symbol"),
+    "news_sentiment": lambda: bucket_part("symbol", "url"),  # one symbol may have a large share of all
     "prices_enriched": lambda: bucket_part("symbol"),
     "daily_performance": lambda: bucket_part("symbol"),
     "landed_bars": lambda: month_part("date"),
@@ -151,10 +151,11 @@ class TableStore:
         return own if base is None else self._typed(name, base).unionByName(own)
 
     def _with_part(self, name: str, df: DataFrame) -> DataFrame:
+        """The columns to write, dealt so that a partition gets few files, and a large one several."""
         part = self.layout.get(name)
         cols = self._columns(name, df)
         out = df.select(*cols)
-        return out.withColumn(PART, part()) if part else out
+        return out.withColumn(PART, part()).hint("rebalance", F.col(PART)) if part else out
 
     def _write(self, name: str, df: DataFrame, path: str, mode: str, dynamic: bool = False):
         writer = df.write.mode(mode)

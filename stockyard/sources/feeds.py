@@ -188,15 +188,15 @@ def _filing_docs(landed: DataFrame) -> DataFrame:
     return docs.withColumn("_gaap", F.from_json("body", FILINGS_PAYLOAD)["facts"]["us-gaap"])
 
 
-def parse_company_facts(landed: DataFrame) -> Parsed:
-    """One row per fact of a tracked concept filed on an annual or quarterly form.
+def parse_company_facts(landed: DataFrame, concepts: dict[str, str] = TRACKED_CONCEPTS) -> Parsed:
+    """One row per fact filed on an annual or quarterly form, of the ``concepts`` and under the metric names they map to.
 
     A kept fact with a missing or unparseable period end or value quarantines
     its whole file; facts on other forms are dropped before that check.
     """
     docs = _filing_docs(landed)
-    concept_map = F.create_map(*[x for k, v in TRACKED_CONCEPTS.items() for x in (F.lit(k), F.lit(v))])
-    kept = F.filter(_facts_of(F.col("_gaap"), list(TRACKED_CONCEPTS)),
+    concept_map = F.create_map(*[x for k, v in concepts.items() for x in (F.lit(k), F.lit(v))])
+    kept = F.filter(_facts_of(F.col("_gaap"), list(concepts)),
                     lambda f: f["form"].isin(TRACKED_FORMS))
     docs = docs.where(F.col("_keys").isNotNull()).withColumn("_facts", F.coalesce(
         kept, F.array().cast("array<struct<concept:string,unit:string,end:string,val:string,form:string,filed:string>>")))
@@ -219,15 +219,15 @@ def parse_company_facts(landed: DataFrame) -> Parsed:
     return Parsed(rows, quarantine)
 
 
-def filing_census(landed: DataFrame) -> DataFrame:
+def filing_census(landed: DataFrame, concepts: dict[str, str] = TRACKED_CONCEPTS) -> DataFrame:
     """Facts per (concept, form) over every valid filing document, with whether
     they are kept and the metric name they load as."""
     docs = _filing_docs(landed).where(F.col("_keys").isNotNull())
     facts = docs.select(F.explode(_facts_of(F.col("_gaap"), None)).alias("f"))
     counts = facts.groupBy(F.col("f.concept").alias("concept"), F.col("f.form").alias("form")).agg(
         F.count(F.lit(1)).alias("facts"))
-    concept_map = F.create_map(*[x for k, v in TRACKED_CONCEPTS.items() for x in (F.lit(k), F.lit(v))])
-    kept = F.col("concept").isin(list(TRACKED_CONCEPTS)) & F.col("form").isin(TRACKED_FORMS)
+    concept_map = F.create_map(*[x for k, v in concepts.items() for x in (F.lit(k), F.lit(v))])
+    kept = F.col("concept").isin(list(concepts)) & F.col("form").isin(TRACKED_FORMS)
     kept = F.coalesce(kept, F.lit(False))
     return counts.select("concept", "form", "facts", kept.alias("kept"),
                          F.when(kept, concept_map[F.col("concept")]).alias("metric"))

@@ -45,6 +45,11 @@ ANY_SYMBOL_PATH = r"^([^/]+)/\1_[^/]*$"
 
 
 def latest_snapshots(landed: DataFrame) -> DataFrame:
+    """``newest_documents`` without the time of the profile."""
+    return newest_documents(landed).drop("profile_fetched_at")
+
+
+def newest_documents(landed: DataFrame) -> DataFrame:
     """Per symbol: the newest usable dated price document and the newest
     profile document, with ``missing`` when no price document is usable.
 
@@ -68,11 +73,11 @@ def latest_snapshots(landed: DataFrame) -> DataFrame:
                 .select(F.regexp_extract("path", PROFILE_PATH, 1).alias("symbol"),
                         "fetched_at", "path"))
     best_profile = latest_by(profiles, ["symbol"], ["fetched_at", "path"]).select(
-        "symbol", F.col("path").alias("profile_path"))
+        "symbol", F.col("path").alias("profile_path"), F.col("fetched_at").alias("profile_fetched_at"))
     symbols = (landed.where(F.col("path").rlike(ANY_SYMBOL_PATH))
                .select(F.regexp_extract("path", ANY_SYMBOL_PATH, 1).alias("symbol")).distinct())
     out = symbols.join(best_price, "symbol", "left").join(best_profile, "symbol", "left")
-    return out.select("symbol", "price_path", "price_fetched_at", "profile_path",
+    return out.select("symbol", "price_path", "price_fetched_at", "profile_path", "profile_fetched_at",
                       F.col("price_path").isNull().alias("missing"))
 
 

@@ -4,6 +4,7 @@ All documents here are made up for the tests.
 """
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -15,8 +16,10 @@ T0 = dt.datetime(2026, 1, 5, 23, 0, 0)
 T1 = dt.datetime(2026, 1, 6, 23, 0, 0)
 
 
-def bar(o="148.0000", h="151.0000", lo="147.0000", c="150.0000", v="25000000"):
-    return f'{{"1. open": "{o}", "2. high": "{h}", "3. low": "{lo}", "4. close": "{c}", "5. volume": "{v}"}}'
+def bar(close="20.5", **fields):
+    """A day on which the price never moved, but for the ``fields`` given."""
+    day = {"open": close, "high": close, "low": close, "close": close, "volume": "300"} | fields
+    return json.dumps({f"{i}. {name}": value for i, (name, value) in enumerate(day.items(), 1)})
 
 
 def prices_body(bars: dict) -> str:
@@ -31,12 +34,12 @@ def landed_df(spark, rows):
 @pytest.fixture()
 def docs(spark):
     return landed_df(spark, [
-        ("prices", "AAA/AAA_2026-01-05.json", T0, prices_body({"2026-03-09": bar(), "2026-03-08": bar(c="149.5000")})),
-        ("prices", "BBB/BBB_2026-01-05.json", T0, prices_body({"2026-03-09": bar(o="N/A")})),
+        ("prices", "AAA/AAA_2026-01-05.json", T0, prices_body({"2026-01-02": bar(low="0.00005"), "2025-12-31": bar("19")})),
+        ("prices", "BBB/BBB_2026-01-05.json", T0, prices_body({"2026-01-02": bar(), "2025-12-31": bar(open="N/A")})),
         ("prices", "CCC/CCC_2026-01-05.json", T0, '{"Time Series (Daily)": {}}'),
         ("prices", "DDD/DDD_2026-01-05.json", T0, '{"Note": "Call frequency exceeded"}'),
-        ("prices", "EEE/EEE_2026-01-05.json", T0, '{"Time Series (Daily)": {"2026-03-09": {"1. op'),
-        ("prices", "FFF/FFF_2026-01-05.json", T0, prices_body({"2026-03-09": bar(v="1.5")})),
+        ("prices", "EEE/EEE_2026-01-05.json", T0, '{"Time Series (Daily)": {"2026-01-02": {"1. op'),
+        ("prices", "FFF/FFF_2026-01-05.json", T0, prices_body({"2026-01-02": bar(volume="1.5")})),
         ("profile", "AAA/AAA_metadata.json", T0, '{"Symbol": "AAA", "Name": "Old Name", "Sector": "TECHNOLOGY"}'),
         ("profile", "AAA/AAA_metadata.json", T1, '{"Symbol": "AAA", "Name": "New Name"}'),
         ("profile", "BBB/BBB_metadata.json", T0, '{"Information": "quota reached"}'),
@@ -61,9 +64,8 @@ def test_parse_prices_rows_and_quarantine(docs):
     parsed = feeds.parse_prices(docs)
     rows = sorted(parsed.rows.collect(), key=lambda r: r.date)
     assert [(r.symbol, r.date.isoformat(), r.close_price, r.volume) for r in rows] == [
-        ("AAA", "2026-03-08", Decimal("149.5000"), 25000000),
-        ("AAA", "2026-03-09", Decimal("150.0000"), 25000000)]
-    assert rows[1].open_price == Decimal("148.0000") and rows[1].low == Decimal("147.0000")
+        ("AAA", "2025-12-31", Decimal("19"), 300), ("AAA", "2026-01-02", Decimal("20.5"), 300)]
+    assert rows[1].low == Decimal("0.0001")  # a fifth place is rounded
     bad = {r.path for r in parsed.quarantine.collect()}
     assert bad == {"BBB/BBB_2026-01-05.json", "FFF/FFF_2026-01-05.json"}
 
@@ -104,13 +106,13 @@ def test_parse_news_keeps_usable_articles_with_written_date(docs):
 def test_quarter_and_iso_week_attributes(spark):
     from stockyard.functions.columns import calendar_columns
     df = spark.createDataFrame([(dt.date(2024, m, 15),) for m in (1, 4, 7, 10)] +
-                               [(dt.date(2021, 1, 3),), (dt.date(2020, 12, 31),), (dt.date(2026, 3, 9),)],
+                               [(dt.date(2021, 1, 3),), (dt.date(2020, 12, 31),), (dt.date(2024, 1, 1),)],
                                "date date")
     got = {r.date: r for r in df.select("date", *calendar_columns("date")).collect()}
     assert [got[dt.date(2024, m, 15)].quarter for m in (1, 4, 7, 10)] == [1, 2, 3, 4]
     assert got[dt.date(2021, 1, 3)].week_of_year == 53
     assert got[dt.date(2020, 12, 31)].week_of_year == 53
-    assert got[dt.date(2026, 3, 9)].day_of_week == 0
+    assert got[dt.date(2024, 1, 1)].day_of_week == 0
 
 
 def test_latest_snapshots_ignores_filings_and_error_bodies(spark):
@@ -138,3 +140,17 @@ def test_raw_snapshots_keep_both_feeds_on_one_path(spark):
     assert len(rows) == 3
     assert {r.entity for r in rows} == {"AAA", "T10Y2Y"}
     assert [r.body for r in rows if r.feed == "prices"] == ['{"later": 1}']
+
+
+def test_filing_concepts_are_a_parameter(spark):
+    fact = '{"end": "2025-06-30", "val": 7, "form": "10-Q", "filed": "2025-08-01"}'
+    body = f'{{"facts": {{"us-gaap": {{"Assets": {{"units": {{"USD": [{fact}]}}}}, "Goodwill": {{"units": {{"USD": [{fact}]}}}}}}}}}}'
+    df = landed_df(spark, [("filings", "AAA/AAA_fundamentals_2026-01-05.json", T0, body)])
+    assert [r.metric for r in feeds.parse_company_facts(df).rows.collect()] == ["total_assets"]
+    assert [r.metric for r in feeds.parse_company_facts(df, {"Goodwill": "goodwill"}).rows.collect()] == ["goodwill"]
+
+
+def test_profile_chosen_for_a_replay_is_the_usable_fetch(spark):
+    path = "AAA/AAA_metadata.json"
+    df = landed_df(spark, [("profile", path, T0, '{"Symbol": "AAA"}'), ("profile", path, T1, '{"Note": "slow"}')])
+    assert [(r.profile_path, r.profile_fetched_at) for r in landed.newest_documents(df).collect()] == [(path, T0)]

@@ -1,10 +1,15 @@
 """End-to-end jobs over the small tables: reruns, incremental refresh, backfill."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockyard.plans import jobs, marts
 from stockyard.plans.store import TableStore
+from stockyard.schemas import LANDED_FILES
+from stockyard.sources.feeds import parse_prices
+from stockyard.sources.landed import latest_snapshots
 from stockyard.sources.tables import Tables
 from tests.compare import rows_of
 
@@ -13,6 +18,12 @@ def as_rows(df):
     return rows_of(df.collect())
 
 
+def replayed_keys(landed):
+    """The keys of the bars in each symbol's newest usable price document."""
+    chosen = latest_snapshots(landed).select(F.col("price_path").alias("path"), F.col("price_fetched_at").alias("fetched_at"))
+    return parse_prices(landed).rows.join(chosen, ["path", "fetched_at"]).select("symbol", "date").distinct()
+
+
 @pytest.fixture()
 def tables(spark, small_dir):
     return Tables(spark, small_dir)
@@ -54,8 +65,8 @@ def test_replay_replaces_keys_and_is_idempotent(spark, scratch, tables):
     once = as_rows(jobs.replay_prices(store, tables.landed_files))
     twice = as_rows(jobs.replay_prices(store, tables.landed_files))
     assert once == twice
-    keys = store.read("stock_prices").groupBy("symbol", "date").count()
-    assert keys.count() <= sum(once.values())
+    batch = store.read("stock_prices").join(replayed_keys(tables.landed_files), ["symbol", "date"], "left_semi")
+    assert batch.count() == replayed_keys(tables.landed_files).count()  # one row for each key
 
 
 def test_daily_run_reports_every_check(spark, scratch, tables):
@@ -102,3 +113,28 @@ def test_replay_rebuilds_touched_symbols_in_marts(spark, scratch, tables):
                                                             store.read("dim_metadata")))
     got = store.read("daily_performance").select(*rebuilt.columns)
     assert as_rows(got) == as_rows(rebuilt)
+
+
+def test_replay_of_chosen_symbols_leaves_the_others(spark, scratch, tables):
+    store = TableStore(spark, scratch)
+    jobs.seed_from(store, tables, ["stock_prices", "dim_metadata"])
+    two = [r.symbol for r in replayed_keys(tables.landed_files).select("symbol").distinct().orderBy("symbol").limit(2).collect()]
+    others = ~F.col("symbol").isin(two)
+    before = as_rows(tables.stock_prices)
+    after = jobs.replay_prices(store, tables.landed_files, symbols=two)
+    assert as_rows(after.where(others)) == as_rows(tables.stock_prices.where(others).select(*after.columns))
+    assert as_rows(after) != before
+
+
+def test_ingest_records_documents_without_data(spark, scratch, tables):
+    landed = spark.createDataFrame([  # made up for the test
+        ("prices", "AAA/AAA_2026-01-05.json", dt.datetime(2026, 1, 5), '{"Time Series (Daily)": {"2026-01'),
+        ("macro", "fred/UNRATE_2026-01-05.json", dt.datetime(2026, 1, 5), '{"observations": ['),
+        ("news", "AAA/AAA_2026-01-05.json", dt.datetime(2026, 1, 5), '{"articles": [{"ti')], LANDED_FILES)
+    store = TableStore(spark, scratch)
+    jobs.seed_from(store, tables, ["stock_prices", "dim_metadata", "macros", "news_sentiment"])
+    jobs.ingest_prices(store, landed)
+    jobs.ingest_macros(store, landed)
+    jobs.ingest_news(store, landed, tables.lexicon)
+    assert {(r.feed, r.reason) for r in store.read("quarantine").collect()} == {
+        (feed, "unreadable") for feed in ("prices", "macro", "news")}

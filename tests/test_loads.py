@@ -19,15 +19,16 @@ def rows(df):
 @pytest.fixture()
 def store(spark, scratch):
     s = TableStore(spark, scratch)
-    s.seed("stock_prices", prices_df(spark, [("AAA", 0, 148.0, 25_000_000), ("AAA", 1, 151.0, 1),
-                                              ("AAA", 1, 151.0, 1), ("BBB", 0, 10.0, 5)]))
+    s.seed("stock_prices", prices_df(spark, [("AAA", 0, "0.0001", 1 << 40), ("AAA", 1, 3, 1),
+                                              ("AAA", 1, 3, 1), ("BBB", 0, 10.0, 5)]))
     return s
 
 
-def test_round_trip_keeps_values(store):
-    got = rows(store.read("stock_prices"))
-    assert got[0] == ("AAA", day(0), D(148), D(148), D(148), D(148), 25_000_000)
-    assert len(got) == 4
+def test_written_rows_keep_the_least_price_and_large_volumes(store, spark):
+    kept = rows(store.read("stock_prices"))
+    store.append("written", store.read("stock_prices"))
+    assert rows(TableStore(spark, store.root).read("written")) == kept and len(kept) == 4
+    assert kept[0][5:] == (D("0.0001"), 1 << 40)
 
 
 def test_insert_if_absent_twice_equals_once(spark, store):
@@ -37,7 +38,7 @@ def test_insert_if_absent_twice_equals_once(spark, store):
     loads.load_stock_prices(store, batch, "ignore")
     assert rows(store.read("stock_prices")) == once
     assert len(once) == 6
-    assert ("AAA", day(1), D(151), D(151), D(151), D(151), 1) in once
+    assert ("AAA", day(1), D(3), D(3), D(3), D(3), 1) in once
     assert not any(r[1] == day(1) and r[5] == D(999) for r in once)
 
 
@@ -159,3 +160,9 @@ def test_replace_writes_only_the_months_of_the_batch(spark, store, scratch):
 def test_an_interrupted_first_write_of_marks_does_no_harm(spark, store):
     store.append("price_marks", loads.price_marks(store).limit(0))
     assert {r.symbol: r.max_date for r in loads.price_marks(store).collect()} == {"AAA": day(1), "BBB": day(0)}
+
+
+def test_an_append_writes_one_file_for_each_small_month(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.append("stock_prices", prices_df(spark, [(f"S{i}", i % 60, 1.0, i) for i in range(600)]).repartition(8))
+    assert len(store.read("stock_prices").inputFiles()) == 2

@@ -36,6 +36,11 @@ def test_known_value_and_empty_rows_kept(spark, lexicon):
     assert sorted(float(r.sentiment_score) for r in score_sentiment(df, lexicon).collect()) == [0.0, 0.0]
 
 
+def test_contractions_negate_with_and_without_apostrophe(spark, lexicon):
+    vals = score(spark, lexicon, ["Acme didn't gain", "Acme wont gain", "Acme can\u2019t gain", "Acme want gain"])
+    assert [v < 0 for v in vals] == [True, True, True, False]
+
+
 def test_scores_stay_in_range(spark, lexicon):
     vals = score(spark, lexicon, ["gain gain gain gain gain strong strong!!!!", "loss loss weak weak"])
     assert all(-1 <= v <= 1 for v in vals)
