@@ -4,7 +4,9 @@ A string of ``length`` bytes is repeated if it starts anywhere else in the corpu
 window belongs to the smallest hash of the ``ANCHOR``-byte strings in it, which is the same
 wherever the window occurs, so consecutive windows with one anchor form a stretch.  Equal
 stretches are repeated as a whole.  Of the others, those that share an anchor are sent to one
-place, one of each kind, and compared window by window; all further ones are unique.
+place, one of each kind, and compared window by window; all further ones are unique.  Where a
+passage has very many different surroundings, these are too much for one place: the hashes of
+their windows are then counted across all tasks.
 """
 
 from __future__ import annotations
@@ -156,6 +158,19 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
         if held:
             yield repeated(pa.Table.from_batches(held))
 
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            _, h = window_hashes(_unpacked(row)[0], length)
+            place = np.concatenate([np.arange(w["first"], w["last"] + 1) for w in row["wanted"]])
+            yield pa.RecordBatch.from_arrays([pa.array(h[place].view(np.int64)), pa.array(np.full(len(place), row["slice"])),
+                                              pa.array(place)], ["hash", "slice", "place"])
+
+    def runs(rows: pa.Table) -> pa.Table:
+        place = np.sort(np.asarray(rows["place"]))
+        gap = np.flatnonzero(np.diff(place) > 1)
+        first, last = place[np.append(0, gap + 1)], place[np.append(gap, len(place) - 1)]
+        return pa.table([np.full(len(first), rows["slice"][0].as_py()), first, last], ["slice", "first", "last"])
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             raw, starts = _unpacked(row)
@@ -180,20 +195,28 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
 
     table = kept(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).mapInArrow(
         slices, f"slice bigint, ids array<{kind.simpleString()}>, starts array<bigint>, body binary"), "slices")
-    found = table.select("slice", "starts", "body").mapInArrow(
-        cut, "slice bigint, first bigint, last bigint, anchor bigint, whole bigint, own boolean")
+    found = kept(table.select("slice", "starts", "body").mapInArrow(
+        cut, "slice bigint, first bigint, last bigint, anchor bigint, whole bigint, own boolean"), "stretches")
     # Most anchors occur once; the rest is a small part of all stretches.
     often = found.groupBy("anchor").agg(F.count("*").alias("times"), F.max("own").alias("own")).where("times > 1 or own")
     found = kept(found.join(often.select("anchor"), "anchor", "left_semi"), "found")
     kinds = kept(found.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.max("own").alias("own"), F.min(
         F.struct("slice", "first", "last")).alias("one")), "kinds")
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", F.lit(True).alias("shared"))
-    wanted = (kinds.join(shared, "anchor", "left").where("shared or (own and times = 1)").groupBy("one.slice")
-              .agg(F.collect_list(F.struct("anchor", "one.first", "one.last")).alias("wanted")))
-    windows = (table.select("slice", "starts", "body").join(wanted, "slice").mapInArrow(
-        bodies, "anchor bigint, slice bigint, first bigint, body binary")
-        .repartition("anchor").sortWithinPartitions("anchor", "slice", "first")
-        .mapInArrow(compare, "slice bigint, first bigint, last bigint"))
+    size = F.sum(F.col("one.last") - F.col("one.first") + length)
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), size.alias("size")).where("kinds > 1").select(
+        "anchor", (F.col("size") > SLICE_BYTES).alias("large"))
+    open_ = kept(kinds.join(shared, "anchor", "left").where("large is not null or (own and times = 1)").select(
+        "anchor", "one.*", F.coalesce("large", F.lit(False)).alias("large")), "open")
+    wanted = lambda which: table.select("slice", "starts", "body").join(
+        open_.where(which).groupBy("slice").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted")), "slice")
+    windows = (wanted("not large").mapInArrow(bodies, "anchor bigint, slice bigint, first bigint, body binary")
+               .repartition("anchor").sortWithinPartitions("anchor", "slice", "first")
+               .mapInArrow(compare, "slice bigint, first bigint, last bigint"))
+    if not open_.where("large").isEmpty():
+        hashed = kept(wanted("large").mapInArrow(hashes, "hash bigint, slice bigint, place bigint"), "hashes")
+        twice = hashed.groupBy("hash").count().where("count > 1").select("hash")
+        windows = windows.unionByName(hashed.join(twice, "hash", "left_semi").groupBy("slice").applyInArrow(
+            runs, "slice bigint, first bigint, last bigint"))
     copies = found.join(kinds.where("times > 1").select("anchor", "whole"), ["anchor", "whole"]).select("slice", "first", "last")
     repeated = windows.unionByName(copies).groupBy("slice").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
     return table.join(repeated, "slice", "left").mapInArrow(

@@ -159,8 +159,8 @@ def test_shingle_components(docs, none, rows):
     assert shingle_join.similar_documents(none).count() == 0
 
 
-def test_repeated_passages(docs, none, rows):
-    bodies = [(i, (t or "").encode()) for i, t, _ in rows]
+def without_repeats(rows):
+    bodies = [(i, (t or "").encode()) for i, t, *_ in rows]
     times = Counter(b[k:k + 200] for _, b in bodies for k in range(len(b) - 199))
     want = Counter()
     for i, b in bodies:
@@ -170,10 +170,31 @@ def test_repeated_passages(docs, none, rows):
                 gone[k:k + 200] = b"\1" * 200
         runs = len(re.findall(b"\1+", bytes(gone)))
         want[i, len(b), sum(gone), runs, hashlib.sha256(bytes(x for x, g in zip(b, gone) if not g)).hexdigest()] += 1
-    assert counted(repeated_passages.remove_repeated(docs).drop("kept")) == want
+    return want
+
+
+def test_repeated_passages(docs, none, rows):
+    assert counted(repeated_passages.remove_repeated(docs).drop("kept")) == without_repeats(rows)
     assert repeated_passages.remove_repeated(none).count() == 0
 
 
+def test_passage_with_many_surroundings_is_not_compared_in_one_place(spark, monkeypatch):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage, most = letters(260), 20_000
+    made = [(i, letters(150) + passage + letters(150)) for i in range(1500)]
+    whole = repeated_passages.window_hashes
+
+    def bounded(raw, length):
+        assert len(raw) <= 10 * most
+        return whole(raw, length)
+
+    monkeypatch.setattr(repeated_passages, "SLICE_BYTES", most)
+    monkeypatch.setattr(repeated_passages, "window_hashes", bounded)
+    got = repeated_passages.remove_repeated(spark.createDataFrame(made, "doc_id long, text string"))
+    assert counted(got.drop("kept")) == without_repeats(made)
+
+
 def test_language_scores(docs, none, rows):
     got = suffix_tree_lm.score_texts(docs, F.col("doc_id") != 8).collect()
     seen = Counter(w for i, t, _ in rows if i not in (8, None) for w in [*words(t), " "])
