@@ -6,18 +6,18 @@ suffix by more than its size explains.  The next word is scored by the longest c
 the preceding words end in; words that are no frequent successors there share what is left
 in the proportions of the shorter context.
 
-The corpus is handled in slices with a dictionary each.  Word counts, of which there are
-more the larger the corpus, go to the slices that need them by joins; only contexts and
-successors with a share of at least ``least_share`` of all tokens, so at most its inverse
-for each length, reach the driver and all tasks.
+The corpus is handled in slices with a dictionary each.  Contexts and successors need only a
+fixed number of sights, so there are more of them the larger the corpus.  They are known by
+64-bit hashes and stay in written tables: slices send their hashes to buckets, of which there
+are more for more tokens, and get back what the tree has on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -31,38 +31,25 @@ END = " "  # stands for the end of a text; no word has a blank
 SLICE = "slice bigint, ids array<{id}>, learn array<boolean>, starts array<bigint>, codes binary, words array<string>, seen array<bigint>"
 
 
-@dataclass
-class Level:
-    """Frequent word sequences of one length: ``key`` is the sequence without its last word, times
-    the number of frequent words, plus that word.  ``log_p`` is of the last word after the others;
-    ``kept`` and ``log_rest`` are of the sequence as a context."""
+BUCKET_KEYS = 1 << 22
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
-    key: np.ndarray
-    count: np.ndarray
-    log_p: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    suffix: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    kept: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
-    log_rest: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    def find(self, key: np.ndarray) -> np.ndarray:
-        """Places of the keys, -1 where there is none."""
-        if not len(self.key):
-            return np.full(len(key), -1)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where(self.key[at] == key, at, -1)
+def sequences(words: np.ndarray, starts: np.ndarray, upto: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length, the hash of the word sequence that ends at each place, and the place in its text.
 
+    A sequence of n words lies inside a text if that place is at least n - 1."""
+    found = [words]
+    for _ in range(1, upto):
+        h = np.append(np.uint64(0), found[-1][:-1]) * _ODD + words
+        h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        found.append(h ^ (h >> np.uint64(31)))
+    return found, np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
 
-def sequences(words: np.ndarray, fresh: np.ndarray, levels: list[Level], width: int, upto: int) -> list[np.ndarray]:
-    """For each length, which frequent sequence ends at each place, or -1.
 
-    ``words`` has the numbers of the frequent words, -1 for others; ``fresh`` marks where texts begin."""
-    found = [words]
-    for n in range(1, upto):
-        before = np.append(-1, found[-1][:-1])
-        before[fresh] = -1
-        key = np.where((before >= 0) & (words >= 0), before * width + words, -1)
-        found.append(levels[n].find(key))
-    return found
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
 
 
 def _slices(docs: DataFrame, learn: Column) -> DataFrame:
@@ -95,59 +82,137 @@ def _codes(packed: bytes, starts: np.ndarray) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, int(starts[-1]) * 4, "zstd", asbytes=True), np.int32)
 
 
-def grow(slices: DataFrame, frequent: pa.Array, counts: np.ndarray, tokens: int, log_base: np.ndarray,
-         least_share: float, depth: int) -> list[Level]:
-    """The tree below the root, one length of contexts after the other."""
-    width = len(frequent)
-    levels = [Level(np.arange(width), counts, log_base, np.zeros(width, np.int64))]
+def _word_hashes(codes: np.ndarray, words: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, object), categorize=False)[codes]
+
+
+def _frequent(slices: DataFrame, bits: int, least_count: int, depth: int) -> DataFrame:
+    """``bucket``, ``slice``, and its ``keys`` seen often enough in learning, with their ``counts``
+    there; ``first`` marks one slice for each key."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            starts = np.array(row["starts"])
+            found, place = sequences(_word_hashes(_codes(row["codes"], starts), row["words"]), starts, depth + 1)
+            learn = np.repeat(np.array(row["learn"], bool), np.diff(starts))
+            seen, times = np.unique(np.concatenate([h[learn & (place >= n)] for n, h in enumerate(found)]), return_counts=True)
+            other = np.unique(np.concatenate([h[~learn & (place >= n)] for n, h in enumerate(found)]))
+            keys, counts = np.append(seen, other), np.append(times, np.zeros(len(other), np.int64)).astype(np.int32)
+            order = np.argsort(keys, kind="stable")
+            keys, counts = keys[order], counts[order]
+            at = np.append(np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, row["slice"])),
+                 pa.array([keys[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary()),
+                 pa.array([counts[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())], ["bucket", "slice", "keys", "counts"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        keys, counts = _joined(rows["keys"], np.uint64), _joined(rows["counts"], np.int32)
+        order = np.argsort(keys)
+        new = np.append(True, np.diff(keys[order]) != 0)[:len(keys)]
+        begin = np.flatnonzero(new)
+        total = np.add.reduceat(counts[order].astype(np.int64), begin) if len(begin) else np.zeros(0, np.int64)
+        every, first = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        every[order], first[order[begin]] = np.repeat(total, np.diff(np.append(begin, len(keys)))), True
+        ends = np.cumsum([len(x) // 8 for x in rows["keys"].to_pylist()])
+        parts = [i + np.flatnonzero(every[i:j] >= least_count) for i, j in zip(np.append(0, ends[:-1]), ends)]
+        blobs = [pa.array([x[k].tobytes() for k in parts], pa.binary()) for x in (keys, every, first)]
+        return pa.table([rows["bucket"], rows["slice"], *blobs], ["bucket", "slice", "keys", "counts", "first"])
+
+    return (slices.select("slice", "starts", "learn", "words", "codes").mapInArrow(
+                send, "bucket bigint, slice bigint, keys binary, counts binary")
+            .groupBy("bucket").applyInArrow(count, "bucket bigint, slice bigint, keys binary, counts binary, first binary"))
+
+
+def _named(slices: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
+    """Each frequent sequence once: ``key``, ``size``, ``count``, and the keys of it without its last
+    word (``context``) and without its first (``suffix``)."""
+    def run(row: pa.Table, known: pa.Table) -> pa.Table:
+        first = _joined(known["first"], bool)
+        keys, counts = _joined(known["keys"], np.uint64)[first], _joined(known["counts"], np.int64)[first]
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        starts = np.asarray(row["starts"].combine_chunks().flatten())
+        found, place = sequences(_word_hashes(_codes(row["codes"][0].as_py(), starts), row["words"][0].as_py()), starts, depth + 1)
+        out = []
+        for n, h in enumerate(found):
+            at = np.minimum(np.searchsorted(keys, h), max(len(keys) - 1, 0))
+            hit = np.flatnonzero((keys[at] == h) & (place >= n)) if len(keys) else np.zeros(0, np.int64)
+            _, one = np.unique(h[hit], return_index=True)
+            hit = hit[one]
+            shorter = found[max(n - 1, 0)]
+            out.append((h[hit].view(np.int64), np.full(len(hit), n + 1), counts[at[hit]], shorter[hit - 1].view(np.int64),
+                        shorter[hit].view(np.int64)))
+        return pa.table([np.concatenate(x) for x in zip(*out)], ["key", "size", "count", "context", "suffix"])
+
+    return (slices.select("slice", "starts", "codes", "words").groupBy("slice").cogroup(frequent.groupBy("slice"))
+            .applyInArrow(run, "key bigint, size bigint, count bigint, context bigint, suffix bigint"))
+
+
+def grow(named: DataFrame, tokens: int, log_all: float, depth: int, at: str) -> DataFrame:
+    """The tree below the root: ``log_p`` of a ``key``'s last word after the others, if these are a kept
+    context, and ``log_rest`` if the key is one itself."""
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{at}/{name}")
+        return named.sparkSession.read.parquet(f"{at}/{name}")
+
+    level = named.where("size = 1").select("key", "count", (F.log(F.col("count") + 0.1) - float(log_all)).alias("log_p"))
+    tree = []
     for n in range(1, depth + 1):
-        def count(batches: Iterator[pa.RecordBatch], levels=levels, n=n) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    starts, learn = np.array(row["starts"]), np.array(row["learn"], bool)
-                    number = np.asarray(pc.fill_null(pc.index_in(pa.array(row["words"]), value_set=frequent), -1)).astype(np.int64)
-                    words = number[_codes(row["codes"], starts)]
-                    words[~np.repeat(learn, np.diff(starts))] = -1
-                    before = np.append(-1, sequences(words, starts[:-1], levels, width, n)[-1][:-1])
-                    before[starts[:-1]] = -1
-                    keys, times = np.unique((before * width + words)[(before >= 0) & (words >= 0)], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["key", "count"])
-
-        found = (slices.select("starts", "learn", "words", "codes").mapInArrow(count, "key bigint, count bigint")
-                 .groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least_share * tokens)
-                 .toArrow().sort_by("key"))
-        level = Level(np.asarray(found["key"]).astype(np.int64), np.asarray(found["count"]).astype(np.int64))
-        _test(levels, level, width, tokens)
-        if not len(level.key):
-            break
-        levels.append(level)
-    last = levels[-1]
-    last.kept, last.log_rest = np.zeros(len(last.key), bool), np.zeros(len(last.key))
-    return levels
-
-
-def _test(levels: list[Level], level: Level, width: int, tokens: int) -> None:
-    """Keep the contexts whose successors, which ``level`` has, differ enough from their suffix's."""
-    above = levels[-1]
-    context, word = level.key // width, level.key % width
-    level.suffix = word if len(levels) == 1 else above.find(above.suffix[context] * width + word)
-    shorter = np.where(level.suffix >= 0, above.log_p[level.suffix], levels[0].log_p[word])
-    total = lambda x: np.bincount(context, x, minlength=len(above.key))
-    log_p = np.log((level.count - 0.5) / above.count[context])
-    left = np.maximum(1 - total(np.exp(log_p)), 1e-12), np.maximum(1 - total(np.exp(shorter)), 1e-12)
-    above.log_rest = np.log(left[0]) - np.log(left[1])
-    gain = total(level.count * (log_p - shorter)) + (above.count - total(level.count)) * above.log_rest
-    above.kept = gain > (total(np.ones(len(word))) + 1) * np.log(max(tokens, 2)) / 2
-    level.log_p = np.where(above.kept[context], log_p, shorter)
-
-
-def score_texts(docs: DataFrame, learn: Column, least_share: float = 2e-5, depth: int = 3, text: str = "text",
+        own = F.log((F.col("count") - 0.5) / F.col("of"))
+        after = (named.where(F.col("size") == n + 1)
+                 .join(level.select(F.col("key").alias("context"), F.col("count").alias("of")), "context")
+                 .join(level.select(F.col("key").alias("suffix"), F.col("log_p").alias("shorter")), "suffix")
+                 .select("key", "context", "count", "of", "shorter", own.alias("own")))
+        after = kept(after, f"after{n}")
+        # Keep the contexts whose successors differ enough from their suffix's.
+        left = lambda x: F.log(F.greatest(1 - F.sum(F.exp(x)), F.lit(1e-12)))
+        sums = after.groupBy("context").agg(
+            (left("own") - left("shorter")).alias("log_rest"), F.sum(F.col("count") * (F.col("own") - F.col("shorter"))).alias("gain"),
+            (F.max("of") - F.sum("count")).alias("others"), F.count("*").alias("successors"))
+        contexts = kept(sums.where(F.col("gain") + F.col("others") * F.col("log_rest") > (F.col("successors") + 1) * float(
+            np.log(max(tokens, 2)) / 2)).select("context", "log_rest"), f"contexts{n}")
+        level = kept(after.join(contexts, "context", "left").select(
+            "key", "count", F.when(F.col("log_rest").isNotNull(), F.col("own")).otherwise(F.col("shorter")).alias("log_p"),
+            F.col("log_rest").isNotNull().alias("used")), f"level{n}")
+        none = F.lit(None).cast("double")
+        tree += [level.where("used").select("key", "log_p", none.alias("log_rest")),
+                 contexts.select(F.col("context").alias("key"), none.alias("log_p"), "log_rest")]
+    every = tree[0]
+    for part in tree[1:]:
+        every = every.unionByName(part)
+    return every.groupBy("key").agg(F.max("log_p").alias("log_p"), F.max("log_rest").alias("log_rest"))
+
+
+def _answers(frequent: DataFrame, tree: DataFrame, bits: int) -> DataFrame:
+    """For each slice and bucket, those of the slice's ``keys`` that the tree has, with ``log_p`` and ``log_rest``."""
+    def run(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = np.asarray(known["key"]).astype(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        values = [np.asarray(known[c].to_numpy()).astype(np.float64)[order] for c in ("log_p", "log_rest")]
+        out = []
+        for number, blob in zip(asked["slice"].to_pylist(), asked["keys"].to_pylist()):
+            own = np.unique(np.frombuffer(blob, np.uint64))
+            if len(keys) and len(own):
+                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                at = at[keys[at] == own]
+                out.append((number, keys[at].tobytes(), *[v[at].tobytes() for v in values]))
+        columns = list(zip(*out)) or [()] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], ["slice", "keys", "log_p", "log_rest"])
+
+    bucket = F.shiftrightunsigned("key", 64 - bits).cast("bigint").alias("bucket")
+    return (frequent.select("bucket", "slice", "keys").groupBy("bucket").cogroup(tree.select(bucket, "*").groupBy("bucket"))
+            .applyInArrow(run, "slice bigint, keys binary, log_p binary, log_rest binary"))
+
+
+def score_texts(docs: DataFrame, learn: Column, least_count: int = 3, depth: int = 3, text: str = "text",
                 doc_id: str = "doc_id") -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in learning), ``train_tokens``,
     ``base_score`` and ``score``, log10 probabilities of the text by word frequency and by the tree.
 
     The tree learns from rows where ``learn`` holds.  A text is its lower-case words and an end;
     null and white-space texts are an end alone.  Unseen words count as a tenth of one sight.
+    Contexts and successors are word sequences seen at least ``least_count`` times, at any size.
     """
     spark = docs.sparkSession
     at = scratch_dir(spark, "tree")
@@ -167,27 +232,37 @@ def score_texts(docs: DataFrame, learn: Column, least_share: float = 2e-5, depth
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     log_all = np.log(tokens + 0.1 * (distinct + 1))
 
-    frequent = words.where(F.col("count") >= max(1, least_share * tokens)).select("word", "count").toArrow().sort_by("word")
-    names, often = frequent["word"].combine_chunks(), np.asarray(frequent["count"]).astype(np.int64)
-    levels = grow(slices, names, often, tokens, np.log(often + 0.1) - log_all, least_share, depth) if len(names) else []
+    total = slices.agg(F.coalesce(F.sum(F.element_at("starts", -1)), F.lit(0))).first()[0]
+    bits = max(7, int(total * (depth + 1) // BUCKET_KEYS).bit_length())
+    _frequent(slices, bits, least_count, depth).write.parquet(f"{at}/frequent")
+    frequent = spark.read.parquet(f"{at}/frequent")
+    _named(slices, frequent, depth).write.parquet(f"{at}/named")
+    tree = grow(spark.read.parquet(f"{at}/named"), tokens, log_all, depth, at)
+    known_here = counts.select("slice", "code", "count").unionByName(_answers(frequent, tree, bits), allowMissingColumns=True)
 
     def score(row: pa.Table, count: pa.Table) -> pa.Table:
         starts = np.asarray(row["starts"].combine_chunks().flatten())
+        tree, count = count.filter(pc.is_null(count["code"])), count.filter(pc.is_valid(count["code"]))
         known = np.zeros(count.num_rows, np.int64)
         known[np.asarray(count["code"])] = np.asarray(count["count"])
         codes = _codes(row["codes"][0].as_py(), starts)
         seen = known[codes]
         base = np.log(seen + 0.1) - log_all
         best = base.copy()
-        if levels:
-            number = pc.fill_null(pc.index_in(row["words"].combine_chunks().flatten(), value_set=names), -1)
-            found = sequences(np.asarray(number).astype(np.int64)[codes], starts[:-1], levels, len(names), len(levels))
-            for n in range(len(levels) - 1):
-                context = np.append(-1, found[n][:-1])
-                context[starts[:-1]] = -1
-                kept = (context >= 0) & levels[n].kept[context]
-                best = np.where(kept, np.where(found[n + 1] >= 0, levels[n + 1].log_p[found[n + 1]],
-                                               best + levels[n].log_rest[context]), best)
+        keys = _joined(tree["keys"], np.uint64)
+        if len(keys):
+            order = np.argsort(keys)
+            keys, log_p, log_rest = keys[order], *[_joined(tree[c], np.float64)[order] for c in ("log_p", "log_rest")]
+            found, place = sequences(_word_hashes(codes, row["words"][0].as_py()), starts, depth + 1)
+
+            def look(h: np.ndarray, values: np.ndarray) -> np.ndarray:
+                at = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
+                return np.where(keys[at] == h, values[at], np.nan)
+
+            for n in range(1, depth + 1):
+                rest = np.append(np.nan, look(found[n - 1][:-1], log_rest))
+                after = look(found[n], log_p)
+                best = np.where((place >= n) & ~np.isnan(rest), np.where(np.isnan(after), best + rest, after), best)
         total = lambda x: np.add.reduceat(x, starts[:-1])
         n = len(starts) - 1
         return pa.table([row["ids"].combine_chunks().flatten(), np.diff(starts), total((seen > 0).astype(np.int64)),
@@ -196,5 +271,5 @@ def score_texts(docs: DataFrame, learn: Column, least_share: float = 2e-5, depth
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return (slices.select("slice", "ids", "starts", "codes", "words").groupBy("slice")
-            .cogroup(counts.select("slice", "code", "count").groupBy("slice"))
+            .cogroup(known_here.groupBy("slice"))
             .applyInArrow(score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))

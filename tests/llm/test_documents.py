@@ -204,6 +204,16 @@ def test_language_scores(docs, none, rows):
     assert suffix_tree_lm.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_language_contexts_stay_in_a_large_corpus(spark):
+    rng = random.Random(6)
+    filler = [(i, " ".join(f"w{int(rng.paretovariate(0.8))}" for _ in range(2000))) for i in range(400)]
+    made = spark.createDataFrame([*filler, *[(1000 + i, "rare phrase here") for i in range(10)], (2000, "rare phrase here")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r for r in suffix_tree_lm.score_texts(made, F.col("doc_id") < 2000).collect()}
+    # Each word but the first follows from the one before it.
+    assert got[2000].train_tokens > 800_000 and got[2000].score > got[2000].base_score + 5
+
+
 def test_classifier_tells_held_out_junk(spark, docs, none):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choice(("the", "river", "runs", "to", "a", "quiet", "sea.")) for _ in range(80))
