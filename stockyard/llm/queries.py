@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import (mixing, near_vectors, packing, quality_classifier, quality_rules, repeated_passages, secrets,
-                           shingle_join, suffix_tree_lm, token_counts)
+from stockyard.llm import (line_dedup, mixing, near_vectors, packing, quality_classifier, quality_rules, repeated_passages,
+                           secrets, shingle_join, suffix_tree_lm, token_counts, whitening)
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -90,3 +90,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def join_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.98 or more."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four greatest principal components, with unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without long lines that five documents or more share."""
+    found = line_dedup.drop_shared_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
