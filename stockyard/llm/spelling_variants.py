@@ -5,7 +5,8 @@ with one letter replaced or inserted.  At level d the first d letters of every c
 known to begin some word.  Each level joins the states with the trie's edges at that depth,
 which are made from the words still on their way; a state branches into all edges if its word
 is unchanged, and follows the one edge of its next letter otherwise.  Where only one word lies
-below an edge, the state ends at once.  The states of a level are written before the next.
+below an edge, the state ends at once; each edge also names the pairs of letters that may follow,
+so that states without a future are never written.  The states of a level are written before the next.
 """
 
 from __future__ import annotations
@@ -40,18 +41,21 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     spark, at = words.sparkSession, scratch_dir(words.sparkSession, "spelling")
     word, other, letter = F.col("word"), F.col("candidate"), F.col("letter")
-    words.select("word", word.alias("candidate"), F.lit(False).alias("found")).write.parquet(f"{at}/0")
+    # Each word grows into many states, so even a small table is dealt to all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words.select("word", word.alias("candidate"), F.lit(False).alias("found")).repartition(tasks, "word").write.parquet(f"{at}/0")
     depth, found = 0, []
     while True:
         states = spark.read.parquet(f"{at}/{depth}").where("not found")
         if states.isEmpty():
             break
-        following = lambda c, n=1: F.substring(c, depth + n, 1)
+        following = lambda c: F.substring(c, depth + 1, 1)
+        after = lambda c: F.concat(F.lit(" "), F.substring(c, depth + 2, 2), F.lit(" "))
         edges = (states.where((word == other) & (F.length("word") > depth)).groupBy(F.substring("word", 1, depth + 1).alias("child"))
                  .agg(F.count("*").alias("below"), F.min("word").alias("only"), F.max(F.length("word") == depth + 1).alias("ends"),
-                      F.array_join(F.collect_set(following(word, 2)), "").alias("next_letters"))
+                      F.array_join(F.collect_set(after(word)), "").alias("pairs"))
                  .select(F.substring("child", 1, depth).alias("node"), following(F.col("child")).alias("letter"),
-                         F.when(F.col("below") == 1, F.col("only")).alias("only"), "ends", "next_letters"))
+                         F.when(F.col("below") == 1, F.col("only")).alias("only"), "ends", "pairs"))
         if depth < 2:  # at most one edge for each pair of letters
             edges = F.broadcast(edges)
         same = word == other
@@ -64,11 +68,11 @@ def near_words(words: DataFrame) -> DataFrame:
                  .withColumn("to", F.explode(F.when(same & (letter != following(word)), F.array(inserted, replaced))
                                              .otherwise(F.array(other))))
                  .where("to is not null")
-                 .select("word", F.col("to").alias("candidate"), "only", "ends", "next_letters"))
+                 .select("word", F.col("to").alias("candidate"), "only", "ends", "pairs"))
         here = F.length("candidate") == depth + 1
         hit = (word != other) & F.when(F.col("only").isNotNull(), other == F.col("only")).otherwise(here & F.col("ends"))
         open_ = F.col("only").isNull() & F.when(word == other, True).otherwise(
-            ~here & (F.instr("next_letters", following(other, 2)) > 0))
+            ~here & F.contains("pairs", after(other)))
         depth += 1
         moved.withColumn("found", hit).where(F.col("found") | open_).select("word", "candidate", "found").write.parquet(f"{at}/{depth}")
         found.append(spark.read.parquet(f"{at}/{depth}").where("found").select("word", other.alias("near")))
