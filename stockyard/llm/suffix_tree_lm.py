@@ -8,12 +8,15 @@ in the proportions of the shorter context.
 
 The corpus is handled in slices with a dictionary each.  Contexts and successors need only a
 fixed number of sights, so there are more of them the larger the corpus.  They are known by
-64-bit hashes and stay in written tables: slices send their hashes to buckets, of which there
-are more for more tokens, and get back what the tree has on them.
+hashes and counted by length: a sequence is no more frequent than its parts, so a slice sends
+one on only if the same sequence without its first and without its last word was frequent.
+Buckets, of which there are more for more tokens, add up what the slices send them and answer
+with the frequent ones.  Slices lie in files by number, so they are never shuffled again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,20 +24,53 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.batches import text_slices, word_codes
 from stockyard.session import scratch_dir
 
 END = " "  # stands for the end of a text; no word has a blank
-SLICE = "slice bigint, ids array<{id}>, learn array<boolean>, starts array<bigint>, codes binary, words array<string>, seen array<bigint>"
-
-
+SLICE = "slice bigint, ids array<{id}>, learn array<boolean>, starts array<bigint>, codes binary, words binary, seen array<bigint>"
+KNOWN = "bucket bigint, slice bigint, size int, keys binary, counts binary, first binary"
+SLICE_BYTES = 16 << 20
 BUCKET_KEYS = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Keys:
+    """Hashes as keys: the top ``bits`` name a bucket, 48 more tell the keys of a bucket apart.
+
+    With at most some millions of keys in a bucket, one in a hundred million shares its key."""
+
+    def __init__(self, bits: int):
+        self.bits, self.whole = np.uint64(bits), ~np.uint64((1 << max(16 - bits, 0)) - 1)
+
+    def pack(self, keys: np.ndarray) -> bytes:
+        return ((keys << self.bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+    def unpack(self, packed: bytes, bucket: int) -> np.ndarray:
+        wide = np.zeros((len(packed) // 6, 8), np.uint8)
+        wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+        low = (wide.view(np.uint64).ravel() << np.uint64(16)) >> self.bits
+        return low | np.uint64(bucket) << (np.uint64(64) - self.bits)
+
+    def table(self, rows: pa.Table, *columns: tuple[str, type]) -> list[np.ndarray]:
+        """The keys of all rows in order, and the columns that go with them."""
+        keys = [self.unpack(k, b) for k, b in zip(rows["keys"].to_pylist(), rows["bucket"].to_pylist())]
+        keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        order = np.argsort(keys)
+        return [keys[order]] + [np.frombuffer(b"".join(rows[c].to_pylist()), kind)[order] for c, kind in columns]
+
+
+def look(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing) -> np.ndarray:
+    """The value of each asked key among sorted ``keys``."""
+    if not len(keys):
+        return np.full(len(asked), missing)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, values[at], missing)
+
+
 def sequences(words: np.ndarray, starts: np.ndarray, upto: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each length, the hash of the word sequence that ends at each place, and the place in its text.
 
@@ -48,103 +84,115 @@ def sequences(words: np.ndarray, starts: np.ndarray, upto: int) -> tuple[list[np
     return found, np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
-
-
 def _slices(docs: DataFrame, learn: Column) -> DataFrame:
-    """Documents as numbers of the words of a slice, with the slice's words and their counts in
+    """Documents as numbers of the words of a slice, with the words' hashes and their counts in
     documents to learn from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for part in (part for batch in batches for part in text_slices(batch)):
+        for part in (part for batch in batches for part in text_slices(batch, most=SLICE_BYTES)):
             codes, at, known = word_codes(part.column(1))
-            words = known.to_pylist() + [END]
+            words = pd.util.hash_array(np.array(known.to_pylist() + [END], object), categorize=False)
             codes = np.insert(codes, at[1:], len(words) - 1)
             starts = at + np.arange(len(at))
             use = np.repeat(np.asarray(part.column(2)), np.diff(starts))
-            seen = np.bincount(codes[use], minlength=len(words))
             row = [number, part.column(0).to_pylist(), part.column(2).to_pylist(), starts,
-                   pa.compress(codes.astype(np.int32).tobytes(), "zstd", asbytes=True), words, seen]
+                   pa.compress(codes.astype(np.int32).tobytes(), "zstd", asbytes=True), words.tobytes(),
+                   np.bincount(codes[use], minlength=len(words))]
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
             number += 1
 
     kind = docs.schema["doc"]
     names = ["slice", "ids", "learn", "starts", "codes", "words", "seen"]
     id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind.dataType.simpleString()]
-    types = [pa.int64(), pa.list_(id_type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.string()),
-             pa.list_(pa.int64())]
+    types = [pa.int64(), pa.list_(id_type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.int64())]
     return docs.select("doc", "text", F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(
         run, SLICE.format(id=kind.dataType.simpleString()))
 
 
-def _codes(packed: bytes, starts: np.ndarray) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, int(starts[-1]) * 4, "zstd", asbytes=True), np.int32)
+def _read(row: pa.Table, upto: int, keys: Keys) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """A slice's text starts, word codes, and ``sequences`` as keys."""
+    starts = np.asarray(row["starts"].combine_chunks().flatten())
+    codes = np.frombuffer(pa.decompress(row["codes"][0].as_py(), int(starts[-1]) * 4, "zstd", asbytes=True), np.int32)
+    found, place = sequences(np.frombuffer(row["words"][0].as_py(), np.uint64)[codes], starts, upto)
+    return starts, codes, [h & keys.whole for h in found], place
+
 
+def _sent(number: int, found: np.ndarray, counts: np.ndarray, keys: Keys) -> pa.Table:
+    """Sorted keys of a slice with their counts, a row for each bucket that gets any."""
+    buckets, at = np.unique(found >> (np.uint64(64) - keys.bits), return_index=True)
+    ends = np.append(at[1:], len(found))
+    return pa.table([pa.array(buckets.astype(np.int64)), pa.array(np.full(len(at), number, np.int64)),
+                     pa.array([keys.pack(found[i:j]) for i, j in zip(at, ends)], pa.binary()),
+                     pa.array([counts[i:j].astype(np.int32).tobytes() for i, j in zip(at, ends)], pa.binary())],
+                    ["bucket", "slice", "keys", "counts"])
 
-def _word_hashes(codes: np.ndarray, words: list[str]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words, object), categorize=False)[codes]
 
+SENT = "bucket bigint, slice bigint, keys binary, counts binary"
 
-def _frequent(slices: DataFrame, bits: int, least_count: int, depth: int) -> DataFrame:
-    """``bucket``, ``slice``, and its ``keys`` seen often enough in learning, with their ``counts``
-    there; ``first`` marks one slice for each key."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _words(slices: DataFrame, keys: Keys) -> DataFrame:
+    """The words of each slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            starts = np.array(row["starts"])
-            found, place = sequences(_word_hashes(_codes(row["codes"], starts), row["words"]), starts, depth + 1)
-            learn = np.repeat(np.array(row["learn"], bool), np.diff(starts))
-            seen, times = np.unique(np.concatenate([h[learn & (place >= n)] for n, h in enumerate(found)]), return_counts=True)
-            other = np.unique(np.concatenate([h[~learn & (place >= n)] for n, h in enumerate(found)]))
-            keys, counts = np.append(seen, other), np.append(times, np.zeros(len(other), np.int64)).astype(np.int32)
-            order = np.argsort(keys, kind="stable")
-            keys, counts = keys[order], counts[order]
-            at = np.append(np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(keys))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, row["slice"])),
-                 pa.array([keys[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary()),
-                 pa.array([counts[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())], ["bucket", "slice", "keys", "counts"])
-
-    def count(rows: pa.Table) -> pa.Table:
-        keys, counts = _joined(rows["keys"], np.uint64), _joined(rows["counts"], np.int32)
-        order = np.argsort(keys)
-        new = np.append(True, np.diff(keys[order]) != 0)[:len(keys)]
-        begin = np.flatnonzero(new)
-        total = np.add.reduceat(counts[order].astype(np.int64), begin) if len(begin) else np.zeros(0, np.int64)
-        every, first = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        every[order], first[order[begin]] = np.repeat(total, np.diff(np.append(begin, len(keys)))), True
-        ends = np.cumsum([len(x) // 8 for x in rows["keys"].to_pylist()])
-        parts = [i + np.flatnonzero(every[i:j] >= least_count) for i, j in zip(np.append(0, ends[:-1]), ends)]
-        blobs = [pa.array([x[k].tobytes() for k in parts], pa.binary()) for x in (keys, every, first)]
-        return pa.table([rows["bucket"], rows["slice"], *blobs], ["bucket", "slice", "keys", "counts", "first"])
-
-    return (slices.select("slice", "starts", "learn", "words", "codes").mapInArrow(
-                send, "bucket bigint, slice bigint, keys binary, counts binary")
-            .groupBy("bucket").applyInArrow(count, "bucket bigint, slice bigint, keys binary, counts binary, first binary"))
-
-
-def _named(slices: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
+            words, first = np.unique(np.frombuffer(row["words"], np.uint64) & keys.whole, return_index=True)
+            yield from _sent(row["slice"], words, np.array(row["seen"])[first], keys).to_batches()
+
+    return slices.select("slice", "words", "seen").mapInArrow(run, SENT)
+
+
+def _longer(slices: DataFrame, known: DataFrame, size: int, least: int, keys: Keys) -> DataFrame:
+    """The sequences of ``size`` words of each slice whose shorter parts are frequent."""
+    def run(row: pa.Table, known: pa.Table) -> pa.Table:
+        starts, _, found, place = _read(row, size, keys)
+        shorter, counts = keys.table(known, ("counts", np.int32))
+        part = look(shorter, counts, found[size - 2], 0) >= least
+        here = part & np.append(False, part[:-1]) & (place >= size - 1)
+        learn = np.repeat(np.asarray(row["learn"].combine_chunks().flatten()), np.diff(starts))[here]
+        sent, own = np.unique(found[size - 1][here], return_inverse=True)
+        return _sent(row["slice"][0].as_py(), sent, np.bincount(own[learn], minlength=len(sent)), keys)
+
+    return (slices.select("slice", "learn", "starts", "codes", "words").groupBy("slice")
+            .cogroup(known.select("slice", "bucket", "keys", "counts").groupBy("slice")).applyInArrow(run, SENT))
+
+
+def _add_up(sent: DataFrame, size: int, least: int, keys: Keys) -> DataFrame:
+    """What each slice sent, as far as all slices together have it ``least`` times, with the whole
+    ``counts``; ``first`` marks one slice for each key."""
+    def run(rows: pa.Table) -> pa.Table:
+        bucket = rows["bucket"][0].as_py()
+        parts = [keys.unpack(k, bucket) for k in rows["keys"].to_pylist()]
+        each, first, own = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        total = np.bincount(own, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32), len(each))
+        every, one = np.minimum(total, 2**31 - 1).astype(np.int32)[own], np.zeros(len(own), bool)
+        one[first] = True
+        ends = np.cumsum([len(p) for p in parts])
+        kept = [i + np.flatnonzero(every[i:j] >= least) for i, j in zip(np.append(0, ends[:-1]), ends)]
+        every_key = np.concatenate(parts)
+        return pa.table([rows["bucket"], rows["slice"], pa.array(np.full(len(parts), size, np.int32)),
+                         pa.array([keys.pack(every_key[k]) for k in kept], pa.binary()),
+                         pa.array([every[k].tobytes() for k in kept], pa.binary()),
+                         pa.array([one[k].tobytes() for k in kept], pa.binary())], ["bucket", "slice", "size", "keys", "counts", "first"])
+
+    return sent.groupBy("bucket").applyInArrow(run, KNOWN)
+
+
+def _named(slices: DataFrame, known: DataFrame, least: int, depth: int, keys: Keys) -> DataFrame:
     """Each frequent sequence once: ``key``, ``size``, ``count``, and the keys of it without its last
     word (``context``) and without its first (``suffix``)."""
     def run(row: pa.Table, known: pa.Table) -> pa.Table:
-        first = _joined(known["first"], bool)
-        keys, counts = _joined(known["keys"], np.uint64)[first], _joined(known["counts"], np.int64)[first]
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        starts = np.asarray(row["starts"].combine_chunks().flatten())
-        found, place = sequences(_word_hashes(_codes(row["codes"][0].as_py(), starts), row["words"][0].as_py()), starts, depth + 1)
+        _, _, found, place = _read(row, depth + 1, keys)
         out = []
         for n, h in enumerate(found):
-            at = np.minimum(np.searchsorted(keys, h), max(len(keys) - 1, 0))
-            hit = np.flatnonzero((keys[at] == h) & (place >= n)) if len(keys) else np.zeros(0, np.int64)
-            _, one = np.unique(h[hit], return_index=True)
-            hit = hit[one]
+            mine, counts, first = keys.table(known.filter(pc.equal(known["size"], n + 1)), ("counts", np.int32), ("first", bool))
+            count = look(mine[first], counts[first], h, 0)
+            hit = np.flatnonzero((count >= least) & (place >= n))
+            hit = hit[np.unique(h[hit], return_index=True)[1]]
             shorter = found[max(n - 1, 0)]
-            out.append((h[hit].view(np.int64), np.full(len(hit), n + 1), counts[at[hit]], shorter[hit - 1].view(np.int64),
+            out.append((h[hit].view(np.int64), np.full(len(hit), n + 1), count[hit].astype(np.int64), shorter[hit - 1].view(np.int64),
                         shorter[hit].view(np.int64)))
         return pa.table([np.concatenate(x) for x in zip(*out)], ["key", "size", "count", "context", "suffix"])
 
-    return (slices.select("slice", "starts", "codes", "words").groupBy("slice").cogroup(frequent.groupBy("slice"))
+    return (slices.select("slice", "starts", "codes", "words").groupBy("slice").cogroup(known.groupBy("slice"))
             .applyInArrow(run, "key bigint, size bigint, count bigint, context bigint, suffix bigint"))
 
 
@@ -183,93 +231,94 @@ def grow(named: DataFrame, tokens: int, log_all: float, depth: int, at: str) ->
     return every.groupBy("key").agg(F.max("log_p").alias("log_p"), F.max("log_rest").alias("log_rest"))
 
 
-def _answers(frequent: DataFrame, tree: DataFrame, bits: int) -> DataFrame:
-    """For each slice and bucket, those of the slice's ``keys`` that the tree has, with ``log_p`` and ``log_rest``."""
+def _answers(known: DataFrame, tree: DataFrame, keys: Keys) -> DataFrame:
+    """For each slice and bucket, those of the slice's keys that the tree has, with ``log_p`` and ``log_rest``."""
     def run(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = np.asarray(known["key"]).astype(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        keys = keys[order]
-        values = [np.asarray(known[c].to_numpy()).astype(np.float64)[order] for c in ("log_p", "log_rest")]
+        mine = np.asarray(known["key"]).astype(np.int64).view(np.uint64)
+        order = np.argsort(mine)
+        mine = mine[order]
+        log_p, log_rest = (known[c].to_numpy().astype(np.float64)[order] for c in ("log_p", "log_rest"))
         out = []
-        for number, blob in zip(asked["slice"].to_pylist(), asked["keys"].to_pylist()):
-            own = np.unique(np.frombuffer(blob, np.uint64))
-            if len(keys) and len(own):
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                at = at[keys[at] == own]
-                out.append((number, keys[at].tobytes(), *[v[at].tobytes() for v in values]))
-        columns = list(zip(*out)) or [()] * 4
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], ["slice", "keys", "log_p", "log_rest"])
+        for number, bucket, packed in zip(*(asked[c].to_pylist() for c in ("slice", "bucket", "keys"))):
+            at = look(mine, np.arange(len(mine)), keys.unpack(packed, bucket), -1)
+            at = at[at >= 0]
+            if len(at):
+                out.append((number, bucket, keys.pack(mine[at]), log_p[at].tobytes(), log_rest[at].tobytes()))
+        columns = list(zip(*out)) or [()] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), *[pa.binary()] * 3))],
+                        ["slice", "bucket", "keys", "log_p", "log_rest"])
 
-    bucket = F.shiftrightunsigned("key", 64 - bits).cast("bigint").alias("bucket")
-    return (frequent.select("bucket", "slice", "keys").groupBy("bucket").cogroup(tree.select(bucket, "*").groupBy("bucket"))
-            .applyInArrow(run, "slice bigint, keys binary, log_p binary, log_rest binary"))
+    bucket = F.shiftrightunsigned("key", 64 - int(keys.bits)).cast("bigint").alias("bucket")
+    return (known.select("bucket", "slice", "keys").groupBy("bucket").cogroup(tree.select(bucket, "*").groupBy("bucket"))
+            .applyInArrow(run, "slice bigint, bucket bigint, keys binary, log_p binary, log_rest binary"))
 
 
-def score_texts(docs: DataFrame, learn: Column, least_count: int = 3, depth: int = 3, text: str = "text",
-                doc_id: str = "doc_id") -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in learning), ``train_tokens``,
-    ``base_score`` and ``score``, log10 probabilities of the text by word frequency and by the tree.
+def _score(slices: DataFrame, least_count: int, depth: int, at: str) -> DataFrame:
+    """The scores of all texts in ``slices``, with what is found on the way written below ``at``."""
+    spark = slices.sparkSession
 
-    The tree learns from rows where ``learn`` holds.  A text is its lower-case words and an end;
-    null and white-space texts are an end alone.  Unseen words count as a tenth of one sight.
-    Contexts and successors are word sequences seen at least ``least_count`` times, at any size.
-    """
-    spark = docs.sparkSession
-    at = scratch_dir(spark, "tree")
-    _slices(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), learn.alias("_learn")),
-            F.col("_learn")).write.parquet(f"{at}/slices")
-    slices = spark.read.parquet(f"{at}/slices")
-
-    # Each slice has a word once, so a word has as many rows here as there are slices at most.
-    one = slices.select("slice", "seen", F.posexplode("words").alias("code", "word")).select(
-        "slice", "code", "word", F.get("seen", F.col("code")).alias("seen"))
-    same = Window.partitionBy("word")
-    one.select("slice", "code", F.sum("seen").over(same).alias("count"),
-               F.when(F.row_number().over(same.orderBy("slice")) == 1, F.col("word")).alias("word")
-               ).write.parquet(f"{at}/counts")
-    counts = spark.read.parquet(f"{at}/counts")
-    words = counts.where("word is not null and count > 0")
-    distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    log_all = np.log(tokens + 0.1 * (distinct + 1))
+    def kept(frame: DataFrame, part: str) -> DataFrame:
+        frame.write.parquet(f"{at}/{part}")
+        return spark.read.parquet(f"{at}/{part}")
 
     total = slices.agg(F.coalesce(F.sum(F.element_at("starts", -1)), F.lit(0))).first()[0]
-    bits = max(7, int(total * (depth + 1) // BUCKET_KEYS).bit_length())
-    _frequent(slices, bits, least_count, depth).write.parquet(f"{at}/frequent")
-    frequent = spark.read.parquet(f"{at}/frequent")
-    _named(slices, frequent, depth).write.parquet(f"{at}/named")
-    tree = grow(spark.read.parquet(f"{at}/named"), tokens, log_all, depth, at)
-    known_here = counts.select("slice", "code", "count").unionByName(_answers(frequent, tree, bits), allowMissingColumns=True)
-
-    def score(row: pa.Table, count: pa.Table) -> pa.Table:
-        starts = np.asarray(row["starts"].combine_chunks().flatten())
-        tree, count = count.filter(pc.is_null(count["code"])), count.filter(pc.is_valid(count["code"]))
-        known = np.zeros(count.num_rows, np.int64)
-        known[np.asarray(count["code"])] = np.asarray(count["count"])
-        codes = _codes(row["codes"][0].as_py(), starts)
-        seen = known[codes]
+    keys = Keys(max(7, int(total // BUCKET_KEYS).bit_length()))
+    words = kept(_add_up(_words(slices, keys), 1, 1, keys), "known1")
+    known = [words]
+    for size in range(2, depth + 2):
+        known.append(kept(_add_up(_longer(slices, known[-1], size, least_count, keys), size, least_count, keys), f"known{size}"))
+    every = spark.read.parquet(*[f"{at}/known{n}" for n in range(1, depth + 2)])
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, first = (np.frombuffer(b"".join(batch[c].to_pylist()), kind) for c, kind in (("counts", np.int32), ("first", bool)))
+            yield pa.RecordBatch.from_arrays([pa.array([int(first.sum())])], ["distinct"])
+
+    distinct = words.select("counts", "first").mapInArrow(sizes, "distinct bigint").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    tokens = slices.select(F.aggregate("seen", F.lit(0).cast("long"), lambda s, x: s + x).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    log_all = np.log(tokens + 0.1 * (distinct + 1))
+    tree = grow(kept(_named(slices, every, least_count, depth, keys), "named"), tokens, log_all, depth, at)
+    known_here = _answers(every, tree, keys).unionByName(words.select("slice", "bucket", "keys", "counts"), allowMissingColumns=True)
+
+    def score(row: pa.Table, known: pa.Table) -> pa.Table:
+        starts, codes, found, place = _read(row, depth + 1, keys)
+        word, count = keys.table(known.filter(pc.is_valid(known["counts"])), ("counts", np.int32))
+        mine, log_p, log_rest = keys.table(known.filter(pc.is_null(known["counts"])), ("log_p", np.float64), ("log_rest", np.float64))
+        seen = look(word, count, np.frombuffer(row["words"][0].as_py(), np.uint64) & keys.whole, 0)[codes]
         base = np.log(seen + 0.1) - log_all
         best = base.copy()
-        keys = _joined(tree["keys"], np.uint64)
-        if len(keys):
-            order = np.argsort(keys)
-            keys, log_p, log_rest = keys[order], *[_joined(tree[c], np.float64)[order] for c in ("log_p", "log_rest")]
-            found, place = sequences(_word_hashes(codes, row["words"][0].as_py()), starts, depth + 1)
-
-            def look(h: np.ndarray, values: np.ndarray) -> np.ndarray:
-                at = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
-                return np.where(keys[at] == h, values[at], np.nan)
-
-            for n in range(1, depth + 1):
-                rest = np.append(np.nan, look(found[n - 1][:-1], log_rest))
-                after = look(found[n], log_p)
-                best = np.where((place >= n) & ~np.isnan(rest), np.where(np.isnan(after), best + rest, after), best)
+        for n in range(1, depth + 1):
+            rest = np.append(np.nan, look(mine, log_rest, found[n - 1][:-1], np.nan))
+            after = look(mine, log_p, found[n], np.nan)
+            best = np.where((place >= n) & ~np.isnan(rest), np.where(np.isnan(after), best + rest, after), best)
         total = lambda x: np.add.reduceat(x, starts[:-1])
         n = len(starts) - 1
         return pa.table([row["ids"].combine_chunks().flatten(), np.diff(starts), total((seen > 0).astype(np.int64)),
                          np.full(n, tokens), total(base) / np.log(10), total(best) / np.log(10)],
                         ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return (slices.select("slice", "ids", "starts", "codes", "words").groupBy("slice")
-            .cogroup(known_here.groupBy("slice"))
+    kind = slices.schema["ids"].dataType.elementType.simpleString()
+    return (slices.select("slice", "ids", "starts", "codes", "words").groupBy("slice").cogroup(known_here.groupBy("slice"))
             .applyInArrow(score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))
+
+
+def score_texts(docs: DataFrame, learn: Column, least_count: int = 3, depth: int = 3, text: str = "text",
+                doc_id: str = "doc_id") -> DataFrame:
+    """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in learning), ``train_tokens``,
+    ``base_score`` and ``score``, log10 probabilities of the text by word frequency and by the tree.
+
+    The tree learns from rows where ``learn`` holds.  A text is its lower-case words and an end;
+    null and white-space texts are an end alone.  Unseen words count as a tenth of one sight.
+    Contexts and successors are word sequences seen at least ``least_count`` times, at any size.
+    """
+    spark = docs.sparkSession
+    at, name = scratch_dir(spark, "tree"), f"text_slices_{uuid.uuid4().hex}"
+    # As a table in buckets, slices meet what is known of them without a shuffle of their own.
+    _slices(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), learn.alias("_learn")), F.col("_learn")).write.bucketBy(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "slice").option("path", f"{at}/slices").saveAsTable(name)
+    try:
+        _score(spark.table(name), least_count, depth, at).write.parquet(f"{at}/scores")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # made above; its files stay
+    return spark.read.parquet(f"{at}/scores")
