@@ -32,7 +32,7 @@ from stockyard.session import scratch_dir
 
 END = " "  # stands for the end of a text; no word has a blank
 SLICE = "slice bigint, ids array<{id}>, learn array<boolean>, starts array<bigint>, codes binary, words binary, seen array<bigint>"
-KNOWN = "bucket bigint, slice bigint, size int, keys binary, counts binary, first binary"
+KNOWN = "bucket bigint, slice bigint, size int, keys binary, counts binary, own binary, own_counts binary"
 SLICE_BYTES = 16 << 20
 BUCKET_KEYS = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -65,10 +65,18 @@ class Keys:
 
 def look(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing) -> np.ndarray:
     """The value of each asked key among sorted ``keys``."""
-    if not len(keys):
-        return np.full(len(asked), missing)
-    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return np.where(keys[at] == asked, values[at], missing)
+    out = np.full(len(asked), missing)
+    if len(keys):
+        # Most keys are not there; a table of their leading bits spares these the search.
+        shift = np.uint64(64 - min(24, len(keys).bit_length() + 3))
+        leading = np.zeros(1 << int(np.uint64(64) - shift), bool)
+        leading[keys >> shift] = True
+        asked_at = np.flatnonzero(leading[asked >> shift])
+        asked = asked[asked_at]
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        hit = keys[at] == asked
+        out[asked_at[hit]] = values[at[hit]]
+    return out
 
 
 def sequences(words: np.ndarray, starts: np.ndarray, upto: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -145,7 +153,7 @@ def _longer(slices: DataFrame, known: DataFrame, size: int, least: int, keys: Ke
     def run(row: pa.Table, known: pa.Table) -> pa.Table:
         starts, _, found, place = _read(row, size, keys)
         shorter, counts = keys.table(known, ("counts", np.int32))
-        part = look(shorter, counts, found[size - 2], 0) >= least
+        part = look(shorter, counts, found[size - 2], np.int32(0)) >= least
         here = part & np.append(False, part[:-1]) & (place >= size - 1)
         learn = np.repeat(np.asarray(row["learn"].combine_chunks().flatten()), np.diff(starts))[here]
         sent, own = np.unique(found[size - 1][here], return_inverse=True)
@@ -157,21 +165,21 @@ def _longer(slices: DataFrame, known: DataFrame, size: int, least: int, keys: Ke
 
 def _add_up(sent: DataFrame, size: int, least: int, keys: Keys) -> DataFrame:
     """What each slice sent, as far as all slices together have it ``least`` times, with the whole
-    ``counts``; ``first`` marks one slice for each key."""
+    ``counts``.  One slice for each key has it among its ``own`` too."""
     def run(rows: pa.Table) -> pa.Table:
         bucket = rows["bucket"][0].as_py()
         parts = [keys.unpack(k, bucket) for k in rows["keys"].to_pylist()]
         each, first, own = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
         total = np.bincount(own, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32), len(each))
-        every, one = np.minimum(total, 2**31 - 1).astype(np.int32)[own], np.zeros(len(own), bool)
-        one[first] = True
+        total = np.minimum(total, 2**31 - 1).astype(np.int32)
         ends = np.cumsum([len(p) for p in parts])
-        kept = [i + np.flatnonzero(every[i:j] >= least) for i, j in zip(np.append(0, ends[:-1]), ends)]
-        every_key = np.concatenate(parts)
-        return pa.table([rows["bucket"], rows["slice"], pa.array(np.full(len(parts), size, np.int32)),
-                         pa.array([keys.pack(every_key[k]) for k in kept], pa.binary()),
-                         pa.array([every[k].tobytes() for k in kept], pa.binary()),
-                         pa.array([one[k].tobytes() for k in kept], pa.binary())], ["bucket", "slice", "size", "keys", "counts", "first"])
+        found = [o[total[o] >= least] for o in np.split(own, ends[:-1])]
+        first = np.sort(first[total >= least])
+        mine = [own[first[i:j]] for i, j in zip(*(np.searchsorted(first, e) for e in (np.append(0, ends[:-1]), ends)))]
+        blobs = [pa.array([f(k) for k in part], pa.binary()) for part in (found, mine)
+                 for f in (lambda k: keys.pack(each[k]), lambda k: total[k].tobytes())]
+        return pa.table([rows["bucket"], rows["slice"], pa.array(np.full(len(parts), size, np.int32)), *blobs],
+                        ["bucket", "slice", "size", "keys", "counts", "own", "own_counts"])
 
     return sent.groupBy("bucket").applyInArrow(run, KNOWN)
 
@@ -183,8 +191,8 @@ def _named(slices: DataFrame, known: DataFrame, least: int, depth: int, keys: Ke
         _, _, found, place = _read(row, depth + 1, keys)
         out = []
         for n, h in enumerate(found):
-            mine, counts, first = keys.table(known.filter(pc.equal(known["size"], n + 1)), ("counts", np.int32), ("first", bool))
-            count = look(mine[first], counts[first], h, 0)
+            mine, counts = keys.table(known.filter(pc.equal(known["size"], n + 1)), ("counts", np.int32))
+            count = look(mine, counts, h, np.int32(0))
             hit = np.flatnonzero((count >= least) & (place >= n))
             hit = hit[np.unique(h[hit], return_index=True)[1]]
             shorter = found[max(n - 1, 0)]
@@ -192,7 +200,8 @@ def _named(slices: DataFrame, known: DataFrame, least: int, depth: int, keys: Ke
                         shorter[hit].view(np.int64)))
         return pa.table([np.concatenate(x) for x in zip(*out)], ["key", "size", "count", "context", "suffix"])
 
-    return (slices.select("slice", "starts", "codes", "words").groupBy("slice").cogroup(known.groupBy("slice"))
+    own = known.where("length(own) > 0").select("slice", "bucket", "size", F.col("own").alias("keys"), F.col("own_counts").alias("counts"))
+    return (slices.select("slice", "starts", "codes", "words").groupBy("slice").cogroup(own.groupBy("slice"))
             .applyInArrow(run, "key bigint, size bigint, count bigint, context bigint, suffix bigint"))
 
 
@@ -203,28 +212,29 @@ def grow(named: DataFrame, tokens: int, log_all: float, depth: int, at: str) ->
         frame.write.parquet(f"{at}/{name}")
         return named.sparkSession.read.parquet(f"{at}/{name}")
 
-    level = named.where("size = 1").select("key", "count", (F.log(F.col("count") + 0.1) - float(log_all)).alias("log_p"))
-    tree = []
+    level, tree = named.where("size = 1").select("key", "count", (F.log(F.col("count") + 0.1) - float(log_all)).alias("log_p")), []
     for n in range(1, depth + 1):
         own = F.log((F.col("count") - 0.5) / F.col("of"))
+        # Joined by context last, the rows can be summed by context and get the sums where they are.
         after = (named.where(F.col("size") == n + 1)
-                 .join(level.select(F.col("key").alias("context"), F.col("count").alias("of")), "context")
                  .join(level.select(F.col("key").alias("suffix"), F.col("log_p").alias("shorter")), "suffix")
+                 .join(level.select(F.col("key").alias("context"), F.col("count").alias("of")), "context")
                  .select("key", "context", "count", "of", "shorter", own.alias("own")))
-        after = kept(after, f"after{n}")
         # Keep the contexts whose successors differ enough from their suffix's.
         left = lambda x: F.log(F.greatest(1 - F.sum(F.exp(x)), F.lit(1e-12)))
         sums = after.groupBy("context").agg(
             (left("own") - left("shorter")).alias("log_rest"), F.sum(F.col("count") * (F.col("own") - F.col("shorter"))).alias("gain"),
             (F.max("of") - F.sum("count")).alias("others"), F.count("*").alias("successors"))
-        contexts = kept(sums.where(F.col("gain") + F.col("others") * F.col("log_rest") > (F.col("successors") + 1) * float(
-            np.log(max(tokens, 2)) / 2)).select("context", "log_rest"), f"contexts{n}")
+        contexts = sums.where(F.col("gain") + F.col("others") * F.col("log_rest") > (F.col("successors") + 1) * float(
+            np.log(max(tokens, 2)) / 2)).select("context", "log_rest")
+        used = F.col("log_rest").isNotNull()
         level = kept(after.join(contexts, "context", "left").select(
-            "key", "count", F.when(F.col("log_rest").isNotNull(), F.col("own")).otherwise(F.col("shorter")).alias("log_p"),
-            F.col("log_rest").isNotNull().alias("used")), f"level{n}")
+            "key", "count", F.when(used, F.col("own")).otherwise(F.col("shorter")).alias("log_p"),
+            F.when(used, F.col("context")).alias("context"), "log_rest"), f"level{n}")
         none = F.lit(None).cast("double")
-        tree += [level.where("used").select("key", "log_p", none.alias("log_rest")),
-                 contexts.select(F.col("context").alias("key"), none.alias("log_p"), "log_rest")]
+        tree += [level.where("context is not null").select("key", "log_p", none.alias("log_rest")),
+                 level.where("context is not null").groupBy(F.col("context").alias("key")).agg(
+                     none.alias("log_p"), F.max("log_rest").alias("log_rest"))]
     every = tree[0]
     for part in tree[1:]:
         every = every.unionByName(part)
@@ -237,7 +247,7 @@ def _answers(known: DataFrame, tree: DataFrame, keys: Keys) -> DataFrame:
         mine = np.asarray(known["key"]).astype(np.int64).view(np.uint64)
         order = np.argsort(mine)
         mine = mine[order]
-        log_p, log_rest = (known[c].to_numpy().astype(np.float64)[order] for c in ("log_p", "log_rest"))
+        log_p, log_rest = (known[c].to_numpy().astype(np.float32)[order] for c in ("log_p", "log_rest"))
         out = []
         for number, bucket, packed in zip(*(asked[c].to_pylist() for c in ("slice", "bucket", "keys"))):
             at = look(mine, np.arange(len(mine)), keys.unpack(packed, bucket), -1)
@@ -269,12 +279,7 @@ def _score(slices: DataFrame, least_count: int, depth: int, at: str) -> DataFram
         known.append(kept(_add_up(_longer(slices, known[-1], size, least_count, keys), size, least_count, keys), f"known{size}"))
     every = spark.read.parquet(*[f"{at}/known{n}" for n in range(1, depth + 2)])
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, first = (np.frombuffer(b"".join(batch[c].to_pylist()), kind) for c, kind in (("counts", np.int32), ("first", bool)))
-            yield pa.RecordBatch.from_arrays([pa.array([int(first.sum())])], ["distinct"])
-
-    distinct = words.select("counts", "first").mapInArrow(sizes, "distinct bigint").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    distinct = words.agg(F.coalesce(F.sum(F.length("own") / 6), F.lit(0)).cast("long")).first()[0]
     tokens = slices.select(F.aggregate("seen", F.lit(0).cast("long"), lambda s, x: s + x).alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     log_all = np.log(tokens + 0.1 * (distinct + 1))
@@ -284,14 +289,15 @@ def _score(slices: DataFrame, least_count: int, depth: int, at: str) -> DataFram
     def score(row: pa.Table, known: pa.Table) -> pa.Table:
         starts, codes, found, place = _read(row, depth + 1, keys)
         word, count = keys.table(known.filter(pc.is_valid(known["counts"])), ("counts", np.int32))
-        mine, log_p, log_rest = keys.table(known.filter(pc.is_null(known["counts"])), ("log_p", np.float64), ("log_rest", np.float64))
-        seen = look(word, count, np.frombuffer(row["words"][0].as_py(), np.uint64) & keys.whole, 0)[codes]
+        mine, log_p, log_rest = keys.table(known.filter(pc.is_null(known["counts"])), ("log_p", np.float32), ("log_rest", np.float32))
+        seen = look(word, count, np.frombuffer(row["words"][0].as_py(), np.uint64) & keys.whole, np.int32(0))[codes]
         base = np.log(seen + 0.1) - log_all
         best = base.copy()
         for n in range(1, depth + 1):
-            rest = np.append(np.nan, look(mine, log_rest, found[n - 1][:-1], np.nan))
-            after = look(mine, log_p, found[n], np.nan)
-            best = np.where((place >= n) & ~np.isnan(rest), np.where(np.isnan(after), best + rest, after), best)
+            rest = np.append(np.float32(np.nan), look(mine, log_rest, found[n - 1][:-1], np.float32(np.nan)))
+            here = np.flatnonzero((place >= n) & ~np.isnan(rest))
+            after = look(mine, log_p, found[n][here], np.float32(np.nan))
+            best[here] = np.where(np.isnan(after), best[here] + rest[here], after)
         total = lambda x: np.add.reduceat(x, starts[:-1])
         n = len(starts) - 1
         return pa.table([row["ids"].combine_chunks().flatten(), np.diff(starts), total((seen > 0).astype(np.int64)),
