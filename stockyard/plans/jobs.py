@@ -26,9 +26,9 @@ from stockyard.plans.loads import (calendar_of, constraint_violations,
                                    price_marks, require_valid)
 from stockyard.plans.store import TableStore
 from stockyard.schemas import NEWS_COLUMNS, PRICE_COLUMNS
-from stockyard.sources.feeds import (QUARANTINE_COLUMNS, TRACKED_CONCEPTS, parse_company_facts,
-                                     parse_macro_series, parse_news,
-                                     parse_prices, parse_profiles, unusable)
+from stockyard.sources.feeds import (QUARANTINE_COLUMNS, TRACKED_CONCEPTS, Parsed, parse_company_facts,
+                                     parse_macro_series, parse_news, parse_prices, parse_profiles,
+                                     payload_status, unusable, with_keys)
 from stockyard.sources.landed import newest_documents
 from stockyard.sources.sinks import export_csv
 
@@ -51,8 +51,10 @@ def seed_from(store: TableStore, tables, names: list[str]) -> None:
         store.seed("dim_date", calendar_of(getattr(tables, "stock_prices")))
 
 
-def of_symbols(landed: DataFrame, symbols: list[str] | None) -> DataFrame:
-    """The landed files of the chosen symbols, or all."""
+def of_symbols(landed: DataFrame, symbols: list[str] | DataFrame | None) -> DataFrame:
+    """The landed files of the chosen symbols (a list, or a table with ``symbol``), or all."""
+    if isinstance(symbols, DataFrame):
+        return landed.join(symbols.select(F.col("symbol").alias("_symbol")), symbol_from_path("path") == F.col("_symbol"), "left_semi")
     return landed if symbols is None else landed.where(symbol_from_path("path").isin(symbols))
 
 
@@ -66,12 +68,13 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     contribute nothing and bad files are quarantined), keep bars after each
     symbol's high-water mark, and check the batch for null keys and symbols
     without any stored or landed profile before anything is written.  The
-    violations are recorded in ``constraint_violations``; with
-    ``on_violation="reject"`` a batch with any violation raises
-    ``BatchRejected`` and no loaded table changes, with ``"report"`` the load
-    goes on.  Then the date and profile dimensions are written, and finally
+    violations are recorded in ``constraint_violations``.  A null key raises
+    ``BatchRejected`` and no loaded table changes; so does a missing profile
+    with ``on_violation="reject"``, while with ``"report"`` the load goes on.  Then the date and profile dimensions are written, and finally
     the price fact.
     """
+    if on_violation not in ("reject", "report"):
+        raise ValueError(f"on_violation must be 'reject' or 'report', not {on_violation!r}")
     landed = of_symbols(landed, symbols)
     batch, bad_prices = landed_price_batch(landed)
     profiles = parse_profiles(landed)
@@ -83,38 +86,65 @@ def ingest_prices(store: TableStore, landed: DataFrame, on_conflict: str = "igno
     new = store.freeze("price_batch", new)
     violations = store.freeze("violations", constraint_violations(new, known))
     store.rebuild("constraint_violations", violations)
-    if on_violation == "reject":
-        require_valid(violations)
-    elif on_violation != "report":
-        raise ValueError(f"on_violation must be 'reject' or 'report', not {on_violation!r}")
+    require_valid(violations if on_violation == "reject" else violations.where("rule = 'not_null'"))
     load_dim_date(store, new)
     load_dim_metadata(store, store.freeze("profile_batch", incoming_profiles(profiles, new)))
     load_stock_prices(store, new, on_conflict)
     return store.read("stock_prices")
 
 
-def replay_prices(store: TableStore, landed: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+def snapshot_bars(landed: DataFrame, snaps: DataFrame) -> Parsed:
+    """The bars of the price documents chosen in ``snaps``; of equally new fetches of a path the
+    greatest body counts."""
+    chosen = landed.where(F.col("feed") == "prices").join(
+        snaps.select(F.col("price_path").alias("path"), F.col("price_fetched_at").alias("fetched_at")), ["path", "fetched_at"], "left_semi")
+    usable = with_keys(chosen).withColumn("_status", payload_status()).where("_status = 'ok'").select("feed", "path", "fetched_at", "body")
+    parsed = parse_prices(latest_by(usable, ["feed", "path"], ["fetched_at", "body"]))
+    batch = latest_by(parsed.rows, ["symbol", "date"], ["fetched_at", "path"]).select(*PRICE_COLUMNS)
+    return Parsed(batch, parsed.quarantine)
+
+
+def revised_symbols(batch: DataFrame, prices: DataFrame) -> DataFrame:
+    """Symbols with a batch bar that differs from a stored row of its key (null against a value differs)."""
+    values = [c for c in PRICE_COLUMNS if c not in ("symbol", "date")]
+    landed = batch.select("symbol", "date", F.struct(*values).alias("_landed"))
+    both = prices.select("symbol", "date", F.struct(*values).alias("_stored")).join(landed, ["symbol", "date"])
+    return both.where(~F.col("_stored").eqNullSafe(F.col("_landed"))).select("symbol").distinct()
+
+
+def replay_revised_symbols(store: TableStore, landed: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+    """``replay_prices`` for the chosen symbols, by default those whose newest snapshot contradicts stored prices.
+
+    No other symbol's rows change, even where newer bars have landed.
+    """
+    if symbols is None:
+        batch = snapshot_bars(landed, newest_documents(landed)).rows
+        symbols = store.freeze("revised_symbols", revised_symbols(batch, store.read("stock_prices")))
+    return replay_prices(store, landed, symbols)
+
+
+def replay_prices(store: TableStore, landed: DataFrame, symbols: list[str] | DataFrame | None = None) -> DataFrame:
     """Reload the newest usable snapshot per symbol, or chosen symbol, with no high-water filter.
 
     Batch bars replace every stored row of their key; profiles from the
     chosen profile files are added for batch symbols; symbols with no usable
-    snapshot are recorded in ``replay_missing``; marts of touched symbols are
+    snapshot, given ones without any file too, are recorded in ``replay_missing``; marts of touched symbols are
     rebuilt when they exist.
     """
     landed = of_symbols(landed, symbols)
     snaps = store.freeze("snapshots", newest_documents(landed))
-    chosen = landed.join(snaps.select(F.col("price_path").alias("path"),
-                                      F.col("price_fetched_at").alias("fetched_at")),
-                         ["path", "fetched_at"], "left_semi")
-    parsed = parse_prices(chosen.where(F.col("feed") == "prices"))
+    parsed = snapshot_bars(landed, snaps)
     record_quarantine(store, parsed.quarantine)
-    batch = latest_by(parsed.rows, ["symbol", "date"], ["fetched_at", "path"]).select(*PRICE_COLUMNS)
-    batch = store.freeze("replay_batch", batch)
+    batch = store.freeze("replay_batch", parsed.rows)
     profile_files = landed.join(snaps.select(F.col("profile_path").alias("path"),
                                              F.col("profile_fetched_at").alias("fetched_at")),
                                 ["path", "fetched_at"], "left_semi")
     profiles = parse_profiles(profile_files)
-    store.rebuild("replay_missing", snaps.where("missing").select("symbol"))
+    missing = snaps.where("missing").select("symbol")
+    if isinstance(symbols, list) and symbols:
+        given = store.spark.createDataFrame([(s,) for s in symbols], "symbol string")
+        missing = missing.unionByName(given.join(snaps, "symbol", "left_anti")).distinct()
+    store.rebuild("replay_missing", missing)
     load_dim_metadata(store, store.freeze("profile_batch", incoming_profiles(profiles, batch)))
     load_dim_date(store, batch)
     load_stock_prices(store, batch, on_conflict="replace")

@@ -217,30 +217,35 @@ def macro_stock_context(performance: DataFrame, macros: DataFrame) -> DataFrame:
         "symbol", "date", "sector", "daily_return", "close_price", *MACRO_COLUMNS.values())
 
 
-def macro_asof_correlation(enriched: DataFrame, macros: DataFrame) -> DataFrame:
-    """Pearson correlation of each symbol's daily returns with each macro series
-    carried forward to the trading day.
+def macros_as_of(dates: DataFrame, macros: DataFrame) -> DataFrame:
+    """Each of the distinct ``dates`` with the last observation of every shown series up to it.
 
-    The as-of step runs on the distinct trading dates (bounded by the
-    calendar, not by the number of symbols): trading dates and observations
-    of each series are ordered together and the last observation is carried
-    forward with ``last(..., ignorenulls)``.  The result is joined back to the
-    bars on the date, and one aggregation per symbol computes all four
-    correlations.
+    Dates and observations of a series are ordered together and the last observation is carried
+    forward; the rows are bounded by the calendar, not by the number of symbols.
     """
     series = list(MACRO_COLUMNS)
     obs = (macros.where(F.col("series_id").isin(series))
            .groupBy("series_id", "date").agg(F.max("value").alias("value")))
-    trade_dates = enriched.select("date").distinct()
-    grid = trade_dates.select("date", F.explode(F.array(*[F.lit(s) for s in series])).alias("series_id"))
+    grid = dates.select("date", F.explode(F.array(*[F.lit(s) for s in series])).alias("series_id"))
     events = (grid.select("series_id", "date", F.lit(None).cast(MACRO_VALUE).alias("value"),
                           F.lit(1).alias("_trade"))
               .unionByName(obs.select("series_id", "date", "value", F.lit(0).alias("_trade"))))
     carried = Window.partitionBy("series_id").orderBy("date", "_trade").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    asof = (events.withColumn("asof", F.last("value", ignorenulls=True).over(carried))
+    return (events.withColumn("asof", F.last("value", ignorenulls=True).over(carried))
             .where(F.col("_trade") == 1)
             .groupBy("date").pivot("series_id", series).agg(F.first("asof")))
+
+
+def macro_asof_correlation(enriched: DataFrame, macros: DataFrame) -> DataFrame:
+    """Pearson correlation of each symbol's daily returns with each macro series
+    carried forward to the trading day.
+
+    The as-of step runs on the distinct trading dates.  The result is joined
+    back to the bars on the date, and one aggregation per symbol computes all
+    four correlations.
+    """
+    series, asof = list(MACRO_COLUMNS), macros_as_of(enriched.select("date").distinct(), macros)
     pairs = enriched.select("symbol", "date", F.col("daily_return").cast("double").alias("r")).join(
         asof, "date", "inner")
     aggs = []

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import coverage, history, indicators, merge, quality
-from stockyard.plans import jobs, loads, marts
+from stockyard.plans import jobs, loads, marts, reconcile, reports, research
 from stockyard.sources import feeds, landed, sinks
 from stockyard.plans.store import TableStore, create_tables as create_absent, table_columns
 from stockyard.session import scratch_dir
@@ -168,6 +168,20 @@ def news_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.news_reach_approx(Tables(spark, base_dir).news_sentiment)
 
 
+def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of each symbol on each trading day, beside the next day's return; written."""
+    t, store = Tables(spark, base_dir), _store(spark, "point_in_time_features")
+    features = research.point_in_time_features(
+        marts.daily_performance(_enriched(spark, base_dir)), t.fundamentals, t.macros, t.news_sentiment)
+    store.rebuild("point_in_time_features", features)
+    return store.read("point_in_time_features")
+
+
+def filing_event_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's return beyond its sector's mean over the five bars from a filing on."""
+    return research.filing_event_returns(Tables(spark, base_dir).fundamentals, _enriched(spark, base_dir))
+
+
 # ---- landed documents ------------------------------------------------------------
 
 def classify_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,6 +247,20 @@ def price_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.price_revisions(t.landed_files, t.stock_prices)
 
 
+def profitability_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual operating margin and return on equity from landed filings; unusable files are quarantined."""
+    parsed = feeds.parse_company_facts(Tables(spark, base_dir).landed_files, research.PROFIT_CONCEPTS)
+    jobs.record_quarantine(_store(spark, "profitability_metrics"), parsed.quarantine)
+    return research.profitability_metrics(parsed.rows)
+
+
+def reconcile_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed keys that the loaded tables hold, lack or contradict, per feed and symbol or series."""
+    t = Tables(spark, base_dir)
+    return reconcile.reconcile_loads(t.landed_files, {
+        "prices": t.stock_prices, "filings": t.fundamentals, "macro": t.macros, "news": t.news_sentiment})
+
+
 # ---- keyed merges and loads ---------------------------------------------------------
 
 def _landed_batch(t: Tables) -> DataFrame:
@@ -329,6 +357,19 @@ def replay_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.replay_prices(store, t.landed_files)
 
 
+def replay_revised_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored prices after a replay of only those symbols whose newest snapshot contradicts them."""
+    t, store = _seeded_store(spark, base_dir, "replay_revised_symbols", ("stock_prices", "dim_metadata"))
+    return jobs.replay_revised_symbols(store, t.landed_files)
+
+
+def custom_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars, volume and headlines of each symbol in 2025, run and exported as a named SQL report."""
+    names = ("stock_prices", "dim_metadata", "fundamentals", "macros", "news_sentiment")
+    _, store = _seeded_store(spark, base_dir, "custom_reports", names)
+    return reports.run_reports(store, scratch_dir(spark, "custom_reports"))["market_activity"]
+
+
 def ingest_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
     t, store = _seeded_store(spark, base_dir, "ingest_fundamentals", ("fundamentals",))
     return jobs.ingest_fundamentals(store, t.landed_files)

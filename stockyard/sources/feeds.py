@@ -52,7 +52,8 @@ def _has_key(key: str) -> Column:
 
 
 def with_keys(landed: DataFrame) -> DataFrame:
-    return landed.withColumn("_keys", json_keys("body"))
+    """Landed documents with ``_keys``, their top-level keys: null unless the whole body is one JSON object."""
+    return landed.withColumn("_keys", F.when(is_json("body"), json_keys("body")))
 
 
 def payload_status(feed_col: str = "feed") -> Column:
@@ -103,7 +104,7 @@ def parse_prices(landed: DataFrame) -> Parsed:
     A document with any missing field or non-numeric text gives no rows and
     is quarantined with its path and fetch time.
     """
-    docs = (landed.where(F.col("feed") == "prices")
+    docs = (landed.where((F.col("feed") == "prices") & is_json("body"))
             .select("feed", "path", "fetched_at",
                     F.from_json("body", PRICE_PAYLOAD)[TIME_SERIES].alias("ts"))
             .where(F.col("ts").isNotNull()))

@@ -60,10 +60,11 @@ def export_csv(df: DataFrame, path: str, order_by: list, single_file: bool = Fal
     """Write an ordered CSV report with a header; nulls are empty fields,
     dates are yyyy-MM-dd and doubles are written in plain decimal notation.
     Range partitioning keeps the global order across part files; one file
-    only when asked for.  ``path`` must not exist yet."""
+    only when asked for.  Without ``order_by`` the rows keep the order they have.
+    ``path`` must not exist yet."""
     cols = [plain_number(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name)
             for f in df.schema.fields]
-    out = df.orderBy(*order_by).select(*cols)
+    out = (df.orderBy(*order_by) if order_by else df).select(*cols)
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("errorifexists").option("header", "true").option("dateFormat", "yyyy-MM-dd")
