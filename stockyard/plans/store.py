@@ -10,7 +10,10 @@ Plain Parquet has no MERGE or DELETE, so keyed writes are expressed as:
   by the same job;
 * ``rebuild``: a whole table written to staging, then over the target.
 
-Every step is idempotent, so a job stopped half way is simply rerun.
+A staged write counts as soon as its staging folder is complete and noted.  If
+the copy is cut off, whoever uses the table next repeats it from the staging
+folder first, so a table shows the state before a write or after it, nothing
+between.  One process at a time may write to a table or open it after a stop.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ PART = "part"
 # Spark's name for the partition of null.
 NO_PART = "__HIVE_DEFAULT_PARTITION__"
 SEEDED, TAKEN, ALL_TAKEN = "seeded", "taken:", "all"
+# Notes on a staged write: what it replaces, with the name of its staging folder.
+WHOLE, PARTS, DONE = "whole:", "parts:", "done:"
 
 
 def month_part(date_col: str = "date") -> Column:
@@ -105,6 +110,27 @@ class TableStore:
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}/{uuid.uuid4().hex[:12]}"
 
+    def _settle(self, name: str) -> None:
+        """Finish staged writes that a stopped process left half copied."""
+        marks = self._marks(name)
+        for mark in sorted(marks):
+            if mark.startswith((WHOLE, PARTS)) and DONE + mark not in marks:
+                self._finish(name, mark)
+
+    def _finish(self, name: str, mark: str, sort_by: list[str] | None = None) -> None:
+        """Copy a complete staging folder over the table; doing it twice changes nothing."""
+        kind, stage = mark[:len(PARTS)], f"{self.root}/_staging/{name}/{mark[len(PARTS):]}"
+        copy = self.spark.read.parquet(stage)
+        if sort_by:
+            copy = copy.sortWithinPartitions(*sort_by)
+        self._write(name, copy, self.path(name), "overwrite", dynamic=kind == PARTS)
+        if SEEDED in self._marks(name):
+            self._mark(name, *([ALL_TAKEN] if kind == WHOLE else
+                               [TAKEN + (r[0] or NO_PART) for r in copy.select(PART).distinct().collect()]))
+        if kind == WHOLE:
+            self.bases.pop(name, None)
+        self._mark(name, DONE + mark)
+
     def _columns(self, name: str, df: DataFrame) -> list[str]:
         schema = TABLE_SCHEMAS.get(name)
         return [f.name for f in schema.fields] if schema else [c for c in df.columns if c != PART]
@@ -112,6 +138,7 @@ class TableStore:
     def _own(self, name: str) -> DataFrame | None:
         """The store's own files of a table (declared schema when known, so an
         empty table reads as empty), or None when the folder does not exist."""
+        self._settle(name)
         reader = self.spark.read
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
@@ -166,6 +193,7 @@ class TableStore:
         writer.parquet(path)
 
     def append(self, name: str, df: DataFrame) -> None:
+        self._settle(name)
         self._write(name, self._with_part(name, df), self.path(name), "append")
 
     def rebuild(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
@@ -177,13 +205,13 @@ class TableStore:
             self._write(name, staged, self.path(name), "overwrite")
             return
         stage = self._staging(name)
-        self._write(name, staged, stage, "overwrite")
-        copy = self.spark.read.parquet(stage)
-        if sort_by:
-            copy = copy.sortWithinPartitions(*sort_by)
-        self._write(name, copy, self.path(name), "overwrite")
-        if self.bases.pop(name, None) is not None:
-            self._mark(name, ALL_TAKEN)
+        staged.write.parquet(stage)
+        self._commit(name, WHOLE + stage.rpartition("/")[2], sort_by)
+
+    def _commit(self, name: str, mark: str, sort_by: list[str] | None = None) -> None:
+        """From the note on, the staged write counts, even if this process ends."""
+        self._mark(name, mark)
+        self._finish(name, mark, sort_by)
 
     def replace_partitions(self, name: str, merged: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``merged``.
@@ -195,12 +223,8 @@ class TableStore:
             self.rebuild(name, merged)
             return
         stage = self._staging(name)
-        self._write(name, self._with_part(name, merged), stage, "overwrite")
-        copy = self.spark.read.schema(StructType([*merged.select(*self._columns(name, merged)).schema.fields,
-                                                  StructField(PART, StringType())])).parquet(stage)
-        self._write(name, copy, self.path(name), "overwrite", dynamic=True)
-        if name in self.bases:
-            self._mark(name, *[TAKEN + (r[0] or NO_PART) for r in copy.select(PART).distinct().collect()])
+        self._with_part(name, merged).write.parquet(stage)
+        self._commit(name, PARTS + stage.rpartition("/")[2])
 
     def rows_in_partitions_of(self, name: str, batch: DataFrame) -> DataFrame:
         """Stored rows that share a partition with some batch row."""
