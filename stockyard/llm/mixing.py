@@ -94,17 +94,12 @@ def mix(docs: DataFrame, weigh=repeating_weights, max_epochs: float = 3.0, share
         F.struct(size.alias("size"), "source_size", "target", taken.alias("taken")).alias("mix"))
 
 
-def repeat(mixed: DataFrame, text: str = "text") -> DataFrame:
+def repeat(mixed: DataFrame) -> DataFrame:
     """The rows of ``mix`` as often as their words were taken, without the column ``mix``.
 
-    A repetition in part holds the first words, with single blanks.  A document without words
-    has none to take and stays once.
+    Texts stay whole: where the last repetition was taken in part, it is made if that is at least
+    half of the text.  A document without words has none to take and stays once.
     """
-    size, taken = F.col("mix.size"), F.col("mix.taken")
-    whole, rest = F.floor(F.try_divide(taken, size)), taken % F.greatest(size, F.lit(1))
-    parts = F.concat(F.array_repeat(F.lit(-1).cast("long"), F.coalesce(whole, F.lit(1)).cast("int")),
-                     F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    body = F.col(text)
-    rows = mixed.withColumn("_words", F.explode(parts))
-    cut = F.array_join(F.slice(words(body), F.lit(1), F.greatest("_words", F.lit(0)).cast("int")), " ")
-    return rows.withColumn(text, F.when(F.col("_words") < 0, body).otherwise(cut)).drop("_words", "mix")
+    times = F.coalesce(F.round(F.try_divide("mix.taken", "mix.size")), F.lit(1)).cast("int")
+    again = F.explode(F.array_repeat(F.lit(0), times))
+    return mixed.select(*[F.col(f"`{c}`") for c in mixed.columns if c != "mix"], again.alias("mix")).drop("mix")

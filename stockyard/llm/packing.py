@@ -27,6 +27,8 @@ from stockyard.session import scratch_dir
 INNER_BLANK = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ] ([\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]|$)"
 # How byte-level vocabularies of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A text that says this gets the one id after the vocabulary's last, as public tokenizers give it.
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
@@ -35,8 +37,8 @@ class WordTokenizer:
 
     ``ranks`` is a file with one base64 token and its rank on each line.  Such a tokenizer
     begins a new token at every blank after a non-blank, so a text's ids are those of its
-    words, each with the blank before it.  Texts with a blank inside longer white space are
-    encoded whole.  The word cache is emptied when full, which costs time only.
+    words, each with the blank before it.  Texts with a blank inside longer white space, or
+    with the token that ends a text, are encoded whole.  The word cache is emptied when full, which costs time only.
     """
 
     def __init__(self, ranks: str, cache_size: int = 1_000_000):
@@ -44,7 +46,7 @@ class WordTokenizer:
 
         with open(ranks, "rb") as lines:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
         self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
 
@@ -65,7 +67,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's begin (and the last ends)."""
-        whole = pc.match_substring_regex(texts, INNER_BLANK)
+        whole = pc.or_(pc.match_substring_regex(texts, INNER_BLANK), pc.match_substring(texts, END_OF_TEXT))
         split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = np.asarray(split.offsets)[:-1] - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
@@ -73,7 +75,7 @@ class WordTokenizer:
         parts = self._word_ids(coded.dictionary)
         codes = np.array(coded.indices)
         codes[first] = len(parts) + np.arange(len(texts))
-        parts += [array("i", self.encoding.encode_ordinary(x)).tobytes() for x in heads]
+        parts += [array("i", self.encoding.encode(x, allowed_special="all")).tobytes() for x in heads]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ids, begins = np.frombuffer(b"".join(parts), np.int32), np.cumsum(sizes) - sizes
         n = sizes[codes]

@@ -29,6 +29,7 @@ def made_up_texts():
     near[50] = "changed"
     return [None, "", " \n\t ", "one", "One", "a b c d", whole, whole, " ".join(near), "other " + whole, shared, prose(40) + shared,
             prose(90) + shared + prose(90), prose(30000), "same line\n" * 80, "ab" * 400, "no break  two   blanks ",
+            "<|endoftext|>", "one <|endoftext|> two<|endoftext|>\n<|endoftext", prose(30) + " <|endoftext|>" + prose(30),
             # Invented credentials.
             "x PASSWORD: 'aaaabbbbccccdddd' AKIA" + "B" * 16, "token=short 0123456789abcdef0", "secret=secret:abcdefghijklmnop"]
 
@@ -101,15 +102,16 @@ def test_mix_meets_targets(docs, none, rows):
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=5)
         assert own[0].source_size == sum(r.size for r in own) and own[0].target <= 3 * own[0].source_size
     assert counted(mixed.select("doc_id", "mix.taken")) == counted(mixing.mix(docs).select("doc_id", "mix.taken"))
-    repeated = mixing.repeat(mixed).select(F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))).collect()
-    assert sum(r[0] or 0 for r in repeated) == sum(r.taken for r in got)
+    times = Counter()
+    for r in mixed.collect():
+        times[r.doc_id, r.text] += int(r.mix.taken / r.mix.size + 0.5) if r.mix.size else 1
+    assert Counter((r.doc_id, r.text) for r in mixing.repeat(mixed).collect()) == +times
     assert mixing.mix(none).count() == 0
 
 
 def test_packing_keeps_every_token(docs, none, rows, ranks):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     got = packing.pack(packing.token_pieces(docs, ranks, with_ids=True)).collect()
     texts, found = defaultdict(list), Counter()
     for r in sorted(got, key=lambda r: (str(r.doc_id), r.sequence_id, r.offset)):
