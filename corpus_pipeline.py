@@ -40,7 +40,7 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as their source's share of the mix asks, the last time perhaps in part."""
+    """Whole documents, as often as their source's share of the mix asks."""
     return mixing.repeat(mixing.mix(docs)).select(*docs.columns)
 
 
