@@ -39,20 +39,24 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Keys:
-    """Hashes as keys: the top ``bits`` name a bucket, 48 more tell the keys of a bucket apart.
+    """Hashes as keys: the top ``bits`` name a bucket, 40 more tell the keys of a bucket apart.
 
-    With at most some millions of keys in a bucket, one in a hundred million shares its key."""
+    A bucket has some millions of keys at most, so about one in 250,000 shares its key."""
 
     def __init__(self, bits: int):
-        self.bits, self.whole = np.uint64(bits), ~np.uint64((1 << max(16 - bits, 0)) - 1)
+        self.bits, self.whole = np.uint64(bits), ~np.uint64((1 << max(24 - bits, 0)) - 1)
 
     def pack(self, keys: np.ndarray) -> bytes:
-        return ((keys << self.bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+        """Sorted keys of a bucket by the steps between them, whose leading bytes are mostly zero."""
+        steps = np.diff((keys << self.bits) >> np.uint64(24), prepend=np.uint64(0))
+        columns = steps.view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
+        return len(keys).to_bytes(4, "little") + pa.compress(columns, "zstd", asbytes=True) if len(keys) else b""
 
     def unpack(self, packed: bytes, bucket: int) -> np.ndarray:
-        wide = np.zeros((len(packed) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-        low = (wide.view(np.uint64).ravel() << np.uint64(16)) >> self.bits
+        wide = np.zeros((int.from_bytes(packed[:4], "little"), 8), np.uint8)
+        if packed:
+            wide[:, :5] = np.frombuffer(pa.decompress(packed[4:], 5 * len(wide), "zstd", asbytes=True), np.uint8).reshape(5, -1).T
+        low = (np.cumsum(wide.view(np.uint64).ravel(), dtype=np.uint64) << np.uint64(24)) >> self.bits
         return low | np.uint64(bucket) << (np.uint64(64) - self.bits)
 
     def table(self, rows: pa.Table, *columns: tuple[str, type]) -> list[np.ndarray]:
@@ -152,15 +156,15 @@ def _longer(slices: DataFrame, known: DataFrame, size: int, least: int, keys: Ke
     """The sequences of ``size`` words of each slice whose shorter parts are frequent."""
     def run(row: pa.Table, known: pa.Table) -> pa.Table:
         starts, _, found, place = _read(row, size, keys)
-        shorter, counts = keys.table(known, ("counts", np.int32))
-        part = look(shorter, counts, found[size - 2], np.int32(0)) >= least
+        shorter, *counts = keys.table(known, *[("counts", np.int32)] * (size == 2))  # of longer ones only frequent keys are known
+        part = look(shorter, counts[0] >= least if counts else np.ones(len(shorter), bool), found[size - 2], False)
         here = part & np.append(False, part[:-1]) & (place >= size - 1)
         learn = np.repeat(np.asarray(row["learn"].combine_chunks().flatten()), np.diff(starts))[here]
         sent, own = np.unique(found[size - 1][here], return_inverse=True)
         return _sent(row["slice"][0].as_py(), sent, np.bincount(own[learn], minlength=len(sent)), keys)
 
     return (slices.select("slice", "learn", "starts", "codes", "words").groupBy("slice")
-            .cogroup(known.select("slice", "bucket", "keys", "counts").groupBy("slice")).applyInArrow(run, SENT))
+            .cogroup(known.select("slice", "bucket", "keys", *["counts"] * (size == 2)).groupBy("slice")).applyInArrow(run, SENT))
 
 
 def _add_up(sent: DataFrame, size: int, least: int, keys: Keys) -> DataFrame:
@@ -177,7 +181,7 @@ def _add_up(sent: DataFrame, size: int, least: int, keys: Keys) -> DataFrame:
         first = np.sort(first[total >= least])
         mine = [own[first[i:j]] for i, j in zip(*(np.searchsorted(first, e) for e in (np.append(0, ends[:-1]), ends)))]
         blobs = [pa.array([f(k) for k in part], pa.binary()) for part in (found, mine)
-                 for f in (lambda k: keys.pack(each[k]), lambda k: total[k].tobytes())]
+                 for f in (lambda k: keys.pack(each[k]), lambda k: total[k].tobytes() if size == 1 or part is mine else b"")]
         return pa.table([rows["bucket"], rows["slice"], pa.array(np.full(len(parts), size, np.int32)), *blobs],
                         ["bucket", "slice", "size", "keys", "counts", "own", "own_counts"])
 
@@ -207,7 +211,7 @@ def _named(slices: DataFrame, known: DataFrame, least: int, depth: int, keys: Ke
 
 def grow(named: DataFrame, tokens: int, log_all: float, depth: int, at: str) -> DataFrame:
     """The tree below the root: ``log_p`` of a ``key``'s last word after the others, if these are a kept
-    context, and ``log_rest`` if the key is one itself."""
+    context, and ``log_rest`` if the key is one itself, in a row each."""
     def kept(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{at}/{name}")
         return named.sparkSession.read.parquet(f"{at}/{name}")
@@ -238,16 +242,17 @@ def grow(named: DataFrame, tokens: int, log_all: float, depth: int, at: str) ->
     every = tree[0]
     for part in tree[1:]:
         every = every.unionByName(part)
-    return every.groupBy("key").agg(F.max("log_p").alias("log_p"), F.max("log_rest").alias("log_rest"))
+    return every
 
 
 def _answers(known: DataFrame, tree: DataFrame, keys: Keys) -> DataFrame:
     """For each slice and bucket, those of the slice's keys that the tree has, with ``log_p`` and ``log_rest``."""
     def run(asked: pa.Table, known: pa.Table) -> pa.Table:
-        mine = np.asarray(known["key"]).astype(np.int64).view(np.uint64)
-        order = np.argsort(mine)
-        mine = mine[order]
-        log_p, log_rest = (known[c].to_numpy().astype(np.float32)[order] for c in ("log_p", "log_rest"))
+        mine, own = np.unique(np.asarray(known["key"]).astype(np.int64).view(np.uint64), return_inverse=True)
+        log_p, log_rest = np.full((2, len(mine)), np.nan, np.float32)
+        for column, values in (("log_p", log_p), ("log_rest", log_rest)):
+            given = np.flatnonzero(np.asarray(known[column].is_valid()))
+            values[own[given]] = known[column].to_numpy()[given]
         out = []
         for number, bucket, packed in zip(*(asked[c].to_pylist() for c in ("slice", "bucket", "keys"))):
             at = look(mine, np.arange(len(mine)), keys.unpack(packed, bucket), -1)
@@ -263,8 +268,15 @@ def _answers(known: DataFrame, tree: DataFrame, keys: Keys) -> DataFrame:
             .applyInArrow(run, "slice bigint, bucket bigint, keys binary, log_p binary, log_rest binary"))
 
 
-def _score(slices: DataFrame, least_count: int, depth: int, at: str) -> DataFrame:
-    """The scores of all texts in ``slices``, with what is found on the way written below ``at``."""
+def _deal(frame: DataFrame, column: str, path: str, name: str) -> None:
+    """Add the rows to a table dealt by ``column``, so that they can be grouped by it without a shuffle."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.mode("append").bucketBy(tasks, column).option("path", path).saveAsTable(name)
+
+
+def _score(slices: DataFrame, known_name: str, least_count: int, depth: int, at: str) -> DataFrame:
+    """The scores of all texts in ``slices``, with what is found on the way written below ``at`` and
+    known sequences in the table ``known_name``."""
     spark = slices.sparkSession
 
     def kept(frame: DataFrame, part: str) -> DataFrame:
@@ -273,13 +285,16 @@ def _score(slices: DataFrame, least_count: int, depth: int, at: str) -> DataFram
 
     total = slices.agg(F.coalesce(F.sum(F.element_at("starts", -1)), F.lit(0))).first()[0]
     keys = Keys(max(7, int(total // BUCKET_KEYS).bit_length()))
-    words = kept(_add_up(_words(slices, keys), 1, 1, keys), "known1")
-    known = [words]
-    for size in range(2, depth + 2):
-        known.append(kept(_add_up(_longer(slices, known[-1], size, least_count, keys), size, least_count, keys), f"known{size}"))
-    every = spark.read.parquet(*[f"{at}/known{n}" for n in range(1, depth + 2)])
 
-    distinct = words.agg(F.coalesce(F.sum(F.length("own") / 6), F.lit(0)).cast("long")).first()[0]
+    def known(sent: DataFrame, size: int, least: int) -> DataFrame:
+        _deal(_add_up(sent, size, least, keys), "bucket", f"{at}/known", known_name)
+        return spark.table(known_name).where(F.col("size") == size)
+
+    words = shorter = known(_words(slices, keys), 1, 1)
+    for size in range(2, depth + 2):
+        shorter = known(_longer(slices, shorter, size, least_count, keys), size, least_count)
+    every = spark.table(known_name)
+    distinct = words.agg(F.coalesce(F.sum(F.length("own_counts") / 4), F.lit(0)).cast("long")).first()[0]
     tokens = slices.select(F.aggregate("seen", F.lit(0).cast("long"), lambda s, x: s + x).alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     log_all = np.log(tokens + 0.1 * (distinct + 1))
@@ -319,12 +334,13 @@ def score_texts(docs: DataFrame, learn: Column, least_count: int = 3, depth: int
     Contexts and successors are word sequences seen at least ``least_count`` times, at any size.
     """
     spark = docs.sparkSession
-    at, name = scratch_dir(spark, "tree"), f"text_slices_{uuid.uuid4().hex}"
-    # As a table in buckets, slices meet what is known of them without a shuffle of their own.
-    _slices(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), learn.alias("_learn")), F.col("_learn")).write.bucketBy(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "slice").option("path", f"{at}/slices").saveAsTable(name)
+    at, name = scratch_dir(spark, "tree"), f"text_{uuid.uuid4().hex}"
+    names = [f"{name}_slices", f"{name}_known"]
     try:
-        _score(spark.table(name), least_count, depth, at).write.parquet(f"{at}/scores")
+        _deal(_slices(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), learn.alias("_learn")), F.col("_learn")),
+              "slice", f"{at}/slices", names[0])
+        _score(spark.table(names[0]), names[1], least_count, depth, at).write.parquet(f"{at}/scores")
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")  # made above; its files stay
+        for made in names:  # their files stay
+            spark.sql(f"DROP TABLE IF EXISTS {made}")
     return spark.read.parquet(f"{at}/scores")
