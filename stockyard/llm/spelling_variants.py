@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.line_dedup import LOWER, UPPER
@@ -58,23 +58,29 @@ def near_words(words: DataFrame) -> DataFrame:
                          F.when(F.col("below") == 1, F.col("only")).alias("only"), "ends", "pairs"))
         if depth < 2:  # at most one edge for each pair of letters
             edges = F.broadcast(edges)
-        same = word == other
+        same, only = word == other, F.col("only")
+        rest = lambda n, upto=1 << 30: F.substring("word", depth + n, upto)
+
+        def step(candidate: Column, size: Column, ahead: Column) -> Column:
+            """The state after this edge, if it ends in a word or may still do so."""
+            here = size == depth + 1
+            hit = F.when(only.isNotNull(), (F.length(only) == size) & (candidate == only)).otherwise(here & F.col("ends"))
+            alive = only.isNull() & ~here & F.contains("pairs", F.concat(F.lit(" "), ahead, F.lit(" ")))
+            return F.when(hit | alive, F.struct(candidate.alias("candidate"), hit.alias("found")))
+
         # A letter is inserted only before a different one, so that each result has one way to it.
-        begin, rest = F.substring("word", 1, depth), lambda n: F.substring("word", depth + n, 1 << 30)
-        inserted = F.concat(begin, letter, rest(1))
-        replaced = F.when((following(word) != "") & (letter > following(word)), F.concat(begin, letter, rest(2)))
+        begin, size = F.substring("word", 1, depth), F.length("word")
+        inserted = step(F.concat(begin, letter, rest(1)), size + 1, rest(1, 2))
+        replaced = F.when((following(word) != "") & (letter > following(word)),
+                          step(F.concat(begin, letter, rest(2)), size, rest(2, 2)))
+        unchanged = F.when(only.isNull(), F.struct(word.alias("candidate"), F.lit(False).alias("found")))
         moved = (states.withColumn("node", F.substring("candidate", 1, depth)).join(edges, "node")
                  .where(same | (letter == following(other)))
-                 .withColumn("to", F.explode(F.when(same & (letter != following(word)), F.array(inserted, replaced))
-                                             .otherwise(F.array(other))))
-                 .where("to is not null")
-                 .select("word", F.col("to").alias("candidate"), "only", "ends", "pairs"))
-        here = F.length("candidate") == depth + 1
-        hit = (word != other) & F.when(F.col("only").isNotNull(), other == F.col("only")).otherwise(here & F.col("ends"))
-        open_ = F.col("only").isNull() & F.when(word == other, True).otherwise(
-            ~here & F.contains("pairs", after(other)))
+                 .select("word", F.explode(
+                     F.when(~same, F.array(step(other, F.length(other), F.substring(other, depth + 2, 2))))
+                     .when(letter == following(word), F.array(unchanged)).otherwise(F.array(inserted, replaced))).alias("to")))
         depth += 1
-        moved.withColumn("found", hit).where(F.col("found") | open_).select("word", "candidate", "found").write.parquet(f"{at}/{depth}")
+        moved.where("to is not null").select("word", "to.*").write.parquet(f"{at}/{depth}")
         found.append(spark.read.parquet(f"{at}/{depth}").where("found").select("word", other.alias("near")))
     pairs = reduce(DataFrame.unionByName, found) if found else words.select("word", word.alias("near")).limit(0)
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), word.alias("near")))
