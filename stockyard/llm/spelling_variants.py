@@ -28,9 +28,11 @@ def letter_runs(docs: DataFrame, text: str = "text", least_length: int = 1) -> D
 
     A text without letters, null included, gives no rows.  A column already named ``word`` is replaced.
     """
-    lower = F.translate(whole_text(text), UPPER, LOWER)
-    runs = docs.select(*[c for c in docs.columns if c.lower() != "word"], F.explode(F.split(lower, f"[^{LETTERS}]+")).alias("word"))
-    return runs.where(F.length("word") >= least_length)
+    runs = docs.select(*[c for c in docs.columns if c.lower() != "word"],
+                       F.explode(F.split(whole_text(text), f"[^{LETTERS}]+")).alias("word")).where(F.length("word") >= least_length)
+    # Most words are ASCII, for which the general function does the same and is much faster.
+    ascii_only = F.octet_length("word") == F.length("word")
+    return runs.withColumn("word", F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
