@@ -86,7 +86,11 @@ def trigram_query(pattern: str) -> list[list[set[str]]]:
             if any(str(kind) not in ("LITERAL", "MAX_REPEAT") or str(kind) == "MAX_REPEAT" and (
                     value[:2] != (0, 1) or any(str(k) != "LITERAL" for k, _ in value[2])) for kind, value in branch):
                 return None
+            before = len(found)
             made |= read(branch, {""})
+            if len(found) > before:  # too many strings: none of one branch's parts is needed by all
+                del found[before:]
+                return None
         return made
 
     close(read(re._parser.parse(pattern), {""}))

@@ -227,3 +227,8 @@ def test_classifier_tells_held_out_junk(spark, docs, none):
     assert all((r.score >= 0.7) == (r.doc_id % 5 != 0) for r in held)
     assert all(0 <= r.score <= 1 for r in quality_classifier.score(docs, model).collect())
     assert quality_classifier.fit(none, labels) is None and quality_classifier.score(none, None).count() == 0
+
+
+def test_no_branch_of_a_rule_is_demanded_of_all():
+    assert secrets.trigram_query("(foo12|abcd?e?f?g?h?i?j?xyz)") == []
+    assert secrets.trigram_query("(foo|bar)") == [[{"foo"}, {"bar"}]] or secrets.trigram_query("(foo|bar)") == [[{"bar"}, {"foo"}]]
