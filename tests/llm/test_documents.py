@@ -231,4 +231,5 @@ def test_classifier_tells_held_out_junk(spark, docs, none):
 
 def test_no_branch_of_a_rule_is_demanded_of_all():
     assert secrets.trigram_query("(foo12|abcd?e?f?g?h?i?j?xyz)") == []
-    assert secrets.trigram_query("(foo|bar)") == [[{"foo"}, {"bar"}]] or secrets.trigram_query("(foo|bar)") == [[{"bar"}, {"foo"}]]
+    (needed,) = secrets.trigram_query("(foo|bar)")
+    assert sorted(map(sorted, needed)) == [["bar"], ["foo"]]
