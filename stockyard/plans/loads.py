@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import calendar_columns, path_date
-from stockyard.operators.bars import latest_by
+from stockyard.operators.bars import daily_bars, latest_by
 from stockyard.operators.merge import (high_water_marks, new_keys_only,
                                        new_rows_only, replace_by_key)
 from stockyard.plans.store import TableStore
@@ -108,9 +108,17 @@ def incoming_profiles(profiles: Parsed, new_rows: DataFrame) -> DataFrame:
         "symbol", "company_name", "sector")
 
 
+def note_touched(store: TableStore, rows: DataFrame, profile: bool) -> None:
+    """Remember the symbols whose models the coming write will change, where ``touched_symbols`` is kept."""
+    store.append("touched_symbols", rows.select("symbol", F.lit(profile).alias("profile")).distinct())
+
+
 def load_dim_metadata(store: TableStore, incoming: DataFrame) -> None:
     """Add profiles of symbols not yet in the dimension; existing ones are kept."""
-    store.append("dim_metadata", new_keys_only(store.read("dim_metadata"), incoming, ["symbol"]))
+    new = new_keys_only(store.read("dim_metadata"), incoming, ["symbol"])
+    if store.exists("touched_symbols"):
+        note_touched(store, new, profile=True)
+    store.append("dim_metadata", new)
 
 
 def load_stock_prices(store: TableStore, batch: DataFrame, on_conflict: str = "ignore") -> None:
@@ -118,6 +126,9 @@ def load_stock_prices(store: TableStore, batch: DataFrame, on_conflict: str = "i
     ``replace`` overwrites every stored row of a batch key (touched months only)."""
     keys = ["symbol", "date"]
     marks_kept = store.exists("price_marks")
+    if store.exists("touched_symbols"):
+        bars = daily_bars(store.rows_in_partitions_of("stock_prices", batch)).select(*PRICE_COLUMNS)
+        note_touched(store, batch.select(*PRICE_COLUMNS).subtract(bars), profile=False)
     if on_conflict == "ignore":
         store.append("stock_prices", new_keys_only(store.rows_in_partitions_of("stock_prices", batch), batch, keys))
     elif on_conflict == "replace":

@@ -8,6 +8,9 @@ Plain Parquet has no MERGE or DELETE, so keyed writes are expressed as:
   written to a staging folder, then copied over those partitions with
   dynamic partition overwrite, so the target is never read and overwritten
   by the same job;
+* ``change_rows``: changed and removed rows of a model beside its table; readers
+  see them in place of the rows they supersede, which stay unwritten until the
+  next write of another kind, or the thirtieth of this one, joins the two;
 * ``rebuild``: a whole table written to staging, then over the target.
 
 A staged write counts as soon as its staging folder is complete and noted.  If
@@ -27,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stockyard.operators.bars import latest_by
 from stockyard.schemas import TABLE_SCHEMAS
 
 PART = "part"
@@ -35,6 +39,10 @@ NO_PART = "__HIVE_DEFAULT_PARTITION__"
 SEEDED, TAKEN, ALL_TAKEN = "seeded", "taken:", "all"
 # Notes on a staged write: what it replaces, with the name of its staging folder.
 WHOLE, PARTS, DONE = "whole:", "parts:", "done:"
+# Note on changed rows: how often the table had been rebuilt, and their staging folder.
+ROWS = "rows:"
+# Batches of changed rows that a table may gather before they are joined to it.
+MOST_CHANGES = 30
 
 
 def month_part(date_col: str = "date") -> Column:
@@ -63,6 +71,16 @@ DEFAULT_LAYOUT = {
     "landed_bars": lambda: month_part("date"),
 }
 
+# What names a row of each model that takes changed rows; a null is a value like others.
+ROW_KEYS = {
+    "prices_enriched": ["symbol", "date"],
+    "daily_performance": ["symbol", "date"],
+    "sector_volume_summary": ["sector", "date"],
+    "fundamental_metrics": ["symbol", "period_end_date", "form_type"],
+    "macro_stock_context": ["symbol", "date"],
+    "sentiment_vs_returns": ["symbol", "date"],
+}
+
 
 class TableStore:
     """Parquet tables below ``root``.
@@ -175,7 +193,43 @@ class TableStore:
         if own is None:
             return self._typed(name, base)
         own = self._typed(name, own)
-        return own if base is None else self._typed(name, base).unionByName(own)
+        rows = own if base is None else self._typed(name, base).unionByName(own)
+        changes = self._changes(name)
+        if changes is None:
+            return rows
+        same = [rows[k].eqNullSafe(changes[k]) for k in ROW_KEYS[name]]
+        return rows.join(changes, same, "left_anti").unionByName(changes.where("not _gone").select(*rows.columns))
+
+    def _change_notes(self, name: str) -> tuple[str, list[str]]:
+        """How notes on changed rows begin since the last rebuild, and those that there are."""
+        marks = self._marks(name) if name in ROW_KEYS else set()
+        start = f"{ROWS}{sum(m.startswith(DONE + WHOLE) for m in marks)}:"
+        return start, [m for m in marks if m.startswith(start)]
+
+    def _changes(self, name: str) -> DataFrame | None:
+        """The latest version of each row changed since the last rebuild."""
+        notes = self._change_notes(name)[1]
+        if not notes:
+            return None
+        rows = self.spark.read.parquet(*[f"{self.root}/_staging/{name}/{n.rpartition(':')[2]}" for n in notes])
+        return latest_by(rows, ROW_KEYS[name], ["_batch"])
+
+    def change_rows(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of those with their keys, or remove these where ``_gone``.
+
+        The other rows are neither read nor written."""
+        self._settle(name)
+        start, notes = self._change_notes(name)
+        stage = self._staging(name)
+        rows.withColumn("_batch", F.lit(len(notes))).write.parquet(stage)
+        self._mark(name, start + stage.rpartition("/")[2])
+        if len(notes) + 1 >= MOST_CHANGES:
+            self._join_changes(name)
+
+    def _join_changes(self, name: str) -> None:
+        """Write a table anew with its changed rows, if it has any."""
+        if self._change_notes(name)[1]:
+            self.rebuild(name, self.read(name))
 
     def _with_part(self, name: str, df: DataFrame) -> DataFrame:
         """The columns to write, dealt so that a partition gets few files, and a large one several."""
@@ -194,6 +248,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         self._settle(name)
+        self._join_changes(name)
         self._write(name, self._with_part(name, df), self.path(name), "append")
 
     def rebuild(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
@@ -224,12 +279,14 @@ class TableStore:
             return
         stage = self._staging(name)
         self._with_part(name, merged).write.parquet(stage)
+        self._join_changes(name)
         self._commit(name, PARTS + stage.rpartition("/")[2])
 
     def rows_in_partitions_of(self, name: str, batch: DataFrame) -> DataFrame:
         """Stored rows that share a partition with some batch row."""
         if name not in self.layout or not self.exists(name):
             return self.read(name)
+        self._join_changes(name)
         # As many names as the batch has months, years or buckets: they prune the scan.
         parts = [r[0] for r in batch.select(self._part(name)).distinct().collect()]
         own, base = self._own(name), self._base(name)

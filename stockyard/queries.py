@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import coverage, history, indicators, merge, quality
-from stockyard.plans import jobs, loads, marts, reconcile, reports, research
+from stockyard.plans import jobs, loads, marts, reconcile, refresh, reports, research
 from stockyard.sources import feeds, landed, sinks
 from stockyard.plans.store import TableStore, create_tables as create_absent, table_columns
 from stockyard.session import scratch_dir
@@ -19,6 +19,7 @@ from stockyard.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from stockyard.sources.tables import Tables
 from stockyard.streaming import news as news_stream
 from stockyard.streaming import prices as price_stream
+from stockyard.streaming import reactions as reaction_stream
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -401,6 +402,21 @@ def build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.build_marts(store)
 
 
+def refresh_changed_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed in the stored marts once new profiles and the newest price snapshots were loaded.
+
+    The marts are updated row by row, not rebuilt."""
+    t, store = _seeded_store(spark, base_dir, "refresh_changed_marts", ALL_TABLES)
+    jobs.build_marts(store)
+    refresh.track_changes(store)
+    new = store.freeze("batch", loads.new_price_rows(_landed_batch(t), t.stock_prices))
+    incoming = loads.incoming_profiles(feeds.parse_profiles(t.landed_files), new)
+    loads.load_dim_metadata(store, store.freeze("profiles", incoming))
+    bars = jobs.snapshot_bars(t.landed_files, landed.newest_documents(t.landed_files)).rows
+    loads.load_stock_prices(store, store.freeze("bars", bars), on_conflict="replace")
+    return refresh.refresh_changed_marts(store)
+
+
 def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
     t, store = _seeded_store(spark, base_dir, "daily_run", ALL_TABLES)
     return jobs.daily_run(store, t.landed_files, t.lexicon)
@@ -534,6 +550,14 @@ def stream_ingest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_stream.published_prices(store, Tables(spark, base_dir).stock_prices)
 
 
+def stream_news_reactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headlines joined with the bars of the next three days, both read as streams."""
+    root = scratch_dir(spark, "stream_reactions")
+    reaction_stream.run_news_reactions(spark, base_dir, base_dir, root + "/out", root + "/checkpoint",
+                                       news_glob="news_sentiment.parquet", price_glob="stock_prices.parquet").awaitTermination()
+    return reaction_stream.final_reactions(spark, Tables(spark, base_dir).news_sentiment, root + "/out")
+
+
 # ---- operational reports -------------------------------------------------------------
 
 def symbol_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ as text and cast afterwards so that malformed values surface instead of
 silently becoming null.
 """
 
-from pyspark.sql.types import (ArrayType, DateType, DecimalType, DoubleType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, DoubleType,
                                IntegerType, LongType, MapType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -101,6 +101,10 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 
+TOUCHED_SYMBOLS = StructType([
+    StructField("symbol", StringType()),
+    StructField("profile", BooleanType()),
+])
 PRICE_MARKS = StructType([
     StructField("symbol", StringType()),
     StructField("max_date", DateType()),
@@ -119,6 +123,7 @@ TABLE_SCHEMAS = {
     "landed_bars": LANDED_BARS,
     "quarantine": QUARANTINE,
     "price_marks": PRICE_MARKS,
+    "touched_symbols": TOUCHED_SYMBOLS,
 }
 
 # Intended keys of the loaded tables (not enforced by the storage layer).
