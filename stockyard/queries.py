@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import coverage, history, indicators, merge, quality
-from stockyard.plans import jobs, loads, marts, reconcile, refresh, reports, research
+from stockyard.operators import coverage, history, indicators, merge, peers, quality
+from stockyard.plans import forecast, jobs, loads, marts, reconcile, refresh, reports, research
 from stockyard.sources import feeds, landed, sinks
 from stockyard.plans.store import TableStore, create_tables as create_absent, table_columns
 from stockyard.session import scratch_dir
@@ -161,6 +161,11 @@ def sector_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.sector_return_correlation(_enriched(spark, base_dir))
 
 
+def peer_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's five closest peers by the correlation of daily returns."""
+    return peers.peer_correlations(_enriched(spark, base_dir))
+
+
 def return_quantiles_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.return_quantiles_by_sector(_enriched(spark, base_dir))
 
@@ -178,6 +183,12 @@ def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read("point_in_time_features")
 
 
+def return_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day returns forecast by models that are refitted each month; written with models and errors."""
+    store = _store(spark, "return_forecast")
+    return forecast.forecast_returns(store, point_in_time_features(spark, base_dir))
+
+
 def filing_event_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each symbol's return beyond its sector's mean over the five bars from a filing on."""
     return research.filing_event_returns(Tables(spark, base_dir).fundamentals, _enriched(spark, base_dir))
@@ -255,6 +266,13 @@ def profitability_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return research.profitability_metrics(parsed.rows)
 
 
+def quarterly_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and net income per quarter and trailing year from landed filings; unusable files are quarantined."""
+    parsed = feeds.parse_company_facts(Tables(spark, base_dir).landed_files, starts=True)
+    jobs.record_quarantine(_store(spark, "quarterly_results"), parsed.quarantine)
+    return research.quarterly_results(parsed.rows)
+
+
 def reconcile_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed keys that the loaded tables hold, lack or contradict, per feed and symbol or series."""
     t = Tables(spark, base_dir)

@@ -158,6 +158,7 @@ MACRO_PAYLOAD = StructType([
 ])
 
 FILING_FACT = StructType([
+    StructField("start", StringType()),
     StructField("end", StringType()),
     StructField("val", StringType()),
     StructField("form", StringType()),

@@ -160,7 +160,7 @@ def parse_profiles(landed: DataFrame) -> Parsed:
 
 def _facts_of(gaap: Column, concepts: list[str] | None) -> Column:
     """All facts of a ``us-gaap`` map as an array of
-    struct(concept, unit, end, val, form, filed).
+    struct(concept, unit, end, val, form, filed, start).
 
     Null levels (a concept without units, a unit without facts) are dropped
     before flattening, so one odd concept cannot hide a document's facts.
@@ -178,7 +178,8 @@ def _facts_of(gaap: Column, concepts: list[str] | None) -> Column:
             u["value"],
             lambda f: F.struct(e["key"].alias("concept"), u["key"].alias("unit"),
                                f["end"].alias("end"), f["val"].alias("val"),
-                               f["form"].alias("form"), f["filed"].alias("filed"))))
+                               f["form"].alias("form"), f["filed"].alias("filed"),
+                               f["start"].alias("start"))))
         return F.flatten(present(per_unit))
 
     return F.flatten(present(F.transform(F.map_entries(entries), unit_facts)))
@@ -189,18 +190,19 @@ def _filing_docs(landed: DataFrame) -> DataFrame:
     return docs.withColumn("_gaap", F.from_json("body", FILINGS_PAYLOAD)["facts"]["us-gaap"])
 
 
-def parse_company_facts(landed: DataFrame, concepts: dict[str, str] = TRACKED_CONCEPTS) -> Parsed:
+def parse_company_facts(landed: DataFrame, concepts: dict[str, str] = TRACKED_CONCEPTS, starts: bool = False) -> Parsed:
     """One row per fact filed on an annual or quarterly form, of the ``concepts`` and under the metric names they map to.
 
     A kept fact with a missing or unparseable period end or value quarantines
-    its whole file; facts on other forms are dropped before that check.
+    its whole file; facts on other forms are dropped before that check.  With
+    ``starts``, ``start_date`` tells when a fact's period began (null if absent or bad).
     """
     docs = _filing_docs(landed)
     concept_map = F.create_map(*[x for k, v in concepts.items() for x in (F.lit(k), F.lit(v))])
     kept = F.filter(_facts_of(F.col("_gaap"), list(concepts)),
                     lambda f: f["form"].isin(TRACKED_FORMS))
     docs = docs.where(F.col("_keys").isNotNull()).withColumn("_facts", F.coalesce(
-        kept, F.array().cast("array<struct<concept:string,unit:string,end:string,val:string,form:string,filed:string>>")))
+        kept, F.array().cast("array<struct<concept:string,unit:string,end:string,val:string,form:string,filed:string,start:string>>")))
     bad = F.exists("_facts", lambda f: F.try_to_date(f["end"], "yyyy-MM-dd").isNull()
                    | f["val"].try_cast(FACT_VALUE).isNull())
     docs = docs.withColumn("_bad", bad)
@@ -213,6 +215,7 @@ def parse_company_facts(landed: DataFrame, concepts: dict[str, str] = TRACKED_CO
                     F.col("f.val").cast(FACT_VALUE).alias("value"),
                     F.col("f.unit").alias("unit"),
                     F.try_to_date("f.filed", "yyyy-MM-dd").alias("filed_date"),
+                    *([F.try_to_date("f.start", "yyyy-MM-dd").alias("start_date")] if starts else []),
                     "path", "fetched_at"))
     unreadable = with_keys(landed.where(F.col("feed") == "filings")).where(F.col("_keys").isNull())
     quarantine = _quarantine(docs.where(F.col("_bad")), F.lit("bad_fact")).unionByName(
