@@ -7,6 +7,7 @@ which are made from the words still on their way; a state branches into all edge
 is unchanged, and follows the one edge of its next letter otherwise.  Where only one word lies
 below an edge, the state ends at once; each edge also names the pairs of letters that may follow,
 so that states without a future are never written.  The states of a level are written before the next.
+The depth is a column, not a literal: all levels then run the same generated code, compiled once.
 """
 
 from __future__ import annotations
@@ -45,23 +46,26 @@ def near_words(words: DataFrame) -> DataFrame:
     word, other, letter = F.col("word"), F.col("candidate"), F.col("letter")
     # Each word grows into many states, so even a small table is dealt to all tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words.select("word", word.alias("candidate"), F.lit(False).alias("found")).repartition(tasks, "word").write.parquet(f"{at}/0")
-    depth, found = 0, []
+    words.select("word", word.alias("candidate"), F.lit(False).alias("found"), F.lit(0).alias("depth")).repartition(
+        tasks, "word").write.parquet(f"{at}/0")
+    depth, level, found = F.col("depth"), 0, []
+    one, two, rest_of = F.lit(1), F.lit(2), F.lit(1 << 30)
+    following = lambda c: F.substring(c, depth + 1, one)
+    after = lambda c: F.concat(F.lit(" "), F.substring(c, depth + 2, two), F.lit(" "))
+    begin = lambda c: F.substring(c, one, depth)
     while True:
-        states = spark.read.parquet(f"{at}/{depth}").where("not found")
+        states = spark.read.parquet(f"{at}/{level}").where("not found")
         if states.isEmpty():
             break
-        following = lambda c: F.substring(c, depth + 1, 1)
-        after = lambda c: F.concat(F.lit(" "), F.substring(c, depth + 2, 2), F.lit(" "))
-        edges = (states.where((word == other) & (F.length("word") > depth)).groupBy(F.substring("word", 1, depth + 1).alias("child"))
+        edges = (states.where((word == other) & (F.length("word") > depth)).groupBy(F.substring("word", one, depth + 1).alias("child"))
                  .agg(F.count("*").alias("below"), F.min("word").alias("only"), F.max(F.length("word") == depth + 1).alias("ends"),
                       F.array_join(F.collect_set(after(word)), "").alias("pairs"))
-                 .select(F.substring("child", 1, depth).alias("node"), following(F.col("child")).alias("letter"),
+                 .select(F.substring("child", one, F.length("child") - 1).alias("node"), F.substring("child", -1, 1).alias("letter"),
                          F.when(F.col("below") == 1, F.col("only")).alias("only"), "ends", "pairs"))
-        if depth < 2:  # at most one edge for each pair of letters
+        if level < 2:  # at most one edge for each pair of letters
             edges = F.broadcast(edges)
         same, only = word == other, F.col("only")
-        rest = lambda n, upto=1 << 30: F.substring("word", depth + n, upto)
+        rest = lambda n, upto=rest_of: F.substring("word", depth + n, upto)
 
         def step(candidate: Column, size: Column, ahead: Column) -> Column:
             """The state after this edge, if it ends in a word or may still do so."""
@@ -71,19 +75,19 @@ def near_words(words: DataFrame) -> DataFrame:
             return F.when(hit | alive, F.struct(candidate.alias("candidate"), hit.alias("found")))
 
         # A letter is inserted only before a different one, so that each result has one way to it.
-        begin, size = F.substring("word", 1, depth), F.length("word")
-        inserted = step(F.concat(begin, letter, rest(1)), size + 1, rest(1, 2))
+        size = F.length("word")
+        inserted = step(F.concat(begin("word"), letter, rest(1)), size + 1, rest(1, two))
         replaced = F.when((following(word) != "") & (letter > following(word)),
-                          step(F.concat(begin, letter, rest(2)), size, rest(2, 2)))
+                          step(F.concat(begin("word"), letter, rest(2)), size, rest(2, two)))
         unchanged = F.when(only.isNull(), F.struct(word.alias("candidate"), F.lit(False).alias("found")))
-        moved = (states.withColumn("node", F.substring("candidate", 1, depth)).join(edges, "node")
+        moved = (states.withColumn("node", begin("candidate")).join(edges, "node")
                  .where(same | (letter == following(other)))
-                 .select("word", F.explode(
-                     F.when(~same, F.array(step(other, F.length(other), F.substring(other, depth + 2, 2))))
+                 .select("word", "depth", F.explode(
+                     F.when(~same, F.array(step(other, F.length(other), F.substring(other, depth + 2, two))))
                      .when(letter == following(word), F.array(unchanged)).otherwise(F.array(inserted, replaced))).alias("to")))
-        depth += 1
-        moved.where("to is not null").select("word", "to.*").write.parquet(f"{at}/{depth}")
-        found.append(spark.read.parquet(f"{at}/{depth}").where("found").select("word", other.alias("near")))
+        level += 1
+        moved.where("to is not null").select("word", "to.*", (depth + 1).alias("depth")).write.parquet(f"{at}/{level}")
+        found.append(spark.read.parquet(f"{at}/{level}").where("found").select("word", other.alias("near")))
     pairs = reduce(DataFrame.unionByName, found) if found else words.select("word", word.alias("near")).limit(0)
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), word.alias("near")))
 
