@@ -1,12 +1,11 @@
 """Words one edit apart, found by walking a trie level by level.
 
-A state is a word and a candidate: the word itself as long as nothing was changed, or the word
-with one letter replaced or inserted.  At level d the first d letters of every candidate are
-known to begin some word.  Each level joins the states with the trie's edges at that depth,
-which are made from the words still on their way; a state branches into all edges if its word
-is unchanged, and follows the one edge of its next letter otherwise.  Where only one word lies
-below an edge, the state ends at once; each edge also names the pairs of letters that may follow,
-so that states without a future are never written.  The states of a level are written before the next.
+A state is a word and a candidate, which is the word with one letter replaced or inserted.  At
+level d the first d letters of every candidate are known to begin some word.  Each level joins
+the states, and the words themselves, with the trie's edges at that depth: a state follows the
+edge of its next letter, and a word branches into the edges of all others.  An edge also names
+the letters after it, so the join makes only states that have a future.  Where one word alone
+lies beyond an edge, the state ends at once.  The states of a level are written before the next.
 The depth is a column, not a literal: all levels then run the same generated code, compiled once.
 """
 
@@ -22,6 +21,7 @@ from stockyard.llm.text import whole_text
 from stockyard.session import scratch_dir
 
 LETTERS = r"A-Za-zÀ-ÿ"
+AHEAD = 4  # letters that an edge names beyond its own
 
 
 def letter_runs(docs: DataFrame, text: str = "text", least_length: int = 1) -> DataFrame:
@@ -43,51 +43,44 @@ def near_words(words: DataFrame) -> DataFrame:
     nulls.  The number of levels is the length of the longest beginning that two words share.
     """
     spark, at = words.sparkSession, scratch_dir(words.sparkSession, "spelling")
-    word, other, letter = F.col("word"), F.col("candidate"), F.col("letter")
+    word, letter, depth, one = F.col("word"), F.col("letter"), F.col("depth"), F.lit(1)
+    begin = lambda c, more=0: F.substring(c, one, depth + more)
+    rest = lambda c, n, upto=1 << 30: F.substring(c, depth + n, F.lit(upto))
+
+    def ask(c: str, how: str, after: int) -> Column:
+        """What to look up: ``c`` up to here, a letter in some relation to its next one, and what follows."""
+        return F.struct(F.lit(how).alias("how"), begin(c).alias("node"), rest(c, 1, 1).alias("own"),
+                        rest(c, after, AHEAD).alias("ahead"), rest(c, after).alias("tail"))
+
     # Each word grows into many states, so even a small table is dealt to all tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words.select("word", word.alias("candidate"), F.lit(False).alias("found"), F.lit(0).alias("depth")).repartition(
-        tasks, "word").write.parquet(f"{at}/0")
-    depth, level, found = F.col("depth"), 0, []
-    one, two, rest_of = F.lit(1), F.lit(2), F.lit(1 << 30)
-    following = lambda c: F.substring(c, depth + 1, one)
-    after = lambda c: F.concat(F.lit(" "), F.substring(c, depth + 2, two), F.lit(" "))
-    begin = lambda c: F.substring(c, one, depth)
+    words.select("word", F.lit(0).alias("depth")).repartition(tasks, "word").write.parquet(f"{at}/words0")
+    level, states, found = 0, None, []
     while True:
-        states = spark.read.parquet(f"{at}/{level}").where("not found")
-        if states.isEmpty():
+        here = spark.read.parquet(f"{at}/words{level}")
+        if here.isEmpty():
             break
-        edges = (states.where((word == other) & (F.length("word") > depth)).groupBy(F.substring("word", one, depth + 1).alias("child"))
-                 .agg(F.count("*").alias("below"), F.min("word").alias("only"), F.max(F.length("word") == depth + 1).alias("ends"),
-                      F.array_join(F.collect_set(after(word)), "").alias("pairs"))
-                 .select(F.substring("child", one, F.length("child") - 1).alias("node"), F.substring("child", -1, 1).alias("letter"),
-                         F.when(F.col("below") == 1, F.col("only")).alias("only"), "ends", "pairs"))
-        if level < 2:  # at most one edge for each pair of letters
-            edges = F.broadcast(edges)
-        same, only = word == other, F.col("only")
-        rest = lambda n, upto=rest_of: F.substring("word", depth + n, upto)
-
-        def step(candidate: Column, size: Column, ahead: Column) -> Column:
-            """The state after this edge, if it ends in a word or may still do so."""
-            here = size == depth + 1
-            hit = F.when(only.isNotNull(), (F.length(only) == size) & (candidate == only)).otherwise(here & F.col("ends"))
-            alive = only.isNull() & ~here & F.contains("pairs", F.concat(F.lit(" "), ahead, F.lit(" ")))
-            return F.when(hit | alive, F.struct(candidate.alias("candidate"), hit.alias("found")))
-
+        longer = here.where(F.length("word") > depth)
+        edges = (longer.groupBy("depth", begin("word").alias("node"), rest("word", 1, 1).alias("letter"), rest("word", 2, AHEAD).alias("ahead"))
+                 .agg(F.count("*").alias("below"), F.min("word").alias("only"),
+                      F.max(F.length("word") == depth + 1 + AHEAD).alias("ends")))
         # A letter is inserted only before a different one, so that each result has one way to it.
-        size = F.length("word")
-        inserted = step(F.concat(begin("word"), letter, rest(1)), size + 1, rest(1, two))
-        replaced = F.when((following(word) != "") & (letter > following(word)),
-                          step(F.concat(begin("word"), letter, rest(2)), size, rest(2, two)))
-        unchanged = F.when(only.isNull(), F.struct(word.alias("candidate"), F.lit(False).alias("found")))
-        moved = (states.withColumn("node", begin("candidate")).join(edges, "node")
-                 .where(same | (letter == following(other)))
-                 .select("word", "depth", F.explode(
-                     F.when(~same, F.array(step(other, F.length(other), F.substring(other, depth + 2, two))))
-                     .when(letter == following(word), F.array(unchanged)).otherwise(F.array(inserted, replaced))).alias("to")))
+        asks = here.select("word", F.inline(F.array(ask("word", "replace", 2), ask("word", "insert", 1))))
+        if states is not None:
+            asks = asks.unionByName(states.where("not found").select("word", F.inline(F.array(ask("candidate", "follow", 2)))))
+        fits = (F.when(F.col("how") == "follow", letter == F.col("own")).when(F.col("how") == "insert", letter != F.col("own"))
+                .otherwise((F.col("own") != "") & (letter > F.col("own"))))
+        candidate = F.concat("node", "letter", "tail")
+        alone, last = F.col("below") == 1, F.length("tail") == AHEAD
+        moved = asks.join(edges, ["node", "ahead"]).where(fits & F.when(alone, candidate == F.col("only")).otherwise(~last | F.col("ends")))
         level += 1
-        moved.where("to is not null").select("word", "to.*", (depth + 1).alias("depth")).write.parquet(f"{at}/{level}")
-        found.append(spark.read.parquet(f"{at}/{level}").where("found").select("word", other.alias("near")))
+        moved.select("word", candidate.alias("candidate"), (alone | last).alias("found"), (depth + 1).alias("depth")).write.parquet(f"{at}/{level}")
+        states = spark.read.parquet(f"{at}/{level}")
+        found.append(states.where("found").select("word", F.col("candidate").alias("near")))
+        # A word goes on as long as another one begins like it.
+        shared = longer.groupBy(begin("word", 1).alias("child")).count().where("count > 1").select("child")
+        longer.withColumn("child", begin("word", 1)).join(shared, "child", "left_semi").select(
+            "word", (depth + 1).alias("depth")).write.parquet(f"{at}/words{level}")
     pairs = reduce(DataFrame.unionByName, found) if found else words.select("word", word.alias("near")).limit(0)
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), word.alias("near")))
 
