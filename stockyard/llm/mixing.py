@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.llm.columns import set_aside
 from stockyard.llm.text import whole_text, words
 from stockyard.session import scratch_dir
 
@@ -59,9 +60,9 @@ def mix(docs: DataFrame, weigh=repeating_weights, max_epochs: float = 3.0, share
     the rows alone, so reruns agree.  A column already named ``mix`` is replaced.
     """
     spark = docs.sparkSession
+    docs, names = set_aside(docs, "mix", text, source, doc_id)
     slot = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(SLOTS))
-    sized = docs.select(*[c for c in docs.columns if c.lower() != "mix"],
-                        F.size(words(whole_text(text))).cast("long").alias("_size"), slot.alias("_slot"))
+    sized = docs.select("*", F.size(words(whole_text(text))).cast("long").alias("_size"), slot.alias("_slot"))
     slots = sized.groupBy(F.col(source).alias("source"), "_slot").agg(F.sum("_size").alias("_words"))
     at = f"{scratch_dir(spark, 'mix')}"
     slots.write.parquet(f"{at}/slots")
@@ -90,8 +91,8 @@ def mix(docs: DataFrame, weigh=repeating_weights, max_epochs: float = 3.0, share
     more = F.when(F.col("_whole") >= max_epochs, 0).otherwise(more)
     taken = (F.col("_whole") * size + more).cast("long")
     return sized.join(plan, F.col(source).eqNullSafe(F.col("_from")), "left").select(
-        *[c for c in sized.columns if c not in ("_size", "_slot")],
-        F.struct(size.alias("size"), "source_size", "target", taken.alias("taken")).alias("mix"))
+        *docs.columns,
+        F.struct(size.alias("size"), "source_size", "target", taken.alias("taken")).alias("mix")).withColumnsRenamed(names)
 
 
 def repeat(mixed: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.columns import set_aside
 from stockyard.llm.text import BLANKS, let, whole_text, words
 
-# The commonest function words of English, French, Spanish and German.
+# The commonest function words of these languages, in this order.
+LANGUAGES = ("en", "fr", "es", "de")
 STOP_WORDS = """
 a and are as at be by for from has he in is it of on or that the this to was were which with
 au ce dans des du elle en est et il la le les mais ne on ou par pas pour que qui se sur un une
@@ -111,14 +113,21 @@ def _passes(rule: Rule, value: Column) -> Column:
 
 
 def judge(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple[Rule, ...] = RULES,
-          text: str = "text") -> DataFrame:
+          text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with one more column ``quality``: the measures, ``base_failed``, ``kept`` and
     ``broken``, the names of the broken rules.
 
     Null and white-space texts have no word, so they break the first base rule.  Rows are
     judged one by one: repeated rows and ids get the same verdict.  A column of ``docs``
     that is already named ``quality`` is replaced.
+
+    If there is a column ``lang`` of language codes (``en``, ``en-GB``), the share of function
+    words counts only for texts in one of ``LANGUAGES`` or without a code.
     """
+    docs, names = set_aside(docs, "quality", text, lang)
+    listed = F.lit(True)
+    if lang.lower() in [c.lower() for c in docs.columns]:
+        listed = F.coalesce(F.lower(F.get(F.split(lang, "[-_]"), F.lit(0))).isin(*LANGUAGES), F.lit(True))
     m = F.col("_measures")
     values = {
         "n_words": m["n_words"],
@@ -126,13 +135,13 @@ def judge(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple[Rul
         "mean_word_chars": _ratio(m, "word_chars", "n_words"),
         "symbol_ratio": _ratio(m, "n_symbols", "word_chars"),
         "dup_line_ratio": _ratio(m, "n_dup_lines", "n_lines"),
-        "stop_word_ratio": _ratio(m, "n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(listed, _ratio(m, "n_stop_words", "n_words")),  # null breaks no rule
     }
     broken = lambda table: F.array_compact(F.array(*[
         F.when(~_passes(r, values[r.measure]), F.lit(r.name)) for r in table]))
     failed = F.size(broken(base)) > 0
     return with_measures(docs, text).select(
-        *[c for c in docs.columns if c.lower() != "quality"],
+        *docs.columns,
         F.struct(m.alias("measures"), failed.alias("base_failed"),
                  (~failed & (F.size(broken(rules)) == 0)).alias("kept"),
-                 F.concat(broken(base), broken(rules)).alias("broken")).alias("quality"))
+                 F.concat(broken(base), broken(rules)).alias("broken")).alias("quality")).withColumnsRenamed(names)

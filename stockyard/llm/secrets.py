@@ -15,6 +15,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.columns import set_aside
 from stockyard.llm.text import before, let, whole_text
 from stockyard.session import scratch_dir
 
@@ -178,6 +179,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, text: s
     A rule's matches are its leftmost non-overlapping ones; those of different rules may
     overlap.  A column already named ``secrets`` is replaced.
     """
+    docs, names = set_aside(docs, "secrets", text, doc_id)
     body = whole_text(text)
 
     def named(rule: SecretRule, rank: int) -> Column:
@@ -187,8 +189,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, text: s
     found = [named(rule, rank) for rank, rule in enumerate(rules)]
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,name:string>>")
     return _open(docs, rules, text, doc_id).select(
-        *[c for c in docs.columns if c.lower() != "secrets"],
-        F.sort_array(F.concat(*[F.coalesce(x, none) for x in found])).alias("secrets"))
+        *docs.columns, F.sort_array(F.concat(*[F.coalesce(x, none) for x in found])).alias("secrets")).withColumnsRenamed(names)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, text: str = "text",
@@ -197,8 +198,9 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, text:
 
     All rows stay, null texts as null; rules are applied in turn, each to what the last left.
     """
+    docs, names = set_aside(docs, None, text, doc_id)
     opened = _open(docs, rules, text, doc_id)
     for rule in rules:
         body = F.col(text)
         opened = opened.withColumn(text, F.when(_tried(rule, body), _redacted(body, rule)).otherwise(body))
-    return opened.select(*docs.columns)
+    return opened.select(*docs.columns).withColumnsRenamed(names)

@@ -5,14 +5,16 @@ all.  A document can only be similar to a member of a group whose shingles cover
 its own, so only such groups are opened and their members compared.
 
 Most documents have no similar one, which the ``SKETCH`` smallest shingle hashes of each show:
-two sets with a Jaccard similarity of 0.75 share 24 of 32 on average, and less than ``SEEN`` of
-them once in some 800,000 such pairs.  Sets of no more shingles than that are compared by all
+two sets with a Jaccard similarity of 0.75 share 24 of 32 on average, and less than 12 of
+them once in some 700,000 such pairs.  Other similarities ask for another number of shared ones,
+missed as rarely; where no number is safe, all documents go on.  Sets of no more shingles than that are compared by all
 of them.  Only for documents with as many shared is the matrix made, from whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from stockyard.llm.batches import text_slices, word_codes
 from stockyard.llm.components import connected_components
 from stockyard.session import scratch_dir
 
-SKETCH, SEEN = 32, 12
+SKETCH, MISSED = 32, 1.5e-6
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,6 +37,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def surely_shared(least: int) -> int:
+    """How many sketch hashes two sets share at a similarity of ``least`` percent, but for a chance of ``MISSED``."""
+    chance, p = 0.0, least / 100
+    for k in range(SKETCH):
+        chance += comb(SKETCH, k) * p ** k * (1 - p) ** (SKETCH - k)
+        if chance > MISSED:
+            return k
+    return SKETCH
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles, and where each text's begin."""
     codes, at, known = word_codes(texts)
@@ -139,10 +151,12 @@ def similar_documents(docs: DataFrame, width: int = 5, least: int = 75, text: st
         F.col("doc").alias("a"), F.col("first").alias("b"))
 
     # Sketches tell which documents may have a similar one; these are then known by whole sets.
-    token = same.select(F.col("first").alias("doc"), "n", F.explode("tokens").alias("token"))
-    often = token.groupBy("token").count().where("count > 1").select("token")
-    maybe = kept(token.join(often, "token").groupBy("doc", "n").count().where(
-        F.col("count") >= F.least(F.ceil(F.col("n") * least / 100), F.lit(SEEN))).select("doc"), "maybe")
+    maybe, seen = same.select(F.col("first").alias("doc")), surely_shared(least)
+    if seen:
+        token = same.select(F.col("first").alias("doc"), "n", F.explode("tokens").alias("token"))
+        often = token.groupBy("token").count().where("count > 1").select("token")
+        maybe = kept(token.join(often, "token").groupBy("doc", "n").count().where(
+            F.col("count") >= F.least(F.ceil(F.col("n") * least / 100), F.lit(seen))).select("doc"), "maybe")
     sets = kept(_sets(docs.join(maybe, "doc", "left_semi"), width).dropDuplicates(["doc"]), "sets")
     token = sets.select("doc", F.size("hashes").alias("n"), F.explode("hashes").alias("token"))
     index = kept(_rare(token, F.ceil(F.col("n") * least / 100).cast("int")), "index")

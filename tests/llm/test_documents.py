@@ -233,3 +233,36 @@ def test_no_branch_of_a_rule_is_demanded_of_all():
     assert secrets.trigram_query("(foo12|abcd?e?f?g?h?i?j?xyz)") == []
     (needed,) = secrets.trigram_query("(foo|bar)")
     assert sorted(map(sorted, needed)) == [["bar"], ["foo"]]
+
+
+def test_other_columns_may_have_any_name(spark, rows):
+    """Names that the operations use themselves, and one with a dot, pass through unharmed."""
+    extra = ["target", "source_size", "_size", "_slot", "_border", "_text", "_words", "_measures", "_rules", "_key", "key", "low", "a.b"]
+    plain = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clashing = spark.createDataFrame([(*r, *extra) for r in rows], plain.schema.fieldNames() + extra)
+    for operation, result in ((mixing.mix, "mix"), (quality_rules.judge, "quality"), (secrets.find_secrets, "secrets"),
+                              (secrets.redact_secrets, "text")):
+        got = operation(clashing)
+        assert got.columns[:3 + len(extra)] == clashing.columns
+        assert all(tuple(r)[3:3 + len(extra)] == tuple(extra) for r in got.collect())
+        assert Counter(map(repr, got.select("doc_id", result).collect())) == Counter(
+            map(repr, operation(plain).select("doc_id", result).collect()))
+
+
+def test_function_words_count_only_where_they_are_known(spark):
+    text = " ".join(f"слово{i}" for i in range(80))
+    made = spark.createDataFrame([(1, text, "ru"), (2, text, "en-GB"), (3, text, None)], "doc_id long, text string, lang string")
+    assert dict(quality_rules.judge(made).select("doc_id", "quality.kept").collect()) == {1: True, 2: False, 3: False}
+    assert not quality_rules.judge(made.drop("lang")).where("quality.kept").count()
+
+
+def test_low_similarities_are_found(spark):
+    """Forty pairs of a long text and a part of it, which share 32 % of their shingles."""
+    made = []
+    for k in range(40):
+        w = [f"w{k}x{i}" for i in range(304)]
+        made += [(2 * k, " ".join(w)), (2 * k + 1, " ".join(w[:100]))]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    got = dict(shingle_join.similar_documents(docs, least=30).select("doc_id", "component_id").collect())
+    assert got == {i: i - i % 2 for i, _ in made}
+    assert [shingle_join.surely_shared(p) for p in (30, 75)] == [0, 12]
