@@ -1,13 +1,16 @@
 """Data-quality checks: each returns its violating rows (or counts).
 
 A check passes when it returns nothing.  ``quality_report`` runs the full
-suite declared for the staged tables, the intermediate model and the marts,
-one aggregation pass per model for the null checks.
+suite declared for the staged tables, the intermediate model and the marts.
+What a row alone can violate is counted in one pass per model, or already while
+the model is written (``row_failures`` with ``DataFrame.observe``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import title_case
@@ -32,6 +35,12 @@ NOT_NULL_COLUMNS = {
 }
 
 
+NEGATIVE_PRICE = "open_price < 0 or high < 0 or low < 0 or close_price < 0"
+NEGATIVE_VOLUME = "volume < 0"
+HIGH_BELOW_LOW = "high < low"
+NO_CUMULATIVE_BASE = "close_price is not null and cumulative_return is null"
+
+
 def null_counts(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
     """(model, column_name, failures) for each column, in one pass over ``df``."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
@@ -79,22 +88,19 @@ def check_accepted_values(dim_metadata: DataFrame, accepted: list[str] | None =
 
 
 def negative_prices(prices: DataFrame) -> DataFrame:
-    cond = ((F.col("open_price") < 0) | (F.col("high") < 0) | (F.col("low") < 0)
-            | (F.col("close_price") < 0))
-    return prices.where(F.coalesce(cond, F.lit(False))).select(*PRICE_COLUMNS)
+    return prices.where(NEGATIVE_PRICE).select(*PRICE_COLUMNS)
 
 
 def negative_volume(prices: DataFrame) -> DataFrame:
-    return prices.where(F.col("volume") < 0).select(*PRICE_COLUMNS)
+    return prices.where(NEGATIVE_VOLUME).select(*PRICE_COLUMNS)
 
 
 def high_below_low(prices: DataFrame) -> DataFrame:
-    return prices.where(F.col("high") < F.col("low")).select(*PRICE_COLUMNS)
+    return prices.where(HIGH_BELOW_LOW).select(*PRICE_COLUMNS)
 
 
 def cumulative_base(performance: DataFrame) -> DataFrame:
-    return (performance.where(F.col("close_price").isNotNull() & F.col("cumulative_return").isNull())
-            .select("symbol", "date", "close_price"))
+    return performance.where(NO_CUMULATIVE_BASE).select("symbol", "date", "close_price")
 
 
 def repeated_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]] | None = None) -> DataFrame:
@@ -138,19 +144,49 @@ SUITE_NOT_NULL = {
     "macro_stock_context": ["symbol", "date", "sector", "daily_return", "close_price"],
     "sentiment_vs_returns": ["symbol", "date", "avg_sentiment_score", "headline_count"],
 }
+# Conditions that no row of a model may meet, by the name of the check.
+SUITE_ROWS = {
+    "stg_stock_prices": {"no_negative_prices": NEGATIVE_PRICE, "volume_not_negative": NEGATIVE_VOLUME,
+                         "high_gte_low": HIGH_BELOW_LOW},
+    "daily_performance": {"cumulative_return_base": NO_CUMULATIVE_BASE},
+}
 # Checks that fail on valid data (each symbol's first return; one article
 # under two symbols), reported as warnings.
 WARN_ONLY = {("macro_stock_context", "not_null", "daily_return"),
              ("stg_news_sentiment", "unique", "url")}
 
 
-def quality_report(models: dict[str, DataFrame]) -> DataFrame:
+def row_failures(model: str) -> dict[str, Column]:
+    """The number of rows of ``model`` that violate each check of single rows.
+
+    Names are those of the check and, after a blank, of the column.  The counts may be
+    aggregated, or observed while the model is written.
+    """
+    nulls = {f"not_null {c}": F.col(c).isNull() for c in SUITE_NOT_NULL[model]}
+    rows = {check: F.expr(condition) for check, condition in SUITE_ROWS.get(model, {}).items()}
+    return {name: F.count(F.when(bad, 1)).alias(name) for name, bad in (nulls | rows).items()}
+
+
+def _row_checks(model: str, df: DataFrame, counted: dict[str, int] | None) -> DataFrame:
+    """(model, check, column_name, failures) from ``counted``, or else from one pass over ``df``."""
+    failures = row_failures(model)
+    if counted is None:
+        counts = df.agg(*failures.values())
+    else:
+        counts = df.sparkSession.range(1).select(*[F.lit(counted[name]).cast("long").alias(name) for name in failures])
+    rows = [F.struct(F.lit(name.partition(" ")[0]).alias("check"),
+                     F.lit(name.partition(" ")[2] or None).cast("string").alias("column_name"),
+                     F.col(f"`{name}`").alias("failures")) for name in failures]
+    return counts.select(F.lit(model).alias("model"), F.inline(F.array(*rows)))
+
+
+def quality_report(models: dict[str, DataFrame], counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """All checks as (model, check, column_name, failures, severity, passed).
 
-    ``models`` maps the names in ``SUITE_NOT_NULL`` to DataFrames.
+    ``models`` maps the names in ``SUITE_NOT_NULL`` to DataFrames.  ``counted`` has the
+    ``row_failures`` of models for which they are known; those aren't read for them again.
     """
-    nn = check_not_null(models, SUITE_NOT_NULL).select(
-        "model", F.lit("not_null").alias("check"), "column_name", "failures")
+    counted = counted or {}
 
     def count_row(model, check, column, df):
         return df.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -158,9 +194,8 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
             F.lit(column).cast("string").alias("column_name"), "failures")
 
     meta, perf = models["stg_company_metadata"], models["daily_performance"]
-    prices = models["stg_stock_prices"]
     parts = [
-        nn,
+        *[_row_checks(m, models[m], counted.get(m)) for m in SUITE_NOT_NULL],
         count_row("stg_company_metadata", "unique", "symbol",
                   duplicated_values("stg_company_metadata", meta, "symbol")),
         count_row("stg_news_sentiment", "unique", "url",
@@ -175,14 +210,8 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
         count_row("stg_company_metadata", "accepted_values", "sector",
                   meta.where(F.col("sector").isNotNull() & ~F.col("sector").isin(ACCEPTED_SECTORS))
                   .select("sector").distinct()),
-        count_row("stg_stock_prices", "no_negative_prices", None, negative_prices(prices)),
-        count_row("stg_stock_prices", "volume_not_negative", None, negative_volume(prices)),
-        count_row("stg_stock_prices", "high_gte_low", None, high_below_low(prices)),
-        count_row("daily_performance", "cumulative_return_base", None, cumulative_base(perf)),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = reduce(DataFrame.unionByName, parts)
     warn = F.lit(False)
     for m, c, col in WARN_ONLY:
         warn = warn | ((F.col("model") == m) & (F.col("check") == c) & (F.col("column_name") == col))

@@ -268,10 +268,11 @@ def staging_views(store: TableStore, loaded_at=None) -> dict[str, DataFrame]:
     }
 
 
-def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
+def build_marts(store: TableStore, loaded_at=None, counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Staging views, the enriched model (rebuilt), the performance mart
     (refreshed incrementally) and the other marts (rebuilt); returns the
-    row count of every model."""
+    row count of every model.  Rows of rebuilt marts are checked while they are
+    written; the violations are put in ``counted``, by mart, for the quality report."""
     spark, meta, staged = store.spark, store.read("dim_metadata"), staging_views(store, loaded_at)
     for name, view in staged.items():
         view.createOrReplaceTempView(name)
@@ -279,11 +280,16 @@ def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
     enriched = store.read("prices_enriched")
     refresh_daily_performance(store, enriched)
     performance = store.read("daily_performance")
-    store.rebuild("sector_volume_summary", marts.sector_volume_summary(enriched))
-    store.rebuild("fundamental_metrics", marts.fundamental_metrics(store.read("fundamentals"), meta))
-    store.rebuild("macro_stock_context", marts.macro_stock_context(performance, store.read("macros")))
-    store.rebuild("sentiment_vs_returns",
-                  marts.sentiment_vs_returns(store.read("news_sentiment"), performance))
+    rebuilt = {
+        "sector_volume_summary": marts.sector_volume_summary(enriched),
+        "fundamental_metrics": marts.fundamental_metrics(store.read("fundamentals"), meta),
+        "macro_stock_context": marts.macro_stock_context(performance, store.read("macros")),
+        "sentiment_vs_returns": marts.sentiment_vs_returns(store.read("news_sentiment"), performance),
+    }
+    for name, mart in rebuilt.items():
+        failures = store.rebuild(name, mart, measures=quality.row_failures(name))
+        if counted is not None:
+            counted[name] = failures
     names = ["prices_enriched", "daily_performance", "sector_volume_summary",
              "fundamental_metrics", "macro_stock_context", "sentiment_vs_returns"]
     counts = [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("model"), "rows")
@@ -296,13 +302,13 @@ def build_marts(store: TableStore, loaded_at=None) -> DataFrame:
     return out
 
 
-def run_quality_report(store: TableStore) -> DataFrame:
-    """All data checks over the stored tables and marts."""
+def run_quality_report(store: TableStore, counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """All data checks over the stored tables and marts; ``counted`` is what ``build_marts`` found just before."""
     models = staging_views(store)
     for n in ["prices_enriched", "daily_performance", "sector_volume_summary",
               "fundamental_metrics", "macro_stock_context", "sentiment_vs_returns"]:
         models[n] = store.read(n)
-    store.rebuild("quality_report", quality.quality_report(models))
+    store.rebuild("quality_report", quality.quality_report(models, counted))
     return store.read("quality_report")
 
 
@@ -312,8 +318,9 @@ def daily_run(store: TableStore, landed: DataFrame, lexicon: DataFrame, loaded_a
     ingest_fundamentals(store, landed)
     ingest_macros(store, landed)
     ingest_news(store, landed, lexicon)
-    build_marts(store, loaded_at)
-    return run_quality_report(store)
+    counted: dict[str, dict[str, int]] = {}
+    build_marts(store, loaded_at, counted)
+    return run_quality_report(store, counted)
 
 
 def backfill_by_fetch_day(store: TableStore, landed: DataFrame) -> DataFrame:

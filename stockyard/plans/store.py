@@ -26,7 +26,7 @@ from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -251,17 +251,25 @@ class TableStore:
         self._join_changes(name)
         self._write(name, self._with_part(name, df), self.path(name), "append")
 
-    def rebuild(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Replace the whole table by ``df`` (which may read the table itself)."""
+    def rebuild(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
+                measures: dict[str, Column] | None = None) -> dict[str, int]:
+        """Replace the whole table by ``df`` (which may read the table itself).
+
+        ``measures`` are aggregates of its rows, taken in the pass that writes them and returned.
+        """
         staged = self._with_part(name, df)
         if sort_by:
             staged = staged.sortWithinPartitions(*sort_by)
+        seen = Observation()
+        if measures:  # last in the plan, so that a task run again for a lost executor counts once
+            staged = staged.observe(seen, *[m.alias(k) for k, m in measures.items()])
         if not self.exists(name):
             self._write(name, staged, self.path(name), "overwrite")
-            return
-        stage = self._staging(name)
-        staged.write.parquet(stage)
-        self._commit(name, WHOLE + stage.rpartition("/")[2], sort_by)
+        else:
+            stage = self._staging(name)
+            staged.write.parquet(stage)
+            self._commit(name, WHOLE + stage.rpartition("/")[2], sort_by)
+        return seen.get if measures else {}
 
     def _commit(self, name: str, mark: str, sort_by: list[str] | None = None) -> None:
         """From the note on, the staged write counts, even if this process ends."""

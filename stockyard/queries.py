@@ -498,8 +498,9 @@ def check_table_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the marts into a fresh store, then run every data check."""
     t, store = _seeded_store(spark, base_dir, "quality_report", ALL_TABLES)
-    jobs.build_marts(store)
-    return jobs.run_quality_report(store)
+    counted: dict[str, dict[str, int]] = {}
+    jobs.build_marts(store, counted=counted)
+    return jobs.run_quality_report(store, counted)
 
 
 # ---- exports and bulk loads --------------------------------------------------------------

@@ -138,3 +138,16 @@ def test_ingest_records_documents_without_data(spark, scratch, tables):
     jobs.ingest_news(store, landed, tables.lexicon)
     assert {(r.feed, r.reason) for r in store.read("quarantine").collect()} == {
         (feed, "unreadable") for feed in ("prices", "macro", "news")}
+
+
+def test_checks_during_the_write_equal_those_of_a_second_read(spark, scratch, odd_dir):
+    """For new, rewritten and empty marts; the stored tables hold nulls and repeated rows."""
+    store, tables = TableStore(spark, scratch), Tables(spark, odd_dir)
+    jobs.seed_from(store, tables, ["stock_prices", "dim_metadata", "fundamentals", "macros"])
+    store.seed("news_sentiment", tables.news_sentiment.where("false"))
+    for _ in range(2):
+        counted = {}
+        jobs.build_marts(store, counted=counted)
+        assert len(counted) == 4 and counted["sentiment_vs_returns"]["not_null symbol"] == 0
+        known = as_rows(jobs.run_quality_report(store, counted))
+        assert known == as_rows(jobs.run_quality_report(store)) and sum(known.values()) == 61
