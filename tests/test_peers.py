@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from stockyard.operators.peers import peer_correlations
+from stockyard.operators.peers import paired_blocks, peer_correlations
 from stockyard.plans import marts
 from stockyard.sources.tables import Tables
 
@@ -29,3 +29,8 @@ def test_peers_equal_all_pairs(spark, odd_dir):
             expected[one, rank] = (other, days, pytest.approx(r, abs=1e-9))
     got = {(r.symbol, r.peer_rank): (r.peer, r.common_days, r.correlation) for r in peer_correlations(enriched, block=7).collect()}
     assert got == expected and got
+
+
+def test_series_sent_grow_with_the_symbols_not_their_square(spark):
+    sent = [paired_blocks(spark.range(n).selectExpr("concat('S', id) symbol"), n).count() for n in (600, 6000)]
+    assert sent[1] == 10 * sent[0]
