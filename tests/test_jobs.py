@@ -12,6 +12,7 @@ from stockyard.sources.feeds import parse_prices
 from stockyard.sources.landed import latest_snapshots
 from stockyard.sources.tables import Tables
 from tests.compare import rows_of
+from tests.helpers import day, prices_df
 
 
 def as_rows(df):
@@ -151,3 +152,30 @@ def test_checks_during_the_write_equal_those_of_a_second_read(spark, scratch, od
         assert len(counted) == 4 and counted["sentiment_vs_returns"]["not_null symbol"] == 0
         known = as_rows(jobs.run_quality_report(store, counted))
         assert known == as_rows(jobs.run_quality_report(store)) and sum(known.values()) == 61
+
+
+def test_refresh_leaves_old_rows_unshuffled(spark, scratch):
+    """The ends of the stored series are sent to the model's rows, which are far more, not the other way round."""
+    store, plans = TableStore(spark, scratch), []
+    prices = prices_df(spark, [(f"S{s}", n, 10 + (s * n) % 7, 100) for s in range(20) for n in range(300)])
+    store.seed("stock_prices", prices)
+    store.seed("dim_metadata", spark.createDataFrame([], "symbol string, company_name string, sector string"))
+    jobs.refresh_enriched(store)
+    enriched = store.read("prices_enriched")
+    jobs.refresh_daily_performance(store, enriched.where(F.col("date") < day(299)))
+    freeze = store.freeze
+
+    def watched(name, frame):
+        if name == "mart_batch":
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return freeze(name, frame)
+
+    store.freeze = watched
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        jobs.refresh_daily_performance(store, enriched)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert store.read("daily_performance").count() == 20 * 300
