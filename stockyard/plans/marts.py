@@ -291,46 +291,33 @@ def sentiment_vs_returns(news: DataFrame, performance: DataFrame) -> DataFrame:
         "headline_count", "sector", "daily_return", "close_price", "next_day_return")
 
 
-# A bar's date with its own and the next bar's six-place return.
-BAR_INFO_TYPE = "struct<trade_date:date,ret:decimal(20,6),next_ret:decimal(20,6)>"
-
-
 def news_next_trading_day(news: DataFrame, prices: DataFrame) -> DataFrame:
     """Headlines assigned to the symbol's first bar on or after their date.
 
-    News is first reduced to one row per symbol and day, then ordered with
-    the symbol's bars; each bar row carries its own and the next bar's
-    return, and the next bar is found with a running ``last(..., ignorenulls)``
-    over the series in reverse date order (linear in the series length), so
-    no join back to the bars is needed.
+    News is first reduced to one row per symbol and day.  Then bars and news
+    days are dealt by symbol and put in order of date once.  What a bar is
+    assigned is what has been published up to it less what had been up to the
+    bar before, so no row looks ahead and nothing is joined or sorted again.
     Rows with no later bar are dropped.
     """
-    daily = news_daily(news)
-    bars = daily_bars(prices)
-    rets = bars.select("symbol", "date", "close_price",
-                       F.lag("close_price").over(by_symbol()).alias("_prev"))
-    rets = rets.select("symbol", "date", ratio_change("close_price", "_prev", 6).alias("ret"))
-    rets = rets.withColumn("next_ret", F.lead("ret").over(by_symbol()))
-    bar_info = F.struct(F.col("date").alias("trade_date"), F.col("ret"), F.col("next_ret"))
-    events = (daily.select("symbol", "date", "headline_count", "score_sum",
-                           F.lit(None).cast(BAR_INFO_TYPE).alias("_bar"), F.lit(0).alias("_is_bar"))
-              .unionByName(rets.select("symbol", "date",
-                                       F.lit(None).cast("bigint").alias("headline_count"),
-                                       F.lit(None).cast("decimal(25,4)").alias("score_sum"),
-                                       bar_info.alias("_bar"), F.lit(1).alias("_is_bar"))))
-    # Scanning backwards in time, the next bar on or after a news day is the last
-    # bar seen so far; a running frame keeps this linear in the series length.
-    # On a shared date the bar comes first in this order, so the news row sees it.
-    behind = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("_is_bar")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    assigned = (events.withColumn("_next", F.last("_bar", ignorenulls=True).over(behind))
-                .where((F.col("_is_bar") == 0) & F.col("_next").isNotNull()))
-    per_day = assigned.groupBy("symbol", F.col("_next.trade_date").alias("trade_date")).agg(
-        F.sum("headline_count").alias("headline_count"), F.sum("score_sum").alias("score_sum"),
-        F.first("_next.ret").alias("same_day_return"), F.first("_next.next_ret").alias("next_day_return"))
-    return per_day.select("symbol", "trade_date", "headline_count",
-                          exact_mean("score_sum", "headline_count").alias("avg_sentiment_score"),
-                          "same_day_return", "next_day_return")
+    daily = news.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("headline_count"), F.count("sentiment_score").alias("_scores"), F.sum("sentiment_score").alias("score_sum"))
+    published = ["headline_count", "_scores", "score_sum"]
+    bars = prices.select("symbol", "date", F.struct("volume", "close_price", "open_price", "high", "low").alias("_bar"))
+    days = (daily.unionByName(bars, allowMissingColumns=True).repartition("symbol").groupBy("symbol", "date")
+            .agg(F.max("_bar").alias("_bar"), *[F.max(c).alias(c) for c in published]))
+    so_far = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = days.select("symbol", "date", "_bar", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in published]).where(
+        "_bar is not null").select("symbol", "date", F.col("_bar.close_price").alias("close_price"), *published)
+    before = lambda c: F.lag(c).over(by_symbol())
+    rows = rows.select("symbol", "date", "close_price", before("close_price").alias("_prev"),
+                       *[(F.col(c) - F.coalesce(before(c), F.lit(0))).alias(c) for c in published])
+    rows = rows.withColumn("same_day_return", ratio_change("close_price", "_prev", 6))
+    rows = rows.withColumn("next_day_return", F.lead("same_day_return").over(by_symbol()))
+    return rows.where("headline_count > 0").select(
+        "symbol", F.col("date").alias("trade_date"), "headline_count",
+        F.when(F.col("_scores") > 0, exact_mean("score_sum", "headline_count")).alias("avg_sentiment_score"),
+        "same_day_return", "next_day_return")
 
 
 def sector_sentiment_daily(news: DataFrame, dim_metadata: DataFrame,

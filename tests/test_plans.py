@@ -30,3 +30,9 @@ def test_indicator_windows_share_one_symbol_exchange(spark, small_dir):
     by_key = re.findall(r"hashpartitioning\(symbol#\d+, date#\d+, \d+\)", text)
     assert len(by_symbol) == 1 and not by_key
     assert len(re.findall(r"\bSort \[", text)) == 1
+
+
+def test_news_and_bars_are_put_in_order_once(spark, small_dir):
+    text = plan_text(queries.news_next_trading_day(spark, small_dir))
+    assert len(re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", text)) == 1
+    assert len(re.findall(r"\bSort \[", text)) == 1
