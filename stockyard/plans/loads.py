@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import calendar_columns, path_date
-from stockyard.operators.bars import daily_bars, latest_by
+from stockyard.operators.bars import latest_by
 from stockyard.operators.merge import (high_water_marks, new_keys_only,
                                        new_rows_only, replace_by_key)
 from stockyard.plans.store import TableStore
@@ -109,8 +109,20 @@ def incoming_profiles(profiles: Parsed, new_rows: DataFrame) -> DataFrame:
 
 
 def note_touched(store: TableStore, rows: DataFrame, profile: bool) -> None:
-    """Remember the symbols whose models the coming write will change, where ``touched_symbols`` is kept."""
-    store.append("touched_symbols", rows.select("symbol", F.lit(profile).alias("profile")).distinct())
+    """Remember the symbols whose models the coming write will change, where ``touched_symbols`` is kept.
+
+    ``since`` is the date of the first changed bar; null, as for a profile, if all rows may change."""
+    since = F.lit(None).cast("date") if profile else F.when(F.count("date") == F.count("*"), F.min("date"))
+    store.append("touched_symbols", rows.groupBy("symbol").agg(since.alias("since")).select("symbol", F.lit(profile).alias("profile"), "since"))
+
+
+def changed_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keys of a one-row-per-key batch whose bar is new or differs from the stored one (see ``daily_bars``)."""
+    bar = F.struct("volume", "close_price", "open_price", "high", "low")
+    both = stored.select("symbol", "date", bar.alias("_old")).unionByName(
+        batch.select("symbol", "date", bar.alias("_new")), allowMissingColumns=True)
+    return (both.repartition("symbol").groupBy("symbol", "date").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+            .where(F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))).select("symbol", "date"))
 
 
 def load_dim_metadata(store: TableStore, incoming: DataFrame) -> None:
@@ -127,8 +139,7 @@ def load_stock_prices(store: TableStore, batch: DataFrame, on_conflict: str = "i
     keys = ["symbol", "date"]
     marks_kept = store.exists("price_marks")
     if store.exists("touched_symbols"):
-        bars = daily_bars(store.rows_in_partitions_of("stock_prices", batch)).select(*PRICE_COLUMNS)
-        note_touched(store, batch.select(*PRICE_COLUMNS).subtract(bars), profile=False)
+        note_touched(store, changed_bars(store.rows_in_partitions_of("stock_prices", batch), batch), profile=False)
     if on_conflict == "ignore":
         store.append("stock_prices", new_keys_only(store.rows_in_partitions_of("stock_prices", batch), batch, keys))
     elif on_conflict == "replace":

@@ -103,15 +103,20 @@ def prices_enriched_after(prices: DataFrame, dim_metadata: DataFrame, tails: Dat
     return _enrich(with_windows, profile_per_symbol(dim_metadata, titled=True))
 
 
-def daily_performance(enriched: DataFrame) -> DataFrame:
-    """Per symbol and day: close, return, moving averages, volatility, cumulative return."""
-    return enriched.select(
+def performance_columns() -> list[Column]:
+    """The columns of the performance mart, over rows of the enriched model."""
+    return [
         F.concat(F.col("symbol"), F.lit("_"), F.date_format("date", "yyyy-MM-dd")).alias("symbol_date"),
-        "symbol", "date", "company_name", "sector", "close_price", "daily_return",
+        *map(F.col, ["symbol", "date", "company_name", "sector", "close_price", "daily_return"]),
         moving_average("close_price", 5).alias("sma_5"),
         moving_average("close_price", 20).alias("sma_20"),
         rolling_stddev("daily_return", 21).alias("volatility_21"),
-        ratio_change("close_price", "first_close", 6).alias("cumulative_return"))
+        ratio_change("close_price", "first_close", 6).alias("cumulative_return")]
+
+
+def daily_performance(enriched: DataFrame) -> DataFrame:
+    """Per symbol and day: close, return, moving averages, volatility, cumulative return."""
+    return enriched.select(*performance_columns())
 
 
 def sector_volume_summary(enriched: DataFrame) -> DataFrame:
@@ -282,13 +287,17 @@ def news_daily(news: DataFrame) -> DataFrame:
 
 
 def sentiment_vs_returns(news: DataFrame, performance: DataFrame) -> DataFrame:
-    daily = news_daily(news)
-    perf = performance.select(
-        "symbol", "date", "sector", "daily_return", "close_price",
-        F.lead("daily_return").over(by_symbol()).alias("next_day_return"))
-    return daily.join(perf, ["symbol", "date"], "left").select(
-        "symbol", "date", exact_mean("score_sum", "headline_count").alias("avg_sentiment_score"),
-        "headline_count", "sector", "daily_return", "close_price", "next_day_return")
+    """News days beside the return of the same date and that of the bar after it.
+
+    Both are dealt by symbol and put in order of date once."""
+    bars = performance.where("symbol is not null and date is not null").select(
+        "symbol", "date", F.struct("sector", "daily_return", "close_price").alias("_bar"))
+    days = (news_daily(news).unionByName(bars, allowMissingColumns=True).repartition("symbol").groupBy("symbol", "date")
+            .agg(*[F.max(c).alias(c) for c in ("_bar", "headline_count", "score_sum")]))
+    after = F.expr("lead(_bar) ignore nulls over (partition by symbol order by date)")
+    return days.withColumn("_next", after).where("headline_count is not null").select(
+        "symbol", "date", exact_mean("score_sum", "headline_count").alias("avg_sentiment_score"), "headline_count", "_bar.*",
+        F.when(F.col("_bar").isNotNull(), F.col("_next.daily_return")).alias("next_day_return"))
 
 
 def news_next_trading_day(news: DataFrame, prices: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Marts brought up to date by what loads have changed, instead of being rebuilt.
 
-Loads note the symbols they touch in ``touched_symbols``.  The models of these
-symbols are computed anew and compared with the stored ones, and only rows that
-differ are written.  A symbol's history is bounded by the trading calendar, so
-the work follows the number of touched symbols, not the size of the marts.
+Loads note the symbols they touch in ``touched_symbols``, and since when.  The models
+of these symbols are computed anew and compared with the stored ones from the bar before
+the first changed one, and only rows that differ are written.  Earlier rows can't differ,
+as no model but the next day's return looks ahead.  A symbol's history is bounded by the
+trading calendar, so the work follows the number of touched symbols, not the size of the marts.
 """
 
 from __future__ import annotations
@@ -56,19 +57,32 @@ def refresh_changed_marts(store: TableStore) -> DataFrame:
     written last, and the notes of the loads go after that: a run that was stopped is repeated
     as a whole and ends in the same marts.
     """
-    touched = store.freeze("touched", store.read("touched_symbols").groupBy("symbol").agg(F.max("profile").alias("profile")))
-    profiled, meta = touched.where("profile"), store.read("dim_metadata")
+    prices, meta = store.read("stock_prices"), store.read("dim_metadata")
+    notes = store.read("touched_symbols").groupBy("symbol").agg(
+        F.max("profile").alias("profile"), F.when(F.count("since") == F.count("*"), F.min("since")).alias("since"))
+    # Rows are compared from ``start`` on, the last bar before the first changed one; all, if it is null.
+    starts = prices.join(notes.select("symbol", "since"), "symbol").where("date < since").groupBy("symbol").agg(F.max("date").alias("start"))
+    touched = store.freeze("touched", notes.join(starts, "symbol", "left").select("symbol", "profile", "start"))
+    profiled = touched.where("profile")
 
     def of(rows: DataFrame, symbols: DataFrame = touched) -> DataFrame:
         return rows.join(symbols, "symbol", "left_semi")
 
+    def late(rows: DataFrame) -> DataFrame:
+        return rows.join(touched.select("symbol", "start"), "symbol").where(
+            F.coalesce(F.col("date") >= F.col("start"), F.lit(True))).select(*rows.columns)
+
     def difference(name: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return store.freeze(name, differing_rows(stored, fresh, ROW_KEYS[name]))
 
     stored = store.read("prices_enriched")
-    enriched = store.freeze("enriched", marts.prices_enriched(of(store.read("stock_prices")), meta))
-    performance = store.freeze("performance", marts.daily_performance(enriched))
-    changed = {"prices_enriched": difference("prices_enriched", of(stored), enriched)}
+    enriched = marts.prices_enriched(of(prices), meta)
+    performance = marts.daily_performance(enriched)
+    # Both models in one pass over the bars.
+    models = store.freeze("models", late(enriched.select(*[c for c in enriched.columns if c not in performance.columns],
+                                                         *marts.performance_columns())))
+    enriched, performance = models.select(*enriched.columns), models.select(*performance.columns)
+    changed = {"prices_enriched": difference("prices_enriched", late(stored), enriched)}
 
     # A sector's day is summed again over all its symbols if one of them changed, came or left.
     cells = changed["prices_enriched"].select("date", F.explode(F.array(
@@ -79,17 +93,19 @@ def refresh_changed_marts(store: TableStore) -> DataFrame:
         return rows.join(cells, (rows["date"] == cells["date"]) & rows["sector"].eqNullSafe(cells["sector"]), "left_semi")
 
     needed = ["symbol", "date", "sector", "volume", "daily_return"]
-    after = stored.select(*needed).join(touched, "symbol", "left_anti").unionByName(enriched.select(*needed))
+    same = stored.select(*needed).join(touched.select("symbol", "start", F.lit(True).alias("_touched")), "symbol", "left").where(
+        "_touched is null or date < start")
+    after = same.select(*needed).unionByName(enriched.select(*needed))
     fresh = {
         "daily_performance": performance,
         "sector_volume_summary": marts.sector_volume_summary(in_cells(after)),
         "fundamental_metrics": marts.fundamental_metrics(of(store.read("fundamentals"), profiled), meta),
         "macro_stock_context": marts.macro_stock_context(performance, store.read("macros")),
-        "sentiment_vs_returns": marts.sentiment_vs_returns(of(store.read("news_sentiment")), performance),
+        "sentiment_vs_returns": marts.sentiment_vs_returns(late(store.read("news_sentiment")), performance),
     }
     for name in MARTS:
         kept = store.read(name)
-        kept = in_cells(kept) if name == "sector_volume_summary" else of(kept, profiled if name == "fundamental_metrics" else touched)
+        kept = in_cells(kept) if name == "sector_volume_summary" else of(kept, profiled) if name == "fundamental_metrics" else late(kept)
         changed[name] = difference(name, kept, fresh[name])
     for name in [*MARTS, "prices_enriched"]:
         store.change_rows(name, changed[name].select(*ROW_KEYS[name], "new.*", F.col("new").isNull().alias("_gone")))

@@ -95,3 +95,15 @@ def test_update_after_a_stop(spark, scratch, odd_dir, monkeypatch):
     refresh.refresh_changed_marts(store)
     for name, frame in rebuilt(store).items():
         assert keyed(store.read(name), name) == keyed(frame, name), name
+
+
+def test_rows_before_the_first_change_are_not_compared(spark, scratch, odd_dir, monkeypatch):
+    _, store = built(spark, odd_dir, scratch)
+    symbol = store.read("stock_prices").groupBy("symbol").count().orderBy(F.desc("count"), "symbol").first()[0]
+    last = store.read("prices_enriched").where(F.col("symbol") == symbol).orderBy(F.desc("date")).limit(1)
+    bar = last.select(*PRICE_COLUMNS).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0)) + 1)
+    loads.load_stock_prices(store, store.freeze("bars", bar), "replace")
+    compared, compare = [], refresh.differing_rows
+    monkeypatch.setattr(refresh, "differing_rows", lambda stored, fresh, keys: compared.append(stored.count()) or compare(stored, fresh, keys))
+    refresh.refresh_changed_marts(store)
+    assert compared[:2] == [2, 2]  # the changed bar and the one before
