@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ END = " "  # stands for the end of a text; no word has a blank
 SLICE = "slice bigint, ids array<{id}>, learn array<boolean>, starts array<bigint>, codes binary, words binary, seen array<bigint>"
 KNOWN = "bucket bigint, slice bigint, size int, keys binary, counts binary, own binary, own_counts binary"
 SLICE_BYTES = 16 << 20
+LOOK_KEYS = 1 << 19  # asked for at once, which bounds the memory of a search
+SCORE_TOKENS = 1 << 18  # scored at once; a longer text is scored alone
 BUCKET_KEYS = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,25 +78,31 @@ def look(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing) -> np
         shift = np.uint64(64 - min(24, len(keys).bit_length() + 3))
         leading = np.zeros(1 << int(np.uint64(64) - shift), bool)
         leading[keys >> shift] = True
-        asked_at = np.flatnonzero(leading[asked >> shift])
-        asked = asked[asked_at]
-        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        hit = keys[at] == asked
-        out[asked_at[hit]] = values[at[hit]]
+        for begin in range(0, len(asked), LOOK_KEYS):
+            part = asked[begin:begin + LOOK_KEYS]
+            asked_at = np.flatnonzero(leading[part >> shift])
+            part = part[asked_at]
+            at = np.minimum(np.searchsorted(keys, part), len(keys) - 1)
+            hit = keys[at] == part
+            out[begin + asked_at[hit]] = values[at[hit]]
     return out
 
 
-def sequences(words: np.ndarray, starts: np.ndarray, upto: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the hash of the word sequence that ends at each place, and the place in its text.
+def sequences(words: np.ndarray, upto: int) -> Iterator[np.ndarray]:
+    """For each length up to ``upto``, the hash of the word sequence that ends at each place.
 
-    A sequence of n words lies inside a text if that place is at least n - 1."""
-    found = [words]
+    One length follows from the one before, so that no more than two need be in memory."""
+    h = words
+    yield h
     for _ in range(1, upto):
-        h = np.append(np.uint64(0), found[-1][:-1]) * _ODD + words
-        h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        found.append(h ^ (h >> np.uint64(31)))
-    return found, np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
+        h = np.append(np.uint64(0), h[:-1])
+        h *= _ODD
+        h += words
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            h ^= h >> np.uint64(shift)
+            h *= np.uint64(factor)
+        h ^= h >> np.uint64(31)
+        yield h
 
 
 def _slices(docs: DataFrame, learn: Column) -> DataFrame:
@@ -121,12 +130,19 @@ def _slices(docs: DataFrame, learn: Column) -> DataFrame:
         run, SLICE.format(id=kind.dataType.simpleString()))
 
 
-def _read(row: pa.Table, upto: int, keys: Keys) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """A slice's text starts, word codes, and ``sequences`` as keys."""
+def _codes(row: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's text starts, word codes and hashes of its distinct words."""
     starts = np.asarray(row["starts"].combine_chunks().flatten())
     codes = np.frombuffer(pa.decompress(row["codes"][0].as_py(), int(starts[-1]) * 4, "zstd", asbytes=True), np.int32)
-    found, place = sequences(np.frombuffer(row["words"][0].as_py(), np.uint64)[codes], starts, upto)
-    return starts, codes, [h & keys.whole for h in found], place
+    return starts, codes, np.frombuffer(row["words"][0].as_py(), np.uint64)
+
+
+def _keys_of(starts: np.ndarray, words: np.ndarray, upto: int, keys: Keys) -> tuple[Iterator[np.ndarray], np.ndarray]:
+    """The ``sequences`` of texts as keys, and the place of each word in its text.
+
+    A sequence of n words lies inside a text if that place is at least n - 1."""
+    place = np.arange(len(words), dtype=np.int32) - np.repeat(starts[:-1].astype(np.int32), np.diff(starts))
+    return (h & keys.whole for h in sequences(words, upto)), place
 
 
 def _sent(number: int, found: np.ndarray, counts: np.ndarray, keys: Keys) -> pa.Table:
@@ -155,12 +171,14 @@ def _words(slices: DataFrame, keys: Keys) -> DataFrame:
 def _longer(slices: DataFrame, known: DataFrame, size: int, least: int, keys: Keys) -> DataFrame:
     """The sequences of ``size`` words of each slice whose shorter parts are frequent."""
     def run(row: pa.Table, known: pa.Table) -> pa.Table:
-        starts, _, found, place = _read(row, size, keys)
+        starts, codes, words = _codes(row)
+        found, place = _keys_of(starts, words[codes], size, keys)
+        last, whole = islice(found, size - 2, None)
         shorter, *counts = keys.table(known, *[("counts", np.int32)] * (size == 2))  # of longer ones only frequent keys are known
-        part = look(shorter, counts[0] >= least if counts else np.ones(len(shorter), bool), found[size - 2], False)
+        part = look(shorter, counts[0] >= least if counts else np.ones(len(shorter), bool), last, False)
         here = part & np.append(False, part[:-1]) & (place >= size - 1)
         learn = np.repeat(np.asarray(row["learn"].combine_chunks().flatten()), np.diff(starts))[here]
-        sent, own = np.unique(found[size - 1][here], return_inverse=True)
+        sent, own = np.unique(whole[here], return_inverse=True)
         return _sent(row["slice"][0].as_py(), sent, np.bincount(own[learn], minlength=len(sent)), keys)
 
     return (slices.select("slice", "learn", "starts", "codes", "words").groupBy("slice")
@@ -192,17 +210,19 @@ def _named(slices: DataFrame, known: DataFrame, least: int, depth: int, keys: Ke
     """Each frequent sequence once: ``key``, ``size``, ``count``, and the keys of it without its last
     word (``context``) and without its first (``suffix``)."""
     def run(row: pa.Table, known: pa.Table) -> pa.Table:
-        _, _, found, place = _read(row, depth + 1, keys)
-        out = []
+        starts, codes, words = _codes(row)
+        found, place = _keys_of(starts, words[codes], depth + 1, keys)
+        out, shorter = [], None
         for n, h in enumerate(found):
             mine, counts = keys.table(known.filter(pc.equal(known["size"], n + 1)), ("counts", np.int32))
             count = look(mine, counts, h, np.int32(0))
             hit = np.flatnonzero((count >= least) & (place >= n))
             hit = hit[np.unique(h[hit], return_index=True)[1]]
-            shorter = found[max(n - 1, 0)]
-            out.append((h[hit].view(np.int64), np.full(len(hit), n + 1), count[hit].astype(np.int64), shorter[hit - 1].view(np.int64),
-                        shorter[hit].view(np.int64)))
-        return pa.table([np.concatenate(x) for x in zip(*out)], ["key", "size", "count", "context", "suffix"])
+            shorter = h if shorter is None else shorter
+            out.append(pa.table([h[hit].view(np.int64), np.full(len(hit), n + 1), count[hit].astype(np.int64), shorter[hit - 1].view(np.int64),
+                                 shorter[hit].view(np.int64)], ["key", "size", "count", "context", "suffix"]))
+            shorter = h
+        return pa.concat_tables(out)
 
     own = known.where("length(own) > 0").select("slice", "bucket", "size", F.col("own").alias("keys"), F.col("own_counts").alias("counts"))
     return (slices.select("slice", "starts", "codes", "words").groupBy("slice").cogroup(own.groupBy("slice"))
@@ -302,21 +322,32 @@ def _score(slices: DataFrame, known_name: str, least_count: int, depth: int, at:
     known_here = _answers(every, tree, keys).unionByName(words.select("slice", "bucket", "keys", "counts"), allowMissingColumns=True)
 
     def score(row: pa.Table, known: pa.Table) -> pa.Table:
-        starts, codes, found, place = _read(row, depth + 1, keys)
+        starts, codes, words = _codes(row)
         word, count = keys.table(known.filter(pc.is_valid(known["counts"])), ("counts", np.int32))
         mine, log_p, log_rest = keys.table(known.filter(pc.is_null(known["counts"])), ("log_p", np.float32), ("log_rest", np.float32))
-        seen = look(word, count, np.frombuffer(row["words"][0].as_py(), np.uint64) & keys.whole, np.int32(0))[codes]
-        base = np.log(seen + 0.1) - log_all
-        best = base.copy()
-        for n in range(1, depth + 1):
-            rest = np.append(np.float32(np.nan), look(mine, log_rest, found[n - 1][:-1], np.float32(np.nan)))
-            here = np.flatnonzero((place >= n) & ~np.isnan(rest))
-            after = look(mine, log_p, found[n][here], np.float32(np.nan))
-            best[here] = np.where(np.isnan(after), best[here] + rest[here], after)
-        total = lambda x: np.add.reduceat(x, starts[:-1])
-        n = len(starts) - 1
-        return pa.table([row["ids"].combine_chunks().flatten(), np.diff(starts), total((seen > 0).astype(np.int64)),
-                         np.full(n, tokens), total(base) / np.log(10), total(best) / np.log(10)],
+        seen_words = look(word, count, words & keys.whole, np.int32(0))
+
+        def texts(starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+            found, place = _keys_of(starts, words[codes], depth + 1, keys)
+            seen = seen_words[codes]
+            base = np.log(seen + 0.1) - log_all
+            best, context = base.copy(), next(found)
+            for n, h in enumerate(found, 1):
+                rest = np.append(np.float32(np.nan), look(mine, log_rest, context[:-1], np.float32(np.nan)))
+                here = np.flatnonzero((place >= n) & ~np.isnan(rest))
+                after = look(mine, log_p, h[here], np.float32(np.nan))
+                best[here] = np.where(np.isnan(after), best[here] + rest[here], after)
+                context = h
+            total = lambda x: np.add.reduceat(x, starts[:-1])
+            return total((seen > 0).astype(np.int64)), total(base) / np.log(10), total(best) / np.log(10)
+
+        scored, at, n = [], 0, len(starts) - 1
+        while at < n:
+            end = max(at + 1, int(np.searchsorted(starts, starts[at] + SCORE_TOKENS, "right")) - 1)
+            scored.append(texts(starts[at:end + 1] - starts[at], codes[starts[at]:starts[end]]))
+            at = end
+        n_known, base, best = map(np.concatenate, zip(*scored))
+        return pa.table([row["ids"].combine_chunks().flatten(), np.diff(starts), n_known, np.full(n, tokens), base, best],
                         ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = slices.schema["ids"].dataType.elementType.simpleString()
