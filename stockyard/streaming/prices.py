@@ -25,6 +25,7 @@ BAR_COLUMNS = PRICE_COLUMNS + ["fetched_at", "path"]
 def merge_landed_batch(store: TableStore, landed_batch: DataFrame) -> None:
     parsed = parse_prices(landed_batch)
     q = parsed.quarantine.unionByName(unusable(landed_batch, "prices")).select(*QUARANTINE_COLUMNS).distinct()
+    q = store.freeze("quarantined", q)  # else the documents are parsed twice
     if store.exists("quarantine"):
         q = new_keys_only(store.read("quarantine"), q, QUARANTINE_COLUMNS)
     store.append("quarantine", q)

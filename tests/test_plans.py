@@ -4,6 +4,8 @@ windows share one exchange per symbol."""
 import re
 
 from stockyard import queries
+from stockyard.sources import feeds
+from stockyard.sources.tables import Tables
 
 
 def plan_text(df):
@@ -36,3 +38,10 @@ def test_news_and_bars_are_put_in_order_once(spark, small_dir):
     text = plan_text(queries.news_next_trading_day(spark, small_dir))
     assert len(re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", text)) == 1
     assert len(re.findall(r"\bSort \[", text)) == 1
+
+
+def test_landed_documents_are_parsed_once(spark, small_dir):
+    files = Tables(spark, small_dir).landed_files
+    for rows in [feeds.parse_prices(files).rows, feeds.parse_profiles(files).rows, feeds.parse_company_facts(files).rows,
+                 feeds.parse_macro_series(files).rows, feeds.parse_news(files)]:
+        assert plan_text(rows).count("from_json(") == 1
