@@ -105,6 +105,28 @@ def sequences(words: np.ndarray, upto: int) -> Iterator[np.ndarray]:
         yield h
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers by their first bytes, second bytes and so on, of which the leading ones are mostly zero."""
+    columns = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return len(numbers).to_bytes(4, "little") + pa.compress(columns, "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    columns = np.frombuffer(pa.decompress(packed[4:], n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(columns.reshape(size, n).T).view(kind).ravel()
+
+
+def by_frequency(codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same text with small codes for frequent words, and ``words`` in the order of the new codes.
+
+    Words about as frequent as each other stand by hash, so that both codes and steps between hashes are small."""
+    order = np.lexsort((words, -np.frexp(np.bincount(codes, minlength=len(words)))[1]))
+    new = np.empty(len(words), np.int32)
+    new[order] = np.arange(len(words), dtype=np.int32)
+    return new[codes], words[order]
+
+
 def _slices(docs: DataFrame, learn: Column) -> DataFrame:
     """Documents as numbers of the words of a slice, with the words' hashes and their counts in
     documents to learn from."""
@@ -113,11 +135,11 @@ def _slices(docs: DataFrame, learn: Column) -> DataFrame:
         for part in (part for batch in batches for part in text_slices(batch, most=SLICE_BYTES)):
             codes, at, known = word_codes(part.column(1))
             words = pd.util.hash_array(np.array(known.to_pylist() + [END], object), categorize=False)
-            codes = np.insert(codes, at[1:], len(words) - 1)
+            codes, words = by_frequency(np.insert(codes, at[1:], len(words) - 1), words)
             starts = at + np.arange(len(at))
             use = np.repeat(np.asarray(part.column(2)), np.diff(starts))
             row = [number, part.column(0).to_pylist(), part.column(2).to_pylist(), starts,
-                   pa.compress(codes.astype(np.int32).tobytes(), "zstd", asbytes=True), words.tobytes(),
+                   pack_numbers(codes), pack_numbers(np.diff(words, prepend=np.uint64(0))),
                    np.bincount(codes[use], minlength=len(words))]
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
             number += 1
@@ -130,11 +152,15 @@ def _slices(docs: DataFrame, learn: Column) -> DataFrame:
         run, SLICE.format(id=kind.dataType.simpleString()))
 
 
+def _hashes(packed: bytes) -> np.ndarray:
+    """The hashes of a slice's distinct words."""
+    return np.cumsum(unpack_numbers(packed, np.uint64), dtype=np.uint64)
+
+
 def _codes(row: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A slice's text starts, word codes and hashes of its distinct words."""
     starts = np.asarray(row["starts"].combine_chunks().flatten())
-    codes = np.frombuffer(pa.decompress(row["codes"][0].as_py(), int(starts[-1]) * 4, "zstd", asbytes=True), np.int32)
-    return starts, codes, np.frombuffer(row["words"][0].as_py(), np.uint64)
+    return starts, unpack_numbers(row["codes"][0].as_py(), np.int32), _hashes(row["words"][0].as_py())
 
 
 def _keys_of(starts: np.ndarray, words: np.ndarray, upto: int, keys: Keys) -> tuple[Iterator[np.ndarray], np.ndarray]:
@@ -162,7 +188,7 @@ def _words(slices: DataFrame, keys: Keys) -> DataFrame:
     """The words of each slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            words, first = np.unique(np.frombuffer(row["words"], np.uint64) & keys.whole, return_index=True)
+            words, first = np.unique(_hashes(row["words"]) & keys.whole, return_index=True)
             yield from _sent(row["slice"], words, np.array(row["seen"])[first], keys).to_batches()
 
     return slices.select("slice", "words", "seen").mapInArrow(run, SENT)
@@ -233,7 +259,7 @@ def grow(named: DataFrame, tokens: int, log_all: float, depth: int, at: str) ->
     """The tree below the root: ``log_p`` of a ``key``'s last word after the others, if these are a kept
     context, and ``log_rest`` if the key is one itself, in a row each."""
     def kept(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{at}/{name}")
+        frame.write.option("compression", "zstd").parquet(f"{at}/{name}")
         return named.sparkSession.read.parquet(f"{at}/{name}")
 
     level, tree = named.where("size = 1").select("key", "count", (F.log(F.col("count") + 0.1) - float(log_all)).alias("log_p")), []
@@ -291,7 +317,7 @@ def _answers(known: DataFrame, tree: DataFrame, keys: Keys) -> DataFrame:
 def _deal(frame: DataFrame, column: str, path: str, name: str) -> None:
     """Add the rows to a table dealt by ``column``, so that they can be grouped by it without a shuffle."""
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frame.write.mode("append").bucketBy(tasks, column).option("path", path).saveAsTable(name)
+    frame.write.mode("append").option("compression", "zstd").bucketBy(tasks, column).option("path", path).saveAsTable(name)
 
 
 def _score(slices: DataFrame, known_name: str, least_count: int, depth: int, at: str) -> DataFrame:
@@ -299,10 +325,6 @@ def _score(slices: DataFrame, known_name: str, least_count: int, depth: int, at:
     known sequences in the table ``known_name``."""
     spark = slices.sparkSession
 
-    def kept(frame: DataFrame, part: str) -> DataFrame:
-        frame.write.parquet(f"{at}/{part}")
-        return spark.read.parquet(f"{at}/{part}")
-
     total = slices.agg(F.coalesce(F.sum(F.element_at("starts", -1)), F.lit(0))).first()[0]
     keys = Keys(max(7, int(total // BUCKET_KEYS).bit_length()))
 
@@ -318,7 +340,12 @@ def _score(slices: DataFrame, known_name: str, least_count: int, depth: int, at:
     tokens = slices.select(F.aggregate("seen", F.lit(0).cast("long"), lambda s, x: s + x).alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     log_all = np.log(tokens + 0.1 * (distinct + 1))
-    tree = grow(kept(_named(slices, every, least_count, depth, keys), "named"), tokens, log_all, depth, at)
+    named = scratch_dir(spark, "sequences")
+    _named(slices, every, least_count, depth, keys).write.option("compression", "zstd").parquet(named)
+    tree = grow(spark.read.parquet(named), tokens, log_all, depth, at)
+    # The tree is written, so its sequences need no longer take up the disk.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(named)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     known_here = _answers(every, tree, keys).unionByName(words.select("slice", "bucket", "keys", "counts"), allowMissingColumns=True)
 
     def score(row: pa.Table, known: pa.Table) -> pa.Table:

@@ -5,12 +5,17 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stockyard.llm import (mixing, packing, quality_classifier, quality_rules, repeated_passages, secrets,
                            shingle_join, suffix_tree_lm, token_counts)
+from stockyard.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, quality string, secrets string, mix string"
@@ -216,6 +221,21 @@ def test_language_contexts_stay_in_a_large_corpus(spark):
     assert got[2000].train_tokens > 800_000 and got[2000].score > got[2000].base_score + 5
 
 
+def test_language_scores_take_little_disk(spark, docs):
+    rng = np.random.default_rng(7)
+    codes, words = np.minimum(rng.zipf(1.3, 200_000), 30_000) - 1, rng.integers(0, 2**64, 30_000, np.uint64)
+    codes = rng.permutation(30_000)[codes]
+    new, ordered = suffix_tree_lm.by_frequency(codes, words)
+    assert (ordered[new] == words[codes]).all()
+    packed = suffix_tree_lm.pack_numbers(new), suffix_tree_lm.pack_numbers(np.diff(ordered, prepend=np.uint64(0)))
+    assert (suffix_tree_lm.unpack_numbers(packed[0], np.int32) == new).all()
+    assert sum(map(len, packed)) < 0.85 * (len(pa.compress(codes.astype(np.int32).tobytes(), "zstd", asbytes=True)) + words.nbytes)
+    # Counted sequences are gone once the tree is written.
+    suffix_tree_lm.score_texts(docs, F.lit(True)).count()
+    files = Path(checkpoint_root(spark).removeprefix("file:")).glob("stockyard/*/**/*.parquet")
+    assert not any("suffix" in pq.read_schema(f).names for f in files)
+
+
 def test_classifier_tells_held_out_junk(spark, docs, none):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choice(("the", "river", "runs", "to", "a", "quiet", "sea.")) for _ in range(80))
