@@ -7,6 +7,10 @@ stretches are repeated as a whole.  Of the others, those that share an anchor ar
 place, one of each kind, and compared window by window; all further ones are unique.  Where a
 passage has very many different surroundings, these are too much for one place: the hashes of
 their windows are then counted across all tasks.
+
+Hashes and what is derived from them take about 80 times the bytes they stand for, so tasks make
+them for a piece of a text at a time.  A stretch may end with its piece: its windows keep their
+anchor, so each still meets its equals.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from stockyard.session import scratch_dir
 
 ANCHOR = 64
 SLICE_BYTES = 4 << 20
+PIECES = 16  # of a slice
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,9 +56,24 @@ def window_hashes(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     return anchors, _joined(h, length - size) if size < length else h
 
 
+def _pieces(raw: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where each piece begins, and its bytes; every string of ``length`` bytes is whole in one of them."""
+    size = SLICE_BYTES // PIECES
+    for at in range(0, max(len(raw) - length + 1, 1), size):
+        yield at, raw[at:at + size + length - 1]
+
+
 def stretches(raw: np.ndarray, starts: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Runs of windows inside one text with one anchor: ``first`` and ``last`` window, ``anchor``,
     ``whole`` (a hash of the stretch) and ``own``, if it repeats a window itself."""
+    found = []
+    for at, piece in _pieces(raw, length):
+        part = _piece_stretches(piece, np.clip(starts - at, 0, len(piece)), length)
+        found.append(part | {"first": part["first"] + at, "last": part["last"] + at})
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+
+def _piece_stretches(raw: np.ndarray, starts: np.ndarray, length: int) -> dict[str, np.ndarray]:
     anchors, windows = window_hashes(raw, length)
     none = {k: np.zeros(0, np.int64) for k in ("first", "last", "anchor", "whole")} | {"own": np.zeros(0, bool)}
     if not len(windows):
@@ -82,9 +102,21 @@ def stretches(raw: np.ndarray, starts: np.ndarray, length: int) -> dict[str, np.
             "whole": whole[use].view(np.int64), "own": own[use]}
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.array(row["starts"], np.int64)
-    return np.frombuffer(pa.decompress(row["body"], int(starts[-1]), "zstd", asbytes=True), np.uint8), starts
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """One slice after the other, each column as an Arrow value."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+
+
+def _unpacked(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.asarray(row["starts"].values)
+    return np.frombuffer(pa.decompress(row["body"].as_buffer(), int(starts[-1]), "zstd", asbytes=True), np.uint8), starts
+
+
+def _ends(runs: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last windows of a list of runs."""
+    return np.asarray(runs.values.field("first")), np.asarray(runs.values.field("last"))
 
 
 def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_id: str = "doc_id",
@@ -113,31 +145,36 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
             number += 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             found = stretches(*_unpacked(row), length)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found["first"]), row["slice"])), *map(pa.array, found.values())],
-                                             ["slice", *found])
+            number = np.full(len(found["first"]), row["slice"].as_py())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (number, *found.values()))], ["slice", *found])
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             raw, _ = _unpacked(row)
-            wanted = row["wanted"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([row["slice"]] * len(wanted), pa.int64()),
-                 pa.array([w["first"] for w in wanted], pa.int64()),
-                 pa.array([raw[w["first"]:w["last"] + length].tobytes() for w in wanted], pa.binary())],
-                ["anchor", "slice", "first", "body"])
+            anchor, (first, last) = np.asarray(row["wanted"].values.field("anchor")), _ends(row["wanted"])
+            for k in range(0, len(first), 4096):
+                some = slice(k, k + 4096)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor[some]), pa.array(np.full(len(first[some]), row["slice"].as_py())), pa.array(first[some]),
+                     pa.array([raw[a:b + length].tobytes() for a, b in zip(first[some], last[some])], pa.binary())],
+                    ["anchor", "slice", "first", "body"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repeated(rows: pa.Table) -> pa.RecordBatch:
             parts = rows["body"].to_pylist()
             sizes = np.array([len(p) for p in parts])
             ends = np.cumsum(sizes)
-            _, h = window_hashes(np.frombuffer(b"".join(parts), np.uint8), length)
-            row = np.repeat(np.arange(len(parts)), sizes)[:len(h)]
+            h = np.concatenate([window_hashes(p, length)[1] for _, p in _pieces(np.frombuffer(b"".join(parts), np.uint8), length)])
+            row = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)[:len(h)]
             place = np.flatnonzero(np.arange(len(h)) + length <= ends[row])
-            _, kind_, times = np.unique(h[place], return_inverse=True, return_counts=True)
-            hit = place[times[kind_] > 1]
+            h = h[place]
+            order = np.argsort(h)
+            h = h[order]
+            same = np.append(False, h[1:] == h[:-1])
+            same[:-1] |= same[1:]
+            hit = np.sort(place[order[same]])
             new = np.ones(len(hit), bool)
             new[1:] = (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)
             begin, end = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
@@ -147,11 +184,12 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
                                                pa.array(end + shift)], ["slice", "first", "last"])
 
         held: list[pa.RecordBatch] = []
-        for batch in batches:  # in the order of anchors: what is complete can be compared
-            held.append(batch)
+        most = SLICE_BYTES // PIECES
+        for part in (part for batch in batches for part in text_slices(batch, 3, most)):
+            held.append(part)  # in the order of anchors: what is complete can be compared
             rows = pa.Table.from_batches(held)
             anchor = np.asarray(rows["anchor"])
-            if rows["body"].nbytes > SLICE_BYTES and anchor[0] != anchor[-1]:
+            if rows["body"].nbytes > most and anchor[0] != anchor[-1]:
                 done = int(np.searchsorted(anchor, anchor[-1]))
                 yield repeated(rows.slice(0, done))
                 held = rows.slice(done).combine_chunks().to_batches()
@@ -159,11 +197,18 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
             yield repeated(pa.Table.from_batches(held))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            _, h = window_hashes(_unpacked(row)[0], length)
-            place = np.concatenate([np.arange(w["first"], w["last"] + 1) for w in row["wanted"]])
-            yield pa.RecordBatch.from_arrays([pa.array(h[place].view(np.int64)), pa.array(np.full(len(place), row["slice"])),
-                                              pa.array(place)], ["hash", "slice", "place"])
+        for row in _rows(batches):
+            raw, _ = _unpacked(row)
+            first, last = _ends(row["wanted"])
+            change = np.zeros(len(raw) + 1, np.int8)  # these runs don't overlap
+            change[first] += 1
+            change[last + 1] -= 1
+            wanted = np.cumsum(change, dtype=np.int8)
+            for at, piece in _pieces(raw, length):
+                _, h = window_hashes(piece, length)
+                place = np.flatnonzero(wanted[at:at + len(h)])
+                yield pa.RecordBatch.from_arrays([pa.array(h[place].view(np.int64)), pa.array(
+                    np.full(len(place), row["slice"].as_py())), pa.array(place + at)], ["hash", "slice", "place"])
 
     def runs(rows: pa.Table) -> pa.Table:
         place = np.sort(np.asarray(rows["place"]))
@@ -172,15 +217,16 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
         return pa.table([np.full(len(first), rows["slice"][0].as_py()), first, last], ["slice", "first", "last"])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             raw, starts = _unpacked(row)
-            change = np.zeros(len(raw) + 1, np.int64)
-            for w in row["repeated"] or []:
-                change[w["first"]] += 1
-                change[w["last"] + length] -= 1
-            gone = np.cumsum(change[:-1]) > 0
+            change = np.zeros(len(raw) + 1, np.int32)
+            if row["repeated"].is_valid:
+                first, last = _ends(row["repeated"])
+                np.add.at(change, first, 1)
+                np.subtract.at(change, last + length, 1)
+            gone = np.cumsum(change[:-1], dtype=np.int32) > 0
             out = []
-            for doc, a, b in zip(row["ids"], starts[:-1], starts[1:]):
+            for doc, a, b in zip(row["ids"].as_py(), starts[:-1], starts[1:]):
                 lost = gone[a:b]
                 kept = raw[a:b][~lost].tobytes()
                 runs = int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum())
@@ -215,7 +261,8 @@ def remove_repeated(docs: DataFrame, length: int = 200, text: str = "text", doc_
     if not open_.where("large").isEmpty():
         hashed = kept(wanted("large").mapInArrow(hashes, "hash bigint, slice bigint, place bigint"), "hashes")
         twice = hashed.groupBy("hash").count().where("count > 1").select("hash")
-        windows = windows.unionByName(hashed.join(twice, "hash", "left_semi").groupBy("slice").applyInArrow(
+        windows = windows.unionByName(hashed.join(twice, "hash", "left_semi").groupBy(
+            "slice", F.floor(F.col("place") / (SLICE_BYTES // PIECES))).applyInArrow(
             runs, "slice bigint, first bigint, last bigint"))
     copies = found.join(kinds.where("times > 1").select("anchor", "whole"), ["anchor", "whole"]).select("slice", "first", "last")
     repeated = windows.unionByName(copies).groupBy("slice").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))

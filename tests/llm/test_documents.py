@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -202,6 +203,25 @@ def test_passage_with_many_surroundings_is_not_compared_in_one_place(spark, monk
     assert counted(got.drop("kept")) == without_repeats(made)
 
 
+def test_passages_in_a_long_text_take_little_memory():
+    raw = np.random.default_rng(3).integers(97, 123, 4 << 20).astype(np.uint8)
+    tracemalloc.start()
+    found = repeated_passages.stretches(raw, np.array([0, 1_000_000, len(raw)]), 200)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 15 * len(raw)
+    assert (found["last"] - found["first"] + 1).sum() == len(raw) - 2 * 199
+
+
+def test_repeated_passages_across_pieces_of_long_texts(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = letters(700)
+    made = [(1, letters(261_900) + passage + letters(900)), (2, letters(300) + passage), (3, "no" * 500), (4, letters(900))]
+    assert counted(repeated_passages.remove_repeated(spark.createDataFrame(made, "doc_id long, text string").coalesce(1)).drop(
+        "kept")) == without_repeats(made)
+
+
 def test_language_scores(docs, none, rows):
     got = suffix_tree_lm.score_texts(docs, F.col("doc_id") != 8).collect()
     seen = Counter(w for i, t, _ in rows if i not in (8, None) for w in [*words(t), " "])
